@@ -147,29 +147,39 @@ def utc_date(ts: Column | str) -> Column:
 # Reference statement of the rules in DuckDB SQL, used by tests to check the
 # Spark jobs.  DuckDB lowercases 'İ' to a plain 'i' while the rule keeps the
 # combining dot, so the text is mapped first; everything else agrees.
-FLAGGED_TRANSACTIONS_SQL = r"""
-SELECT user_id, transaction_id,
-       TRY_CAST(regexp_extract(lower(amount),
-           '^[ \t\n\x0B\f\r]*([+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?))[ \t\n\x0B\f\r]*\z',
-           1) AS DOUBLE) AS amount,
-       coalesce(lower(is_new_recipient) = 'true', false) AS is_new_recipient,
-       CASE WHEN coalesce(TRY_CAST(regexp_extract(lower(amount),
-                 '^[ \t\n\x0B\f\r]*([+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?))[ \t\n\x0B\f\r]*\z',
-                 1) AS DOUBLE) > 1000 AND lower(is_new_recipient) = 'true', false) THEN 'HIGH'
-            WHEN coalesce(TRY_CAST(regexp_extract(lower(amount),
-                 '^[ \t\n\x0B\f\r]*([+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?))[ \t\n\x0B\f\r]*\z',
-                 1) AS DOUBLE) BETWEEN 300 AND 1000, false) THEN 'MEDIUM'
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def flagged_transactions_sql(rules: RiskRules = DEFAULT_RULES) -> str:
+    """Transactions with parsed amount, new-recipient mark and flag (plus loaded_at, raw_amount)."""
+    return f"""
+SELECT user_id, transaction_id, amount, is_new_recipient,
+       CASE WHEN coalesce(amount > {rules.high_amount!r} AND is_new_recipient, false) THEN 'HIGH'
+            WHEN coalesce(amount BETWEEN {rules.band_low!r} AND {rules.band_high!r}, false) THEN 'MEDIUM'
             ELSE 'LOW' END AS transaction_risk_flag,
-       loaded_at
-FROM transactions
+       loaded_at, raw_amount
+FROM (SELECT user_id, transaction_id,
+             TRY_CAST(regexp_extract(lower(amount), '{AMOUNT_PATTERN}', 1) AS DOUBLE) AS amount,
+             coalesce(lower(is_new_recipient) = 'true', false) AS is_new_recipient,
+             loaded_at, amount AS raw_amount
+      FROM transactions)
 """
 
-FLAGGED_MESSAGES_SQL = r"""
+
+def flagged_messages_sql(rules: RiskRules = DEFAULT_RULES) -> str:
+    """Messages with their flag (plus loaded_at)."""
+    def any_of(words):
+        return " OR ".join(f"contains(t, {_sql_text(w.lower())})" for w in words) or "false"
+    return f"""
 SELECT user_id, message_id, message_text,
-       CASE WHEN contains(t, 'urgent') OR contains(t, 'wire') OR contains(t, 'immediately')
-                 OR contains(t, 'payment') THEN 'HIGH'
-            WHEN contains(t, 'verify') OR contains(t, 'action required') THEN 'MEDIUM'
+       CASE WHEN {any_of(rules.high_keywords)} THEN 'HIGH'
+            WHEN {any_of(rules.medium_keywords)} THEN 'MEDIUM'
             ELSE 'LOW' END AS message_risk_flag,
        loaded_at
 FROM (SELECT *, lower(replace(coalesce(message_text, ''), 'İ', 'i' || chr(775))) AS t FROM messages)
 """
+
+
+FLAGGED_TRANSACTIONS_SQL = flagged_transactions_sql()
+FLAGGED_MESSAGES_SQL = flagged_messages_sql()

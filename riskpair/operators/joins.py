@@ -78,11 +78,14 @@ def add_salt(df: DataFrame, hot: DataFrame, key: str, is_left: bool, spread_cols
 
 def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
                 suffixes: tuple[str, str] = ("_transaction", "_message"),
-                settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+                settings: SkewSettings = DEFAULT_SKEW, hot: DataFrame | None = None) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key``, null matching null.
 
     Output: the key once, then left's other columns, then right's.  A column
-    other than the key present on both sides gets the suffixes.
+    other than the key present on both sides gets the suffixes.  ``hot`` is
+    an optional precomputed hot-key table (as from ``hot_keys``); for batch
+    inputs it is derived from the data when not given, for streams only a
+    given table is used.
     """
     clash = (set(left.columns) & set(right.columns)) - {key}
     l_names = {c: (c + suffixes[0] if c in clash else c) for c in left.columns if c != key}
@@ -91,9 +94,11 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
     lsel = left.select(F.col(key).alias(lk), *[F.col(c).alias(n) for c, n in l_names.items()])
     rsel = right.select(F.col(key).alias(rk), *[F.col(c).alias(n) for c, n in r_names.items()])
     out_cols = [F.col(lk).alias(key), *[F.col(n) for n in l_names.values()], *[F.col(n) for n in r_names.values()]]
-    if not settings.enabled:
+    streaming = left.isStreaming or right.isStreaming
+    if not settings.enabled or (hot is None and streaming):
         return lsel.join(rsel, lsel[lk].eqNullSafe(rsel[rk]), "inner").select(*out_cols)
-    hot = hot_keys(lsel.withColumnRenamed(lk, key), rsel.withColumnRenamed(rk, key), key, settings)
+    if hot is None:
+        hot = hot_keys(lsel.withColumnRenamed(lk, key), rsel.withColumnRenamed(rk, key), key, settings)
     ls = add_salt(lsel, hot, lk, True, list(l_names.values()))
     rs = add_salt(rsel, hot, rk, False, list(r_names.values()))
     cond = ls[lk].eqNullSafe(rs[rk]) & (ls[_SALT] == rs[_SALT])

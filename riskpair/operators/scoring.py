@@ -11,6 +11,8 @@ from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, SCORED_COLUMNS, RiskRul
 from riskpair.functions.rules import (
     FLAGGED_MESSAGES_SQL,
     FLAGGED_TRANSACTIONS_SQL,
+    flagged_messages_sql,
+    flagged_transactions_sql,
     overall_risk_score,
     requires_immediate_review,
     risk_reason,
@@ -44,12 +46,13 @@ def score_flagged_pairs(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFram
 
 def score_pairs(flagged_transactions: DataFrame, flagged_messages: DataFrame,
                 skew: SkewSettings = DEFAULT_SKEW,
-                transaction_extra: Sequence[str] = (), message_extra: Sequence[str] = ()) -> DataFrame:
+                transaction_extra: Sequence[str] = (), message_extra: Sequence[str] = (),
+                hot: DataFrame | None = None) -> DataFrame:
     """Pair flagged transactions with flagged messages of the same user and score them."""
     t = flagged_transactions.select("user_id", "transaction_id", "amount", "transaction_risk_flag",
                                     *transaction_extra)
     m = flagged_messages.select("user_id", "message_id", "message_text", "message_risk_flag", *message_extra)
-    pairs = pair_by_key(t, m, "user_id", ("_transaction", "_message"), skew)
+    pairs = pair_by_key(t, m, "user_id", ("_transaction", "_message"), skew, hot)
     return score_flagged_pairs(pairs, [*transaction_extra, *message_extra])
 
 
@@ -142,3 +145,28 @@ SELECT user_id, transaction_id, message_id, amount, message_text, transaction_ri
        message_risk_flag, overall_risk_score, requires_immediate_review, risk_reason
 FROM ({SCORED_PAIRS_WITH_LOAD_TIMES_SQL})
 """
+
+
+def fraud_risk_dataset_sql(rules: RiskRules = DEFAULT_RULES) -> str:
+    """Reference statement of the scored pairs under ``rules`` (tests only)."""
+    return f"""
+SELECT user_id, transaction_id, message_id, amount, message_text, transaction_risk_flag,
+       message_risk_flag, overall_risk_score, requires_immediate_review, risk_reason
+FROM ({_scored_pairs_sql(flagged_transactions_sql(rules), flagged_messages_sql(rules))})
+"""
+
+
+JOIN_USER_SIGNALS_SQL = """
+SELECT t.user_id, t.transaction_id, t.amount, t.is_new_recipient, t.loaded_at AS loaded_at_transaction,
+       m.message_id, m.message_text, m.loaded_at AS loaded_at_message
+FROM transactions t JOIN messages m ON t.user_id IS NOT DISTINCT FROM m.user_id
+"""
+
+CUSTOM_SIGNAL_SQL = f"""
+SELECT p.*, CASE WHEN w.user_id IS NOT NULL THEN 'HIGH' ELSE 'LOW' END AS watchlist_risk_flag,
+       CASE WHEN w.user_id IS NOT NULL THEN 'User on external watchlist' END AS watchlist_reason,
+       w.listed_since
+FROM ({FRAUD_RISK_DATASET_SQL}) p
+LEFT JOIN (SELECT user_id, min(listed_at) AS listed_since FROM watchlist WHERE user_id IS NOT NULL
+           GROUP BY user_id) w ON p.user_id = w.user_id
+"""

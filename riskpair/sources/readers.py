@@ -41,9 +41,13 @@ def _read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     # delimiter, doubled quotes and line breaks; each file's header must name
     # the same columns as the first, so a reordered file fails instead of
     # silently swapping columns.  Multi-line records make files unsplittable:
-    # many moderate files, or Parquet, parallelise better at scale.
+    # many moderate files, or Parquet, parallelise better at scale.  An
+    # unquoted empty field is null and a quoted empty field ("") is empty
+    # text; Spark's default null marker is the empty string, which would turn
+    # both into null, so the marker is set to a NUL character instead.
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
@@ -127,3 +131,8 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+# Reference statements in DuckDB SQL: the raw columns exactly as stored (tests only).
+READ_TRANSACTIONS_SQL = "SELECT user_id, transaction_id, amount, is_new_recipient FROM transactions"
+READ_MESSAGES_SQL = "SELECT user_id, message_id, message_text FROM messages"
