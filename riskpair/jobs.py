@@ -367,7 +367,7 @@ def _run_live(spark: SparkSession, data_dir: str, name: str, start) -> DataFrame
     work = fresh_dir(spark, "live", name)
     q = start(inc.read_scored_stream(spark, sink), name, f"{work}/results", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.table(name)
+    return live.read_live(spark, name)
 
 
 def live_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,22 +249,46 @@ def amount_limit_sweep(transactions: DataFrame, messages: DataFrame,
     ).orderBy("amount_limit")
 
 
+def running_total_desc(df: DataFrame, order_col: str, weight_col: str, partitions: int) -> DataFrame:
+    """Add ``running``: the sum of ``weight_col`` over rows with ``order_col`` >= this row's.
+
+    ``order_col`` must be unique.  Rows are range-partitioned by descending
+    ``order_col``; each range is summed on its own, and the totals of the
+    ranges before it (one small row per range) are added, so no task ever
+    holds more than one range.
+    """
+    ranged = df.repartitionByRange(partitions, F.col(order_col).desc()).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range").orderBy(F.col(order_col).desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("_range")
+    local = ranged.select("*", F.sum(weight_col).over(within).alias("_run"),
+                          F.sum(weight_col).over(whole).alias("_range_total"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (local.select("_range", "_range_total").distinct()
+               .select("_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset")))
+    joined = local.join(F.broadcast(offsets), "_range")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_run")).alias("running"))
+
+
 def review_capacity_limit(transactions: DataFrame, messages: DataFrame, capacity: int = 1000,
-                          rules: RiskRules = DEFAULT_RULES, floor: float | None = None) -> DataFrame:
+                          rules: RiskRules = DEFAULT_RULES, floor: float | None = None,
+                          partitions: int | None = None) -> DataFrame:
     """Lowest high-value limit whose HIGH pairs fit ``capacity``.
 
     Candidates are ``floor`` (default: the rule's limit) and every distinct
-    finite amount above it.  With W(a) the HIGH pairs a transaction amount a
-    makes, HIGH pairs at limit L are the sum of W(a) over a > L.  Every
-    contributing amount adds at least one pair, so the answer lies among the
-    ``capacity + 1`` largest contributing amounts: the first of them (from
-    the top) whose running total exceeds the capacity, or the floor when none
-    does.  Only that bounded top list is ordered in one task.  If infinite
-    amounts alone exceed the capacity, no finite limit fits and the limit is
-    +infinity with no HIGH pairs.
+    finite amount above it.  With W(a) the HIGH pairs that transactions of
+    amount a make (new recipient, times the user's HIGH messages), HIGH pairs
+    at limit L are the sum of W(a) over a > L, which falls as L rises.  The
+    answer is the largest contributing amount whose running total from the
+    top exceeds the capacity (at that limit it no longer counts), or the floor
+    when no running total does.  If infinite amounts alone exceed the
+    capacity no finite limit fits: the limit is then +infinity with no HIGH
+    pairs.
     """
     lo = float(rules.high_amount if floor is None else floor)
     cap = int(capacity)
+    spark = transactions.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tx = clean_transactions(transactions).where(F.col("is_new_recipient") & (F.col("amount") > F.lit(lo)))
     per_amount_user = tx.groupBy("user_id", "amount").agg(F.count(F.lit(1)).alias("n"))
     k = high_message_counts(messages, rules)
@@ -278,12 +302,11 @@ def review_capacity_limit(transactions: DataFrame, messages: DataFrame, capacity
         F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("w_all"),
     )
     w_inf = totals.select("w_inf").scalar()
-    top = weights.where(~is_inf).orderBy(F.col("amount").desc()).limit(cap + 1)
-    running = Window.orderBy(F.col("amount").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = top.select("amount", "w", (w_inf + F.sum("w").over(running)).alias("c"))
-    first_over = cum.where(F.col("c") > F.lit(cap)).orderBy(F.col("amount").desc()).limit(1)
-    pick_limit = first_over.select("amount").scalar()
-    pick_pairs = first_over.select(F.col("c") - F.col("w")).scalar()
+    cum = running_total_desc(weights.where(~is_inf), "amount", "w", parts).select(
+        "amount", "w", (F.col("running") + w_inf).alias("c"))
+    over = cum.where(F.col("c") > F.lit(cap))
+    pick_limit = over.agg(F.max("amount")).scalar()
+    pick_pairs = over.where(F.col("amount") == pick_limit).select(F.col("c") - F.col("w")).scalar()
     inf_over = F.col("w_inf") > F.lit(cap)
     return totals.select(
         F.when(inf_over, F.lit(float("inf")))

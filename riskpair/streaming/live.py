@@ -95,4 +95,10 @@ def live_threshold_alerts(scored_stream: DataFrame, thresholds: DataFrame, table
 
 
 def read_live(spark: SparkSession, table: str) -> DataFrame:
+    """The current result of a live query.
+
+    Batches publish from the streaming query's own session, so the caller's
+    cached view of the table is refreshed first.
+    """
+    spark.catalog.refreshTable(table)
     return spark.table(table)
