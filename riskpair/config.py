@@ -70,18 +70,23 @@ DEFAULT_RULES = RiskRules()
 
 @dataclass(frozen=True)
 class SkewSettings:
-    """How the user join spreads keys that hold a large share of the rows.
-
-    A key with at least ``hot_key_rows`` rows on either side is hot.  Its rows
-    on the heavier side are spread over up to ``max_buckets`` salt buckets of
-    about ``rows_per_bucket`` rows each, and its rows on the lighter side are
-    copied to every bucket.  At most ``max_hot_keys`` keys (the heaviest) are
-    salted, which bounds the broadcast hot-key table; any other key takes the
-    plain shuffle path, where adaptive execution can still split it.
+    """How the user join spreads keys that hold a large share of the rows or pairs.
+
+    A key is hot when it has at least ``hot_key_rows`` rows on either side or
+    would make at least ``hot_key_pairs`` pairs (t x m), since a key with a
+    moderate number of rows on both sides can still produce a huge output.
+    Its rows on the heavier side are spread over salt buckets (about
+    ``rows_per_bucket`` rows and ``pairs_per_bucket`` pairs each, at most
+    ``max_buckets``), and its rows on the lighter side are copied to every
+    bucket.  At most ``max_hot_keys`` keys (the heaviest) are salted, which
+    bounds the broadcast hot-key table; any other key takes the plain shuffle
+    path, where adaptive execution can still split it.
     """
 
     hot_key_rows: int = 200_000
     rows_per_bucket: int = 200_000
+    hot_key_pairs: int = 20_000_000
+    pairs_per_bucket: int = 10_000_000
     max_buckets: int = 512
     max_hot_keys: int = 10_000
     enabled: bool = True

@@ -40,14 +40,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a plain decimal or scientific amount may contain, and the
+# spellings of infinity that count as numbers (both after lowercasing).
+_NUMBER_CHARS = "0123456789.+-e"
+_INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+_ASCII_WS = " \t\n\x0b\f\r"
+
+
 def parse_amount(raw: Column | str) -> Column:
     """Amount text -> double, or null when it is not a plain decimal number.
 
-    Spark's own string cast would accept ``NaN``, ``1500d`` and hex floats;
-    the pattern admits only decimal, scientific and infinity spellings, so
-    NaN never reaches the comparisons (where Spark ranks it above 1000).
-    Overflow gives +-infinity and underflow zero.
+    The accepted text is exactly ``AMOUNT_PATTERN``.  Spark's own string cast
+    would also take ``NaN``, ``1500d`` and hex floats, so the cast only sees
+    text made of digits, point, signs and ``e`` (for which Spark's number
+    grammar is exactly the pattern's) or an infinity spelling; NaN never
+    reaches the comparisons, where Spark ranks it above 1000.  Checking the
+    characters costs far less per row than running the pattern.  Overflow
+    gives +-infinity and underflow zero.
     """
+    core = F.btrim(F.lower(_col(raw).cast("string")), F.lit(_ASCII_WS))
+    plain = (F.translate(core, _NUMBER_CHARS, "") == F.lit("")) | core.isin(*_INFINITIES)
+    return F.when(plain, core.try_cast("double"))
+
+
+def parse_amount_by_pattern(raw: Column | str) -> Column:
+    """The same parse written directly with ``AMOUNT_PATTERN`` (slower; the specification)."""
     text = F.lower(_col(raw).cast("string"))
     return F.regexp_extract(text, AMOUNT_PATTERN, 1).try_cast("double")
 

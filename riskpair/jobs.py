@@ -20,6 +20,7 @@ from riskpair.operators import profiling, quality, raw_reports, reports
 from riskpair.operators.cleaning import clean_transactions as _clean
 from riskpair.operators.cleaning import flag_messages as _flag_messages
 from riskpair.operators.cleaning import flag_transactions as _flag_transactions
+from riskpair.operators.joins import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset as _score
 from riskpair.operators.scoring import join_user_signals as _join_user_signals
 from riskpair.operators.scoring import score_pairs, watchlist_scored_pairs
@@ -73,11 +74,15 @@ def _scored(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES
 
 
 def _high_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HIGH pairs with the filter applied to both flags before the join."""
+    """HIGH pairs with the filter applied to both flags before the join.
+
+    Hot keys are found from the raw key columns, so that pass reads one
+    column and evaluates no rule.
+    """
     t, m = _inputs(spark, data_dir)
     ft = _flag_transactions(t).where(F.col("transaction_risk_flag") == HIGH)
     fm = _flag_messages(m).where(F.col("message_risk_flag") == HIGH)
-    return score_pairs(ft, fm)
+    return score_pairs(ft, fm, hot=hot_keys(t.select("user_id"), m.select("user_id")))
 
 
 def latest_load_time(spark: SparkSession, data_dir: str):
@@ -348,10 +353,13 @@ def scoring_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming ---------------------------------------------------------------
 
 def _run_incremental(spark: SparkSession, data_dir: str) -> str:
+    """Score both inputs as streams; hot keys come from the tables as they stand at the first start."""
     work = fresh_dir(spark, "incremental")
     tx = stream_transactions(spark, stream_path(data_dir, "transactions"))
     ms = stream_messages(spark, stream_path(data_dir, "messages"))
-    q = inc.start_incremental_scoring(tx, ms, f"{work}/pairs", f"{work}/checkpoint")
+    t, m = _inputs(spark, data_dir)
+    hot = hot_keys(t.select("user_id"), m.select("user_id"))
+    q = inc.start_incremental_scoring(tx, ms, f"{work}/pairs", f"{work}/checkpoint", hot=hot)
     q.awaitTermination()
     return f"{work}/pairs"
 

@@ -37,11 +37,15 @@ def clean_transactions(transactions: DataFrame, keep: Sequence[str] = ()) -> Dat
 def flag_transactions(transactions: DataFrame, rules: RiskRules = DEFAULT_RULES,
                       keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned transactions plus transaction_risk_flag, one row per input row."""
-    clean = clean_transactions(transactions, keep)
-    flag = transaction_risk_flag("amount", "is_new_recipient", rules)
-    return clean.select(
-        "user_id", "transaction_id", "amount", "is_new_recipient",
-        flag.alias("transaction_risk_flag"), *keep,
+    amount = parse_amount("amount")
+    is_new = parse_new_recipient("is_new_recipient")
+    return transactions.select(
+        F.col("user_id").cast("string").alias("user_id"),
+        F.col("transaction_id").cast("string").alias("transaction_id"),
+        amount.alias("amount"),
+        is_new.alias("is_new_recipient"),
+        transaction_risk_flag(amount, is_new, rules).alias("transaction_risk_flag"),
+        *[F.col(k) for k in keep],
     )
 
 

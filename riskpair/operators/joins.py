@@ -43,14 +43,18 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str = "user_id",
     """
     counts = key_counts(left, right, key)
     heavy = F.greatest("left_rows", "right_rows")
-    buckets = F.least(F.lit(settings.max_buckets), F.ceil(heavy / F.lit(settings.rows_per_bucket)))
+    pairs = F.col("left_rows") * F.col("right_rows")
+    wanted = F.greatest(F.ceil(heavy / F.lit(settings.rows_per_bucket)),
+                        F.ceil(pairs / F.lit(settings.pairs_per_bucket)))
+    buckets = F.least(F.lit(settings.max_buckets), heavy, F.greatest(wanted, F.lit(1)))
+    is_hot = (heavy >= F.lit(settings.hot_key_rows)) | (pairs >= F.lit(settings.hot_key_pairs))
     return (
-        counts.where(heavy >= F.lit(settings.hot_key_rows))
-        .orderBy(heavy.desc())
+        counts.where(is_hot)
+        .orderBy(pairs.desc(), heavy.desc())
         .limit(settings.max_hot_keys)
         .select(
             F.col(key).alias(_HOT_KEY),
-            F.greatest(buckets, F.lit(1)).cast("int").alias(_BUCKETS),
+            buckets.cast("int").alias(_BUCKETS),
             (F.col("left_rows") >= F.col("right_rows")).alias(_SALT_LEFT),
         )
     )

@@ -11,12 +11,14 @@ exactly the full scoring of everything received.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, SCORED_COLUMNS, SCORED_SCHEMA_DDL, RiskRules
 from riskpair.operators.cleaning import flag_messages, flag_transactions
 from riskpair.operators.scoring import score_pairs
+from riskpair.sources.sinks import write_version
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -41,18 +43,41 @@ def scored_pair_stream(transaction_stream: DataFrame, message_stream: DataFrame,
     return score_pairs(ft, fm, DEFAULT_SKEW, hot=hot).select(*SCORED_COLUMNS)
 
 
+def frozen_hot_keys(spark: SparkSession, checkpoint: str, hot: DataFrame | None) -> DataFrame | None:
+    """The hot-key table fixed for the life of ``checkpoint``.
+
+    Rows already held in join state were salted with the table in force when
+    they arrived, so the table is written beside the checkpoint on the first
+    start and read back on every restart; a different table passed later is
+    ignored.
+    """
+    path = checkpoint.rstrip("/") + "-hot-keys"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
+            raise
+    if hot is None:
+        return None
+    write_version(hot, path)
+    return spark.read.parquet(path)
+
+
 def start_incremental_scoring(transaction_stream: DataFrame, message_stream: DataFrame,
                               sink_path: str, checkpoint: str, rules: RiskRules = DEFAULT_RULES,
                               hot: DataFrame | None = None, available_now: bool = True,
                               interval: str = "1 hour", query_name: str | None = None) -> StreamingQuery:
     """Start appending scored pairs to a Parquet file sink at ``sink_path``.
 
-    ``available_now`` processes everything present and stops (a scheduled
-    run); otherwise the query keeps running with one micro-batch per
-    ``interval``.
+    ``hot`` optionally lists hot keys to salt (from ``operators.joins.hot_keys``
+    over history); it is frozen with the checkpoint.  ``available_now``
+    processes everything present and stops (a scheduled run); otherwise the
+    query keeps running with one micro-batch per ``interval``.
     """
-    use_rocksdb_state(transaction_stream.sparkSession)
-    pairs = scored_pair_stream(transaction_stream, message_stream, rules, hot)
+    spark = transaction_stream.sparkSession
+    use_rocksdb_state(spark)
+    pairs = scored_pair_stream(transaction_stream, message_stream, rules,
+                               frozen_hot_keys(spark, checkpoint, hot))
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if query_name:

@@ -43,6 +43,19 @@ def test_salted_join_equals_plain_join(odd):
     assert rows_of(salted) == rows_of(plain)
 
 
+def test_fan_out_keys_are_salted(spark, odd):
+    t, m = odd
+    cfg = SkewSettings(hot_key_rows=10**9, hot_key_pairs=500, pairs_per_bucket=100, max_buckets=32)
+    hot = {r["_hot_key"]: r["_buckets"] for r in hot_keys(t, m, "user_id", cfg).collect()}
+    fan = {r.user_id: r for r in raw_reports.user_pair_fanout(t, m).where(F.col("pair_count") >= 500).collect()}
+    assert set(hot) == set(fan)
+    for k, b in hot.items():
+        heavy = max(fan[k].transaction_rows, fan[k].message_rows)
+        assert b == min(32, heavy, -(-fan[k].pair_count // 100))
+    plain = fraud_risk_dataset(t, m, skew=SkewSettings(enabled=False))
+    assert rows_of(fraud_risk_dataset(t, m, skew=cfg)) == rows_of(plain)
+
+
 def test_input_order_changes_nothing(odd):
     t, m = odd
     a = fraud_risk_dataset(t, m)

@@ -138,3 +138,23 @@ def test_tuned_rules(spark):
         "m1": "LOW", "m2": "HIGH", "m3": "MEDIUM"}
     assert {r.transaction_id: r.transaction_risk_flag for r in flag_transactions(t, rules).collect()} == {
         "t1": "MEDIUM", "t2": "HIGH"}
+
+
+def test_fast_amount_parse_equals_pattern(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = "0123456789.+-eEinftyINFTYaxd _,\t\n\r\x0b\x0c"
+    seen = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(text):
+        seen.append(text)
+
+    collect()
+    seen += ["inf", "-Infinity", " +inf\n", "in f", "1e", "e1", ".", "+.5e-3", "5.", ".5", "1.e5", ".e5",
+             "1-2", "--5", "1e3e4", "nan", "0x1p11", "1500d", "1" + "0" * 400, "1e99999", "1e-400"]
+    df = spark.createDataFrame([(t,) for t in seen], "a string")
+    bad = df.where(~R.parse_amount("a").eqNullSafe(R.parse_amount_by_pattern("a")))
+    assert bad.count() == 0, bad.limit(5).collect()

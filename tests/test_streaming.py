@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from riskpair.config import SkewSettings
 from riskpair.operators import reports
+from riskpair.operators.joins import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset
 from riskpair.sources.readers import load_messages, load_transactions, stream_messages, stream_transactions
 from riskpair.streaming import incremental as inc
@@ -29,10 +31,14 @@ def test_incremental_equals_batch_across_restart(spark, sf0001, scratch):
         keyed_t.where(F.col("_part") == p).drop("_part").write.parquet(f"{tin}/a{p}")
     keyed_m.where(F.col("_part") == 0).drop("_part").write.parquet(f"{min_}/a0")
 
+    cfg = SkewSettings(hot_key_rows=30, rows_per_bucket=20, max_buckets=8)
+    hot = hot_keys(t.select("user_id"), m.select("user_id"), "user_id", cfg)
+    assert hot.count() > 0
+
     def run():
         q = inc.start_incremental_scoring(
             stream_transactions(spark, f"{tin}/*", max_files_per_trigger=1),
-            stream_messages(spark, f"{min_}/*", max_files_per_trigger=1), sink, ck)
+            stream_messages(spark, f"{min_}/*", max_files_per_trigger=1), sink, ck, hot=hot)
         q.awaitTermination()
 
     run()
