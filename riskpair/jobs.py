@@ -233,6 +233,10 @@ def hourly_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_reports.hourly_new_pairs(*_inputs(spark, data_dir, loaded_at=True))
 
 
+def high_risk_pair_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_reports.high_risk_pair_review_queue(*_inputs(spark, data_dir, loaded_at=True))
+
+
 def user_pair_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_reports.user_pair_fanout(*_inputs(spark, data_dir))
 
@@ -286,6 +290,10 @@ def key_variant_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_variant_users(*_inputs(spark, data_dir))
 
 
+def normalized_key_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.normalized_key_risk_dataset(*_inputs(spark, data_dir))
+
+
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_transactions(*_inputs(spark, data_dir))
 

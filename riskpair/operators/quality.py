@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpair.config import DEFAULT_RULES, RiskRules
+from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, SCORED_COLUMNS, RiskRules, SkewSettings
 from riskpair.functions.rules import FLAGGED_MESSAGES_SQL, FLAGGED_TRANSACTIONS_SQL, parse_amount
 from riskpair.operators.cleaning import flag_messages, flag_transactions
-from riskpair.operators.scoring import FRAUD_RISK_DATASET_SQL
+from riskpair.operators.scoring import FRAUD_RISK_DATASET_SQL, scored_pairs_sql, score_pairs
 
 REQUIRED_NOT_NULL = (
     "user_id",
@@ -212,6 +212,37 @@ def key_variant_users(transactions: DataFrame, messages: DataFrame) -> DataFrame
     )
 
 
+def user_key(col: Column) -> Column:
+    """Join key under key normalization: the normal form, or null when the id is blank."""
+    return F.nullif(normalize_user_id(col), F.lit(""))
+
+
+def normalized_key_risk_dataset(transactions: DataFrame, messages: DataFrame,
+                                rules: RiskRules = DEFAULT_RULES,
+                                skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Scored pairs with users matched on the normal form of their id.
+
+    Exact matching loses the pairs of a user whose id arrives padded or in
+    another case on one side (``key_variant_users`` counts them).  Here both
+    sides are keyed by ``user_key`` before pairing, so those pairs are scored
+    too; blank and null ids form one unknown key, as null does in exact
+    matching.  Output: the scored columns with ``user_id`` the normal form,
+    then ``transaction_user_id`` and ``message_user_id``, the ids as they
+    arrived.  Hot normalized keys are salted like any other key.
+    """
+    ft = flag_transactions(transactions, rules).select(
+        user_key(F.col("user_id")).alias("user_id"), "transaction_id", "amount", "transaction_risk_flag",
+        F.col("user_id").alias("transaction_user_id"),
+    )
+    fm = flag_messages(messages, rules).select(
+        user_key(F.col("user_id")).alias("user_id"), "message_id", "message_text", "message_risk_flag",
+        F.col("user_id").alias("message_user_id"),
+    )
+    scored = score_pairs(ft, fm, skew, transaction_extra=["transaction_user_id"],
+                         message_extra=["message_user_id"])
+    return scored.select(*SCORED_COLUMNS, "transaction_user_id", "message_user_id")
+
+
 def unmatched_transactions(transactions: DataFrame, messages: DataFrame,
                            rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Flagged transactions whose user has no message (null matches null), repeats kept."""
@@ -270,6 +301,20 @@ SELECT normalized_user_id, count(*) AS variant_count, sum(t) AS transaction_rows
 FROM n WHERE normalized_user_id <> '' GROUP BY normalized_user_id HAVING count(*) >= 2
 """
 
+
+def _user_key_sql(col: str) -> str:
+    return f"nullif(lower(trim({col}, ' ' || chr(9) || chr(13) || chr(10))), '')"
+
+
+NORMALIZED_KEY_RISK_DATASET_SQL = f"""
+SELECT user_id, transaction_id, message_id, amount, message_text, transaction_risk_flag,
+       message_risk_flag, overall_risk_score, requires_immediate_review, risk_reason,
+       transaction_user_id, message_user_id
+FROM ({scored_pairs_sql(FLAGGED_TRANSACTIONS_SQL, FLAGGED_MESSAGES_SQL, _user_key_sql("t.user_id"),
+                         _user_key_sql("m.user_id"),
+                         ", t.user_id AS transaction_user_id, m.user_id AS message_user_id")})
+"""
+
 _BLANK_KEY = "(user_id IS NULL OR trim(user_id, ' ' || chr(9) || chr(13) || chr(10)) = '')"
 
 QUARANTINE_INVALID_ROWS_SQL = f"""

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpair.config import DEFAULT_RULES, HIGH, LOW, MEDIUM, RiskRules
+from riskpair.config import DEFAULT_RULES, HIGH, LOW, MEDIUM, REASON_BOTH_HIGH, RiskRules
 from riskpair.functions.rules import (
     FLAGGED_MESSAGES_SQL,
     FLAGGED_TRANSACTIONS_SQL,
@@ -189,6 +189,35 @@ def hourly_new_pairs(transactions: DataFrame, messages: DataFrame,
     )
 
 
+def high_risk_pair_review_queue(transactions: DataFrame, messages: DataFrame,
+                                rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """One review case per user and UTC day on which HIGH pairs became available.
+
+    A pair becomes available on the load day of the later of its two rows.
+    Each side is reduced to HIGH rows per (user, load day), so a user's case
+    rows come from at most (transaction days x message days) small rows, and
+    a case's pairs and amount are n_t x n_m and amount_t x n_m.  The running
+    totals per user span only that user's case days.  Cases are ordered by
+    day, then most pairs and amount first, with a distributed sort.
+    """
+    t_day = utc_date("loaded_at").alias("_t_day")
+    m_day = utc_date("loaded_at").alias("_m_day")
+    ft = flag_transactions(transactions, rules, keep=["loaded_at"]).where(F.col("transaction_risk_flag") == HIGH)
+    fm = flag_messages(messages, rules, keep=["loaded_at"]).where(F.col("message_risk_flag") == HIGH)
+    c = flag_combinations(transaction_flag_counts(ft, [t_day]), message_flag_counts(fm, [m_day]))
+    cases = c.groupBy("user_id", F.greatest("_t_day", "_m_day").alias("review_day")).agg(
+        F.sum("pairs").cast("long").alias("high_risk_pairs"),
+        F.sum("pair_amount").cast("double").alias("high_risk_amount"),
+    )
+    to_date = Window.partitionBy("user_id").orderBy("review_day")
+    return cases.select(
+        "user_id", "review_day", "high_risk_pairs", "high_risk_amount",
+        F.sum("high_risk_pairs").over(to_date).cast("long").alias("cumulative_high_risk_pairs"),
+        F.sum("high_risk_amount").over(to_date).cast("double").alias("cumulative_high_risk_amount"),
+        F.lit(REASON_BOTH_HIGH).alias("risk_reason"),
+    ).orderBy("review_day", F.desc("high_risk_pairs"), F.desc("high_risk_amount"), F.asc_nulls_last("user_id"))
+
+
 def user_pair_fanout(transactions: DataFrame, messages: DataFrame) -> DataFrame:
     """Per user key (null included): rows on each side and the pairs scoring will create."""
     counts = key_counts(transactions, messages, "user_id")
@@ -373,6 +402,18 @@ SELECT date_trunc('hour', timezone('UTC', greatest(transaction_loaded_at, messag
 FROM {_PAIRS_T} GROUP BY 1, 2
 """
 
+HIGH_RISK_PAIR_REVIEW_QUEUE_SQL = f"""
+WITH c AS (
+    SELECT user_id, CAST(timezone('UTC', greatest(transaction_loaded_at, message_loaded_at)) AS DATE) AS review_day,
+           count(*) AS high_risk_pairs, sum(amount) AS high_risk_amount
+    FROM {_PAIRS_T} WHERE overall_risk_score = 'HIGH' GROUP BY 1, 2)
+SELECT user_id, review_day, high_risk_pairs, high_risk_amount,
+       sum(high_risk_pairs) OVER (PARTITION BY user_id ORDER BY review_day) AS cumulative_high_risk_pairs,
+       sum(high_risk_amount) OVER (PARTITION BY user_id ORDER BY review_day) AS cumulative_high_risk_amount,
+       'High-risk transaction + suspicious messaging' AS risk_reason
+FROM c
+"""
+
 USER_PAIR_FANOUT_SQL = """
 WITH t AS (SELECT user_id, count(*) AS n FROM transactions GROUP BY user_id),
      m AS (SELECT user_id, count(*) AS n FROM messages GROUP BY user_id)

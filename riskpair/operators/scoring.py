@@ -119,9 +119,11 @@ __all__ = [
 
 
 # Reference statement of the scored pair table in DuckDB SQL (tests only).
-def _scored_pairs_sql(ft: str, fm: str) -> str:
+def scored_pairs_sql(ft: str, fm: str, t_key: str = "t.user_id", m_key: str = "m.user_id",
+                     extra: str = "") -> str:
+    """Scored pairs of flagged inputs ``ft`` and ``fm`` joined on the two key expressions."""
     return f"""
-SELECT t.user_id, t.transaction_id, m.message_id, t.amount, m.message_text,
+SELECT {t_key} AS user_id, t.transaction_id, m.message_id, t.amount, m.message_text,
        t.transaction_risk_flag, m.message_risk_flag,
        CASE WHEN t.transaction_risk_flag = 'HIGH' AND m.message_risk_flag = 'HIGH' THEN 'HIGH'
             WHEN t.transaction_risk_flag = 'HIGH' OR m.message_risk_flag = 'HIGH'
@@ -133,12 +135,12 @@ SELECT t.user_id, t.transaction_id, m.message_id, t.amount, m.message_text,
             WHEN t.transaction_risk_flag = 'HIGH' THEN 'High-value transaction with new recipient'
             WHEN m.message_risk_flag = 'HIGH' THEN 'Suspicious or urgent language detected'
             ELSE 'Normal activity' END AS risk_reason,
-       t.loaded_at AS transaction_loaded_at, m.loaded_at AS message_loaded_at
-FROM ({ft}) t JOIN ({fm}) m ON t.user_id IS NOT DISTINCT FROM m.user_id
+       t.loaded_at AS transaction_loaded_at, m.loaded_at AS message_loaded_at{extra}
+FROM ({ft}) t JOIN ({fm}) m ON {t_key} IS NOT DISTINCT FROM {m_key}
 """
 
 
-SCORED_PAIRS_WITH_LOAD_TIMES_SQL = _scored_pairs_sql(FLAGGED_TRANSACTIONS_SQL, FLAGGED_MESSAGES_SQL)
+SCORED_PAIRS_WITH_LOAD_TIMES_SQL = scored_pairs_sql(FLAGGED_TRANSACTIONS_SQL, FLAGGED_MESSAGES_SQL)
 
 FRAUD_RISK_DATASET_SQL = f"""
 SELECT user_id, transaction_id, message_id, amount, message_text, transaction_risk_flag,
@@ -152,7 +154,7 @@ def fraud_risk_dataset_sql(rules: RiskRules = DEFAULT_RULES) -> str:
     return f"""
 SELECT user_id, transaction_id, message_id, amount, message_text, transaction_risk_flag,
        message_risk_flag, overall_risk_score, requires_immediate_review, risk_reason
-FROM ({_scored_pairs_sql(flagged_transactions_sql(rules), flagged_messages_sql(rules))})
+FROM ({scored_pairs_sql(flagged_transactions_sql(rules), flagged_messages_sql(rules))})
 """
 
 
