@@ -27,6 +27,7 @@ from riskpair.functions.rules import (
 )
 from riskpair.operators.cleaning import clean_transactions, flag_messages, flag_transactions
 from riskpair.operators.joins import key_counts
+from riskpair.operators.quality import user_key
 from riskpair.operators.reports import (
     kpis_from_metrics,
     order_by_severity,
@@ -190,16 +191,22 @@ def hourly_new_pairs(transactions: DataFrame, messages: DataFrame,
 
 
 def high_risk_pair_review_queue(transactions: DataFrame, messages: DataFrame,
-                                rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+                                rules: RiskRules = DEFAULT_RULES, normalize_keys: bool = False) -> DataFrame:
     """One review case per user and UTC day on which HIGH pairs became available.
 
     A pair becomes available on the load day of the later of its two rows.
+    With ``normalize_keys`` users are matched, and cases kept, on the normal
+    form of the id (as in ``normalized_key_risk_dataset``), so one person
+    whose id arrives in several spellings gets one case a day.
     Each side is reduced to HIGH rows per (user, load day), so a user's case
     rows come from at most (transaction days x message days) small rows, and
     a case's pairs and amount are n_t x n_m and amount_t x n_m.  The running
     totals per user span only that user's case days.  Cases are ordered by
     day, then most pairs and amount first, with a distributed sort.
     """
+    if normalize_keys:
+        transactions = transactions.withColumn("user_id", user_key(F.col("user_id")))
+        messages = messages.withColumn("user_id", user_key(F.col("user_id")))
     t_day = utc_date("loaded_at").alias("_t_day")
     m_day = utc_date("loaded_at").alias("_m_day")
     ft = flag_transactions(transactions, rules, keep=["loaded_at"]).where(F.col("transaction_risk_flag") == HIGH)

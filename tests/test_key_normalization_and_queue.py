@@ -118,27 +118,45 @@ def test_normalized_scoring_with_salted_keys(frames):
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
 
 
-def test_review_queue_equals_brute_force(frames):
-    t, m = frames
-    got = {(r.user_id, r.review_day.isoformat()): (r.high_risk_pairs, r.high_risk_amount,
-                                                   r.cumulative_high_risk_pairs)
-           for r in raw_reports.high_risk_pair_review_queue(t, m).collect()}
+def _brute_queue(key):
     cases = {}
-    for tr, ms in _brute_pairs(lambda u: u):
+    for tr, ms in _brute_pairs(key):
         if _t_flag(tr[2], tr[3]) == "HIGH" and _m_flag(ms[2]) == "HIGH":
             day = max(tr[4], ms[3]).date().isoformat()
-            n, amt = cases.get((tr[0], day), (0, 0.0))
-            cases[(tr[0], day)] = (n + 1, amt + _amount(tr[2]))
+            n, amt = cases.get((key(tr[0]), day), (0, 0.0))
+            cases[(key(tr[0]), day)] = (n + 1, amt + _amount(tr[2]))
     running, want = {}, {}
     for (user, day), (n, amt) in sorted(cases.items(), key=lambda kv: (repr(kv[0][0]), kv[0][1])):
         running[user] = running.get(user, 0) + n
         want[(user, day)] = (n, amt, running[user])
-    assert got == want
+    return want
+
+
+def _queue_rows(queue):
+    return {(r.user_id, r.review_day.isoformat()): (r.high_risk_pairs, r.high_risk_amount,
+                                                    r.cumulative_high_risk_pairs)
+            for r in queue.collect()}
+
+
+def test_review_queue_equals_brute_force(frames):
+    t, m = frames
+    got = _queue_rows(raw_reports.high_risk_pair_review_queue(t, m))
+    assert got == _brute_queue(lambda u: u)
     # "wireless" carries "wire"; the infinite amount stays HIGH; null keys pair with each other;
     # u1's urgent messages arrive as "U1" and "u1 ", so exact keys give u1 no case.
     assert got == {(None, "2026-03-02"): (1, 9000.0, 1), ("u2", "2026-03-04"): (1, float("inf"), 1)}
 
 
+def test_review_queue_on_normalized_keys(frames):
+    t, m = frames
+    got = _queue_rows(raw_reports.high_risk_pair_review_queue(t, m, normalize_keys=True))
+    assert got == _brute_queue(_key)
+    # u1's six HIGH pairs: three HIGH transaction rows (t1 twice at 1500, t2 at 2500), each with
+    # "U1" (available on day 2) and with "u1 " (available on day 4).
+    assert got[("u1", "2026-03-02")] == (3, 5500.0, 3)
+    assert got[("u1", "2026-03-04")] == (3, 5500.0, 6)
+
+
 def test_review_queue_totals_and_order(frames):
     t, m = frames
     queue = raw_reports.high_risk_pair_review_queue(t, m)
