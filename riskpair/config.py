@@ -81,13 +81,19 @@ class SkewSettings:
     bucket.  At most ``max_hot_keys`` keys (the heaviest) are salted, which
     bounds the broadcast hot-key table; any other key takes the plain shuffle
     path, where adaptive execution can still split it.
+
+    ``max_buckets`` is high because a single key may hold a third of a very
+    large input: at the cap a key of 3 x 10^11 rows still splits into tasks
+    of about 20 million narrow rows each.  The light-side copies (light rows
+    x buckets, with buckets never above the heavy rows) never exceed the
+    key's own pairs, so a high cap costs no more than the output itself.
     """
 
     hot_key_rows: int = 200_000
     rows_per_bucket: int = 200_000
     hot_key_pairs: int = 20_000_000
     pairs_per_bucket: int = 10_000_000
-    max_buckets: int = 512
+    max_buckets: int = 16_384
     max_hot_keys: int = 10_000
     enabled: bool = True
 
