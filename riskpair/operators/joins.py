@@ -38,8 +38,9 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str = "user_id",
              settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Keys heavy enough to salt, with their bucket count and which side to split.
 
-    At most ``settings.max_hot_keys`` rows (the heaviest keys), so the result
-    is safe to broadcast.
+    At most ``settings.max_hot_keys`` rows (the heaviest keys, ties broken by
+    the key), so the result is safe to broadcast and the same on every
+    evaluation.
     """
     counts = key_counts(left, right, key)
     heavy = F.greatest("left_rows", "right_rows")
@@ -48,9 +49,12 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str = "user_id",
                         F.ceil(pairs / F.lit(settings.pairs_per_bucket)))
     buckets = F.least(F.lit(settings.max_buckets), heavy, F.greatest(wanted, F.lit(1)))
     is_hot = (heavy >= F.lit(settings.hot_key_rows)) | (pairs >= F.lit(settings.hot_key_pairs))
+    # The table is evaluated once for each side of the join, so the cut at
+    # max_hot_keys must pick the same keys every time: the key itself ends
+    # the ordering, making it total.
     return (
         counts.where(is_hot)
-        .orderBy(pairs.desc(), heavy.desc())
+        .orderBy(pairs.desc(), heavy.desc(), F.col(key).asc_nulls_first())
         .limit(settings.max_hot_keys)
         .select(
             F.col(key).alias(_HOT_KEY),

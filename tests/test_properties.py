@@ -43,6 +43,21 @@ def test_salted_join_equals_plain_join(odd):
     assert rows_of(salted) == rows_of(plain)
 
 
+def test_hot_key_cut_is_stable_under_ties(spark):
+    # Made-up keys: 40 users with identical row counts compete for 7 hot-key slots.
+    t = spark.createDataFrame([(f"u{i:02d}", f"t{i}-{j}", "10", "false") for i in range(40) for j in range(3)],
+                              "user_id string, transaction_id string, amount string, is_new_recipient string")
+    m = spark.createDataFrame([(f"u{i:02d}", f"m{i}-{j}", "urgent") for i in range(40) for j in range(3)],
+                              "user_id string, message_id string, message_text string")
+    cfg = SkewSettings(hot_key_rows=2, rows_per_bucket=1, max_buckets=3, max_hot_keys=7)
+    picks = {tuple(r["_hot_key"] for r in hot_keys(t.repartition(n), m, "user_id", cfg).collect())
+             for n in (1, 3, 5)}
+    assert picks == {tuple(f"u{i:02d}" for i in range(7))}
+    salted = fraud_risk_dataset(t.repartition(4), m.repartition(3), skew=cfg)
+    assert salted.count() == 40 * 3 * 3
+    assert rows_of(salted) == rows_of(fraud_risk_dataset(t, m, skew=SkewSettings(enabled=False)))
+
+
 def test_fan_out_keys_are_salted(spark, odd):
     t, m = odd
     cfg = SkewSettings(hot_key_rows=10**9, hot_key_pairs=500, pairs_per_bucket=100, max_buckets=32)
