@@ -5,8 +5,9 @@ t transactions and m messages yields t x m rows, and one user may hold a large
 share of a side.  Such hot keys are detected with one cheap aggregation of the
 keys, and their rows are spread over salt buckets: the heavier side's rows are
 split across the buckets, the lighter side's rows are copied to each bucket.
-The hot-key table is capped at ``max_hot_keys`` rows, so broadcasting it is
-bounded whatever the data size; every other key takes the plain shuffle path.
+The hot-key table is capped at ``max_hot_keys`` rows, so it is computed once,
+held as a local relation and broadcast, bounded whatever the data size; every
+other key takes the plain shuffle path.
 """
 
 from __future__ import annotations
@@ -64,6 +65,17 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str = "user_id",
     )
 
 
+def materialize_hot_keys(hot: DataFrame, settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """The hot-key table computed once and held as a small local relation.
+
+    Both sides of the join then salt with the very same rows, and the
+    key-count pass over the inputs runs once instead of once per side.  At
+    most ``settings.max_hot_keys`` rows reach the Spark driver.
+    """
+    rows = hot.limit(settings.max_hot_keys).collect()
+    return hot.sparkSession.createDataFrame(rows, hot.schema)
+
+
 def add_salt(df: DataFrame, hot: DataFrame, key: str, is_left: bool, spread_cols: Sequence[str]) -> DataFrame:
     """Attach a ``_salt`` column: split rows of hot keys on their heavy side,
     copy them to all buckets on their light side, 0 for every other key.
@@ -107,6 +119,7 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
         return lsel.join(rsel, lsel[lk].eqNullSafe(rsel[rk]), "inner").select(*out_cols)
     if hot is None:
         hot = hot_keys(lsel.withColumnRenamed(lk, key), rsel.withColumnRenamed(rk, key), key, settings)
+    hot = materialize_hot_keys(hot, settings)
     ls = add_salt(lsel, hot, lk, True, list(l_names.values()))
     rs = add_salt(rsel, hot, rk, False, list(r_names.values()))
     cond = ls[lk].eqNullSafe(rs[rk]) & (ls[_SALT] == rs[_SALT])
