@@ -36,3 +36,12 @@ def test_scan_prunes_columns(spark, sf0001):
     t = load_transactions(spark, sf0001)
     plan = _plan(t.select("user_id").distinct())
     assert "ReadSchema: struct<user_id:string>" in plan
+
+
+def test_scoring_reads_each_input_once(spark, sf0001):
+    # The hot-key table is computed before the join and shared by both sides,
+    # so the scoring plan itself scans each input exactly once.
+    t, m = load_transactions(spark, sf0001), load_messages(spark, sf0001)
+    plan = _plan(fraud_risk_dataset(t, m), "simple")
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("transactions.parquet") == 1 and plan.count("messages.parquet") == 1
