@@ -88,9 +88,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
 
 def words(texts: Texts) -> Words:
     """The words of a slice."""
+    return runs(texts, ~WHITE)
+
+
+def runs(texts: Texts, kind: np.ndarray) -> Words:
+    """The longest runs of the bytes for which the 256-row table `kind` is true."""
     n = len(texts.data)
     inside = np.zeros(n + 2, np.int8)
-    inside[1:-1] = ~WHITE[texts.data]
+    inside[1:-1] = kind[texts.data]
     edge = np.diff(inside)
     start, end = edge[:-1] == 1, edge == -1
     joined = texts.offsets[1:-1]
