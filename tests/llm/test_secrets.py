@@ -81,5 +81,5 @@ def test_mask_keeps_rows_and_clean_texts(spark):
         if not expected(text):
             assert got[i] == text
         else:
-            assert "[SECRET]" in got[i] and not expected(got[i].replace("[SECRET]", " "))
+            assert "[SECRET]" in got[i] and not expected(got[i])
     assert mask_secrets(docs.limit(0)).count() == 0 == scan_secrets(docs.limit(0)).count()
