@@ -7,6 +7,8 @@ similar the closer, so a document's neighbours with a long enough common prefix
 are its candidates. In crowded regions neighbours share a longer prefix and in
 sparse ones a shorter one, and no region has to fit into one task, as tasks
 take equal stretches of the sorted rows. Links are confirmed on the full sets.
+Where more documents begin alike than are looked at as neighbours, a search by
+rare shingles then finds every link between groups that is still missing.
 """
 
 from __future__ import annotations
@@ -120,7 +122,8 @@ def neighbours(rows: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a < b) of sorted tree rows, and the outermost rows of each task.
 
     Rows are looked at in stretches; the last ones of a stretch are carried to
-    the next. Sets too different in size to be similar are no candidates.
+    the next. Sets too different in size to be similar are no candidates. Rows
+    with a = b name sets that have farther rows with the same prefix.
     """
     names = ["a", "b", "tree", "values", "node", "n_shingles"]
 
@@ -130,24 +133,26 @@ def neighbours(rows: DataFrame, percent: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             if carried is None:
-                outer = batch.slice(0, NEIGHBOURS)
+                outer = batch.slice(0, NEIGHBOURS + 1)
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(outer), pa.int64())] * 2 + outer.columns, names)
             table = pa.concat_batches([carried, batch]) if carried else batch
             before = len(carried) if carried else 0
             values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint16).reshape(-1, DEPTH)
             tree, node, n = (table.column(x).to_numpy() for x in ("tree", "node", "n_shingles"))
             prefix = np.column_stack([tree, values[:, :LEAST_PREFIX]])
-            for step in range(1, min(NEIGHBOURS, len(table) - 1) + 1):
+            for step in range(1, min(NEIGHBOURS + 1, len(table) - 1) + 1):
                 x = np.arange(max(0, before - step), len(table) - step)
                 y = x + step
                 like = (prefix[x] == prefix[y]).all(1) & (node[x] != node[y])
                 like &= 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
                 if like.any():
                     a, b = node[x[like]], node[y[like]]
+                    if step > NEIGHBOURS:
+                        a = b = np.unique(np.concatenate([a, b]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), *(pa.nulls(len(a), t) for t in (pa.int32(), pa.binary(), pa.int64(), pa.int64()))], names
                     )
-            carried = table.slice(max(0, len(table) - NEIGHBOURS))
+            carried = table.slice(max(0, len(table) - NEIGHBOURS - 1))
         if carried is not None:
             yield pa.RecordBatch.from_arrays([pa.nulls(len(carried), pa.int64())] * 2 + carried.columns, names)
 
@@ -155,7 +160,10 @@ def neighbours(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that are neighbours in a tree, and in how many: a, b, n_trees."""
+    """Pairs of sets that are neighbours in a tree, and in how many: a, b, n_trees.
+
+    A pair of a set with itself marks one whose neighbours weren't all looked at.
+    """
     order = ["tree", "values", "node"]
     found = stored(neighbours(tree_rows(sets).repartitionByRange(*order).sortWithinPartitions(*order), percent), "neighbours")
     # The outermost rows of each task, a few for each, join the ends of the stretches.
@@ -171,7 +179,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             similar = []
             for x, y in zip(batch.column("hashes_a"), batch.column("hashes_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (v.values.to_numpy() for v in (x, y))
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
@@ -183,6 +191,26 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(run, "a long, b long")
 
 
+def rare_shingle_pairs(full: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Every pair between different groups (node, root) of the sets that may be similar enough: a, b.
+
+    With shingles sorted from rare to frequent, similar sets share one of their
+    first few. A shingle that one group alone has needs no look; for the others,
+    sets outside the shingle's largest group are paired with those of other groups.
+    """
+    hashes = full.select("node", F.explode("hashes").alias("hash"))
+    counts = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = hashes.join(counts, "hash", "left").groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "hash"))).alias("own"))
+    first = ordered.select("node", F.size("own").alias("size"), F.explode(F.expr(f"slice(own, 1, size(own) - cast(ceil(size(own) * {percent} / 100) as int) + 1)")).alias("x"))
+    rare = first.where("x.n > 1").select("node", "size", "x.hash").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rare = stored(rare, "rare-shingles")
+    largest = rare.groupBy("hash", "root").agg(F.count("*").alias("n")).groupBy("hash").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("n_groups"))
+    outside = rare.join(largest.where("n_groups > 1"), "hash").where("root != largest")
+    outside = outside.select("hash", F.col("node").alias("x"), F.col("root").alias("x_root"), F.col("size").alias("x_size"))
+    near = (F.col("root") != F.col("x_root")) & (100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size"))
+    return outside.join(rare, "hash").where(near).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Groups of documents linked by near-equal shingle sets, directly or through others.
 
@@ -199,17 +227,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "distinct-sets",
     )
-    pairs = stored(candidates(sets.select("node", "n_shingles", "signature"), percent), "candidates")
+    found = stored(candidates(sets.select("node", "n_shingles", "signature"), percent), "candidates")
+    pairs, crowded = found.where("a != b"), found.where("a = b").select(F.col("a").alias("node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             hashes, first = shingle_sets(texts, shingle_words)
-            own = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([texts.rows.column("node"), pa.array(own, pa.binary())], ["node", "hashes"])
+            own = pa.LargeListArray.from_arrays(first, hashes.view(np.int64)).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([texts.rows.column("node"), own], ["node", "hashes"])
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node").dropDuplicates(["node"]) if False else docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node")
-    full = stored(texts.mapInArrow(run, "node long, hashes binary"), "full-sets")
+    nodes = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    full = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node").mapInArrow(run, "node long, hashes array<long>"), "full-sets")
 
     # First each document's likeliest link to a smaller id, which joins most groups;
     # then every candidate pair that still lies between two groups.
@@ -219,7 +247,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     for end in ("a", "b"):
         pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("root").alias(f"group_{end}")), end, "left")
     apart = pairs.where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b").join(best, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionAll(confirmed(apart, full, percent)))
+    links = stored(links.unionAll(confirmed(apart, full, percent)), "links")
+    groups = stored(connected_components(links), "groups")
+    if not crowded.isEmpty():
+        rest = rare_shingle_pairs(full.join(crowded, "node", "left_semi"), groups, percent)
+        rest = stored(confirmed(rest, full, percent), "links")
+        if not rest.isEmpty():
+            groups = stored(connected_components(links.unionAll(rest)), "groups")
 
     rooted = sets.select("set_key", "node").join(groups, "node", "left").select("set_key", F.coalesce("root", "node").alias("root"))
     linked = every.withColumn("set_key", F.expr("CASE WHEN n_shingles > 0 AND doc_id IS NOT NULL THEN set_key END")).select("doc_id", "n_shingles", "set_key")
