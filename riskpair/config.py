@@ -72,29 +72,19 @@ DEFAULT_RULES = RiskRules()
 class SkewSettings:
     """How the user join spreads keys that hold a large share of the rows or pairs.
 
-    A key is hot when it has at least ``hot_key_rows`` rows on either side or
-    would make at least ``hot_key_pairs`` pairs (t x m), since a key with a
-    moderate number of rows on both sides can still produce a huge output.
-    Its rows on the heavier side are spread over salt buckets (about
-    ``rows_per_bucket`` rows and ``pairs_per_bucket`` pairs each, at most
-    ``max_buckets``), and its rows on the lighter side are copied to every
-    bucket.  At most ``max_hot_keys`` keys (the heaviest) are salted, which
-    bounds the broadcast hot-key table; any other key takes the plain shuffle
-    path, where adaptive execution can still split it.
-
-    ``max_buckets`` is high because a single key may hold a third of a very
-    large input: at the cap a key of 3 x 10^11 rows still splits into tasks
-    of about 20 million narrow rows each.  The light-side copies (light rows
-    x buckets, with buckets never above the heavy rows) never exceed the
-    key's own pairs, so a high cap costs no more than the output itself.
+    A key is hot when it holds more than a quarter of an even task's share of
+    either side's rows or of all pairs (t x m), since a key with a moderate
+    number of rows on both sides can still produce a huge output. Its rows on
+    the heavier side are spread over one salt bucket for each such quarter, and
+    its rows on the lighter side are copied to every bucket.
+
+    Shares add up to 1, so there are never more than 12 hot keys for each task
+    and no key has more than 4 buckets for each task, whatever the input's size.
+    ``tasks`` is the number of tasks that an even input would be dealt over; by
+    default the session's shuffle partitions.
     """
 
-    hot_key_rows: int = 200_000
-    rows_per_bucket: int = 200_000
-    hot_key_pairs: int = 20_000_000
-    pairs_per_bucket: int = 10_000_000
-    max_buckets: int = 16_384
-    max_hot_keys: int = 10_000
+    tasks: int | None = None
     enabled: bool = True
 
 

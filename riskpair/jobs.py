@@ -74,15 +74,11 @@ def _scored(spark: SparkSession, data_dir: str, rules: RiskRules = DEFAULT_RULES
 
 
 def _high_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HIGH pairs with the filter applied to both flags before the join.
-
-    Hot keys are found from the raw key columns, so that pass reads one
-    column and evaluates no rule.
-    """
+    """HIGH pairs with the filter applied to both flags before the join, hot users by the rows that remain."""
     t, m = _inputs(spark, data_dir)
     ft = _flag_transactions(t).where(F.col("transaction_risk_flag") == HIGH)
     fm = _flag_messages(m).where(F.col("message_risk_flag") == HIGH)
-    return score_pairs(ft, fm, hot=hot_keys(t.select("user_id"), m.select("user_id")))
+    return score_pairs(ft, fm)
 
 
 def latest_load_time(spark: SparkSession, data_dir: str):
@@ -164,15 +160,15 @@ def high_risk_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_distribution(_scored(spark, data_dir))
+    return raw_reports.risk_distribution_from_raw(*_inputs(spark, data_dir))
 
 
 def high_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.high_risk_users(_high_pairs(spark, data_dir))
+    return raw_reports.high_risk_users_from_raw(*_inputs(spark, data_dir))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dashboard_kpis(_scored(spark, data_dir))
+    return raw_reports.dashboard_kpis_from_raw(*_inputs(spark, data_dir))
 
 
 def amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +303,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes ``quarantine``, ``clean_transactions`` and ``clean_messages`` under
     a new folder and checks that valid plus quarantined rows equal the input
-    rows of each table.
+    rows of each table. The counts are stored beside them as ``counts``.
     """
     t, m = _inputs(spark, data_dir, loaded_at=True)
     root = fresh_dir(spark, "quarantine")
@@ -320,11 +316,14 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {
         r["source_table"]: r["n"] for r in stored.groupBy("source_table").agg(F.count(F.lit(1)).alias("n")).collect()
     }
+    report = []
     for name, inp, valid in (("transactions", t, f"{root}/clean_transactions"),
                              ("messages", m, f"{root}/clean_messages")):
         total, good = inp.count(), spark.read.parquet(valid).count()
         if good + counts.get(name, 0) != total:
             raise RuntimeError(f"{name}: {good} valid + {counts.get(name, 0)} quarantined != {total} rows")
+        report.append((name, good, counts.get(name, 0)))
+    spark.createDataFrame(report, "source_table string, valid_rows long, quarantined_rows long").write.parquet(f"{root}/counts")
     return stored
 
 

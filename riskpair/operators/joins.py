@@ -5,9 +5,9 @@ t transactions and m messages yields t x m rows, and one user may hold a large
 share of a side.  Such hot keys are detected with one cheap aggregation of the
 keys, and their rows are spread over salt buckets: the heavier side's rows are
 split across the buckets, the lighter side's rows are copied to each bucket.
-The hot-key table is capped at ``max_hot_keys`` rows, so it is computed once,
-held as a local relation and broadcast, bounded whatever the data size; every
-other key takes the plain shuffle path.
+A key is hot by its share of all rows or pairs, so their number is bounded
+whatever the data size; the table of them is computed once, held as a local
+relation and broadcast. Every other key takes the plain shuffle path.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ _HOT_KEY = "_hot_key"
 _BUCKETS = "_buckets"
 _SALT_LEFT = "_salt_left"
 _SALT = "_salt"
+HOT_KEY_SCHEMA = f"{_HOT_KEY} string, {_BUCKETS} int, {_SALT_LEFT} boolean"
 
 
 def key_counts(left: DataFrame, right: DataFrame, key: str = "user_id") -> DataFrame:
@@ -39,41 +40,29 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str = "user_id",
              settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Keys heavy enough to salt, with their bucket count and which side to split.
 
-    At most ``settings.max_hot_keys`` rows (the heaviest keys, ties broken by
-    the key), so the result is safe to broadcast and the same on every
-    evaluation.
+    At most 12 rows for each task that an even input would be dealt over.
     """
-    counts = key_counts(left, right, key)
+    tasks = settings.tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = key_counts(left, right, key).withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
+    totals = counts.agg(*(F.sum(c).cast("double").alias(c) for c in ("left_rows", "right_rows", "pairs")))
+    shares = [F.coalesce(F.col(c) / F.nullif(totals.select(c).scalar(), F.lit(0.0)), F.lit(0.0))
+              for c in ("left_rows", "right_rows", "pairs")]
+    quarters = F.greatest(*shares) * F.lit(4 * tasks)
     heavy = F.greatest("left_rows", "right_rows")
-    pairs = F.col("left_rows") * F.col("right_rows")
-    wanted = F.greatest(F.ceil(heavy / F.lit(settings.rows_per_bucket)),
-                        F.ceil(pairs / F.lit(settings.pairs_per_bucket)))
-    buckets = F.least(F.lit(settings.max_buckets), heavy, F.greatest(wanted, F.lit(1)))
-    is_hot = (heavy >= F.lit(settings.hot_key_rows)) | (pairs >= F.lit(settings.hot_key_pairs))
-    # The table is evaluated once for each side of the join, so the cut at
-    # max_hot_keys must pick the same keys every time: the key itself ends
-    # the ordering, making it total.
-    return (
-        counts.where(is_hot)
-        .orderBy(pairs.desc(), heavy.desc(), F.col(key).asc_nulls_first())
-        .limit(settings.max_hot_keys)
-        .select(
-            F.col(key).alias(_HOT_KEY),
-            buckets.cast("int").alias(_BUCKETS),
-            (F.col("left_rows") >= F.col("right_rows")).alias(_SALT_LEFT),
-        )
+    return counts.withColumn("quarters", quarters).where(F.col("quarters") > 1).select(
+        F.col(key).alias(_HOT_KEY),
+        F.least(heavy, F.ceil("quarters")).cast("int").alias(_BUCKETS),
+        (F.col("left_rows") >= F.col("right_rows")).alias(_SALT_LEFT),
     )
 
 
-def materialize_hot_keys(hot: DataFrame, settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def materialize_hot_keys(hot: DataFrame) -> DataFrame:
     """The hot-key table computed once and held as a small local relation.
 
     Both sides of the join then salt with the very same rows, and the
-    key-count pass over the inputs runs once instead of once per side.  At
-    most ``settings.max_hot_keys`` rows reach the Spark driver.
+    key-count pass over the inputs runs once instead of once per side.
     """
-    rows = hot.limit(settings.max_hot_keys).collect()
-    return hot.sparkSession.createDataFrame(rows, hot.schema)
+    return hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def add_salt(df: DataFrame, hot: DataFrame, key: str, is_left: bool, spread_cols: Sequence[str]) -> DataFrame:
@@ -119,7 +108,7 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
         return lsel.join(rsel, lsel[lk].eqNullSafe(rsel[rk]), "inner").select(*out_cols)
     if hot is None:
         hot = hot_keys(lsel.withColumnRenamed(lk, key), rsel.withColumnRenamed(rk, key), key, settings)
-    hot = materialize_hot_keys(hot, settings)
+    hot = materialize_hot_keys(hot)
     ls = add_salt(lsel, hot, lk, True, list(l_names.values()))
     rs = add_salt(rsel, hot, rk, False, list(r_names.values()))
     cond = ls[lk].eqNullSafe(rs[rk]) & (ls[_SALT] == rs[_SALT])

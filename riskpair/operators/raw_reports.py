@@ -34,6 +34,7 @@ from riskpair.operators.reports import (
     rank_high_risk_users,
 )
 from riskpair.operators.scoring import FRAUD_RISK_DATASET_SQL, SCORED_PAIRS_WITH_LOAD_TIMES_SQL
+from riskpair.session import fresh_dir
 
 
 def transaction_flag_counts(flagged_t: DataFrame, dims: Sequence = ()) -> DataFrame:
@@ -119,11 +120,17 @@ def high_risk_users_from_raw(transactions: DataFrame, messages: DataFrame,
 
 def flag_combination_counts(transactions: DataFrame, messages: DataFrame,
                             rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """Pairs and amount per (transaction flag, message flag), with the level and reason they give."""
+    """Pairs and amount per (transaction flag, message flag), with the level and reason they give.
+
+    The amount is infinite if any pair's is, whatever its sign.
+    """
     c = _combos(transactions, messages, rules)
+    # No amount is NaN by itself; a sum is when infinities of both signs meet.
+    amount = F.sum("pair_amount").cast("double")
+    unbounded = F.isnan(amount) | (F.abs(amount) == float("inf"))
     return c.groupBy("transaction_risk_flag", "message_risk_flag", "overall_risk_score", "risk_reason").agg(
         F.sum("pairs").cast("long").alias("pair_count"),
-        F.sum("pair_amount").cast("double").alias("total_amount"),
+        F.when(unbounded, F.lit(float("inf"))).otherwise(amount).alias("total_amount"),
     ).select("transaction_risk_flag", "message_risk_flag", "overall_risk_score", "risk_reason",
              "pair_count", "total_amount")
 
@@ -293,7 +300,11 @@ def running_total_desc(df: DataFrame, order_col: str, weight_col: str, partition
     ranges before it (one small row per range) are added, so no task ever
     holds more than one range.
     """
+    # Range bounds are sampled, so a second evaluation could draw others: both uses below read one stored copy.
     ranged = df.repartitionByRange(partitions, F.col(order_col).desc()).withColumn("_range", F.spark_partition_id())
+    path = fresh_dir(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     within = Window.partitionBy("_range").orderBy(F.col(order_col).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("_range")
@@ -374,7 +385,8 @@ _PAIRS_T = f"({SCORED_PAIRS_WITH_LOAD_TIMES_SQL}) p"
 
 FLAG_COMBINATION_COUNTS_SQL = f"""
 SELECT transaction_risk_flag, message_risk_flag, any_value(overall_risk_score) AS overall_risk_score,
-       any_value(risk_reason) AS risk_reason, count(*) AS pair_count, sum(amount) AS total_amount
+       any_value(risk_reason) AS risk_reason, count(*) AS pair_count,
+       CASE WHEN bool_or(isinf(amount)) THEN 'Infinity'::DOUBLE ELSE sum(amount) END AS total_amount
 FROM {_PAIRS} GROUP BY transaction_risk_flag, message_risk_flag
 """
 

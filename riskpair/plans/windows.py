@@ -75,7 +75,7 @@ def rescore_load_window(spark: SparkSession, transactions: DataFrame, messages:
     new_rows = _with_load_date(fresh.select(*WINDOW_COLUMNS).unionByName(kept))
     target = fresh_dir(spark, "tables", table, "window")
     write_version(new_rows, target, partition_by=["load_date"])
-    written = {r[0] for r in spark.read.parquet(target).select("load_date").distinct().collect()}
+    written = {r[0] for r in spark.read.schema(new_rows.schema).parquet(target).select("load_date").distinct().collect()}
     for day in days:
         spec = f"PARTITION (load_date='{day.isoformat()}')"
         if day in written:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, SCORED_COLUMNS, SCORED_SCHEMA_DDL, RiskRules
 from riskpair.operators.cleaning import flag_messages, flag_transactions
+from riskpair.operators.joins import HOT_KEY_SCHEMA
 from riskpair.operators.scoring import score_pairs
 from riskpair.sources.sinks import write_version
 
@@ -43,7 +44,7 @@ def scored_pair_stream(transaction_stream: DataFrame, message_stream: DataFrame,
     return score_pairs(ft, fm, DEFAULT_SKEW, hot=hot).select(*SCORED_COLUMNS)
 
 
-def frozen_hot_keys(spark: SparkSession, checkpoint: str, hot: DataFrame | None) -> DataFrame | None:
+def frozen_hot_keys(spark: SparkSession, checkpoint: str, hot: DataFrame | None) -> DataFrame:
     """The hot-key table fixed for the life of ``checkpoint``.
 
     Rows already held in join state were salted with the table in force when
@@ -57,8 +58,8 @@ def frozen_hot_keys(spark: SparkSession, checkpoint: str, hot: DataFrame | None)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
             raise
-    if hot is None:
-        return None
+    if hot is None:  # recorded as well, so that a later start can't bring in a table
+        hot = spark.createDataFrame([], HOT_KEY_SCHEMA)
     write_version(hot, path)
     return spark.read.parquet(path)
 

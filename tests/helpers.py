@@ -26,7 +26,7 @@ def norm(v):
         v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
-            return "∅"
+            return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
         return f"{v:.9g}"

@@ -114,7 +114,7 @@ def test_normalized_scoring_with_salted_keys(frames):
     t, m = frames
     plain = quality.normalized_key_risk_dataset(t, m, skew=SkewSettings(enabled=False))
     salted = quality.normalized_key_risk_dataset(
-        t, m, skew=SkewSettings(hot_key_rows=2, rows_per_bucket=1, max_buckets=4, max_hot_keys=10))
+        t, m, skew=SkewSettings(tasks=50))
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
 
 

@@ -36,37 +36,36 @@ def test_pair_count_law(odd):
 def test_salted_join_equals_plain_join(odd):
     t, m = odd
     plain = fraud_risk_dataset(t, m, skew=SkewSettings(enabled=False))
-    salted_cfg = SkewSettings(hot_key_rows=20, rows_per_bucket=16, max_buckets=64, max_hot_keys=50)
+    salted_cfg = SkewSettings(tasks=1000)
     hot = hot_keys(t, m, "user_id", salted_cfg).collect()
     assert len(hot) > 1 and any(r["_hot_key"] is None for r in hot)
     salted = fraud_risk_dataset(t, m, skew=salted_cfg)
     assert rows_of(salted) == rows_of(plain)
 
 
-def test_hot_key_cut_is_stable_under_ties(spark):
-    # Made-up keys: 40 users with identical row counts compete for 7 hot-key slots.
-    t = spark.createDataFrame([(f"u{i:02d}", f"t{i}-{j}", "10", "false") for i in range(40) for j in range(3)],
-                              "user_id string, transaction_id string, amount string, is_new_recipient string")
-    m = spark.createDataFrame([(f"u{i:02d}", f"m{i}-{j}", "urgent") for i in range(40) for j in range(3)],
-                              "user_id string, message_id string, message_text string")
-    cfg = SkewSettings(hot_key_rows=2, rows_per_bucket=1, max_buckets=3, max_hot_keys=7)
-    picks = {tuple(r["_hot_key"] for r in hot_keys(t.repartition(n), m, "user_id", cfg).collect())
-             for n in (1, 3, 5)}
-    assert picks == {tuple(f"u{i:02d}" for i in range(7))}
-    salted = fraud_risk_dataset(t.repartition(4), m.repartition(3), skew=cfg)
-    assert salted.count() == 40 * 3 * 3
-    assert rows_of(salted) == rows_of(fraud_risk_dataset(t, m, skew=SkewSettings(enabled=False)))
+def test_any_number_of_hot_keys_is_salted(spark):
+    # Made-up keys: 12,000 users of one size, each of them hot for this many tasks.
+    n = 12_000
+    t = spark.range(2 * n).select(F.concat(F.lit("u"), F.col("id") % n).alias("user_id"), F.col("id").cast("string").alias("transaction_id"),
+                                  F.lit("10").alias("amount"), F.lit("false").alias("is_new_recipient"))
+    m = spark.range(n).select(F.concat(F.lit("u"), F.col("id")).alias("user_id"), F.col("id").cast("string").alias("message_id"), F.lit("urgent").alias("message_text"))
+    cfg = SkewSettings(tasks=n)
+    assert hot_keys(t, m, "user_id", cfg).where("_buckets = 2").count() == n
+    assert fraud_risk_dataset(t, m, skew=cfg).distinct().count() == 2 * n
+    assert hot_keys(t, m, "user_id", SkewSettings(tasks=10)).count() == 0
 
 
-def test_fan_out_keys_are_salted(spark, odd):
+def test_keys_are_hot_by_their_share_of_rows_or_pairs(spark, odd):
     t, m = odd
-    cfg = SkewSettings(hot_key_rows=10**9, hot_key_pairs=500, pairs_per_bucket=100, max_buckets=32)
+    cfg = SkewSettings(tasks=100)
     hot = {r["_hot_key"]: r["_buckets"] for r in hot_keys(t, m, "user_id", cfg).collect()}
-    fan = {r.user_id: r for r in raw_reports.user_pair_fanout(t, m).where(F.col("pair_count") >= 500).collect()}
-    assert set(hot) == set(fan)
-    for k, b in hot.items():
-        heavy = max(fan[k].transaction_rows, fan[k].message_rows)
-        assert b == min(32, heavy, -(-fan[k].pair_count // 100))
+    rows = {s: {r.user_id: r["count"] for r in x.groupBy("user_id").count().collect()} for s, x in (("t", t), ("m", m))}
+    total_t, total_m = (sum(x.values()) for x in rows.values())
+    pairs = {k: n * rows["m"].get(k, 0) for k, n in rows["t"].items()}
+    for k in {*rows["t"], *rows["m"]}:
+        a, b = rows["t"].get(k, 0), rows["m"].get(k, 0)
+        quarters = 400 * max(a / total_t, b / total_m, pairs.get(k, 0) / sum(pairs.values()))
+        assert hot.get(k, 0) == (min(max(a, b), -(-quarters // 1)) if quarters > 1 else 0)
     plain = fraud_risk_dataset(t, m, skew=SkewSettings(enabled=False))
     assert rows_of(fraud_risk_dataset(t, m, skew=cfg)) == rows_of(plain)
 

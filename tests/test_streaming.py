@@ -31,7 +31,7 @@ def test_incremental_equals_batch_across_restart(spark, sf0001, scratch):
         keyed_t.where(F.col("_part") == p).drop("_part").write.parquet(f"{tin}/a{p}")
     keyed_m.where(F.col("_part") == 0).drop("_part").write.parquet(f"{min_}/a0")
 
-    cfg = SkewSettings(hot_key_rows=30, rows_per_bucket=20, max_buckets=8)
+    cfg = SkewSettings(tasks=20)
     hot = hot_keys(t.select("user_id"), m.select("user_id"), "user_id", cfg)
     assert hot.count() > 0
 
