@@ -92,16 +92,17 @@ def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
             row, at, hashes = row[keep], at[keep], hashes[keep]
             start = np.maximum(at - PLACES + 1, texts.offsets[row])
             end = np.minimum(at + REPEAT_BYTES, texts.offsets[row + 1])
+            keys = span_hash(prefix_hash(texts.data), start, end).view(np.int64)
             raw = texts.data.tobytes()
             contexts = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
-            columns = texts.rows.column("doc_row").to_numpy()[row], document_ids(texts)[row], start - texts.offsets[row], hashes.view(np.int64), at - start
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(contexts, pa.binary())], ["doc_row", "id", "start", "anchor", "lead", "context"])
+            columns = texts.rows.column("doc_row").to_numpy()[row], document_ids(texts)[row], start - texts.offsets[row], hashes.view(np.int64), keys
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(contexts, pa.binary())], ["doc_row", "id", "start", "anchor", "key", "context"])
 
-    return docs.select("doc_row", "doc_id", "text").mapInArrow(run, "doc_row long, id long, start long, anchor long, lead long, context binary")
+    return docs.select("doc_row", "doc_id", "text").mapInArrow(run, "doc_row long, id long, start long, anchor long, key long, context binary")
 
 
 def first_documents(contexts: DataFrame) -> DataFrame:
-    """For each distinct context, the first document of each stretch in it."""
+    """For each distinct context, the first document of each stretch in it, unless no later one has any."""
     groups = 1 + contexts.count() // CONTEXTS_PER_GROUP
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -113,10 +114,11 @@ def first_documents(contexts: DataFrame) -> DataFrame:
         _, same = np.unique(span_hash(prefix_hash(data), at, at + REPEAT_BYTES), return_inverse=True)
         first = np.full(same.max() + 1, LAST_ID)
         np.minimum.at(first, same, rows["id"].to_numpy()[own])
-        return rows[["anchor", "lead", "context"]].assign(firsts=np.split(first[same], np.cumsum(n)[:-1]))
+        out = rows[["key"]].assign(firsts=np.split(first[same], np.cumsum(n)[:-1]))
+        return out[np.minimum.reduceat(first[same], np.cumsum(n) - n) < rows["last"].to_numpy()]
 
     dealt = contexts.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-    return dealt.groupBy("part").applyInPandas(run, "anchor long, lead long, context binary, firsts array<long>")
+    return dealt.groupBy("part").applyInPandas(run, "key long, firsts array<long>")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -131,11 +133,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("doc_row", F.monotonically_increasing_id())
     found = stored(anchor_contexts(rows, repeated_anchors(rows)), "anchor-contexts")
-    key = ["anchor", "lead", "context"]
-    firsts = first_documents(stored(found.groupBy(*key).agg(F.min("id").alias("id")), "distinct-contexts"))
+    # From here on a context's own hash stands for it; its bytes are shuffled once for each distinct one and task.
+    contexts = found.groupBy("key").agg(F.first("anchor").alias("anchor"), F.min("id").alias("id"), F.max("id").alias("last"), F.first("context").alias("context"))
+    firsts = stored(first_documents(stored(contexts, "distinct-contexts")), "first-documents")
     # A context has at most PLACES stretches: one bit each.
     earlier = F.expr("aggregate(transform(firsts, (x, i) -> if(x < id, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
-    repeats = found.join(firsts, key).select("doc_row", "start", earlier.alias("bits")).where("bits != 0")
+    repeats = found.join(firsts, "key").select("doc_row", "start", earlier.alias("bits")).where("bits != 0")
     repeats = repeats.groupBy("doc_row").agg(F.collect_list("start").alias("starts"), F.collect_list("bits").alias("bits"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
