@@ -11,7 +11,7 @@ from riskpair.session import fresh_dir
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared folder and read it back, which cuts its lineage."""
     path = fresh_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

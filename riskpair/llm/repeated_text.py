@@ -101,9 +101,8 @@ def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
     return docs.select("doc_row", "doc_id", "text").mapInArrow(run, "doc_row long, id long, start long, anchor long, key long, context binary")
 
 
-def first_documents(contexts: DataFrame) -> DataFrame:
+def first_documents(contexts: DataFrame, groups: int) -> DataFrame:
     """For each distinct context, the first document of each stretch in it, unless no later one has any."""
-    groups = 1 + contexts.count() // CONTEXTS_PER_GROUP
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(rows["context"]), np.uint8)
@@ -135,7 +134,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = stored(anchor_contexts(rows, repeated_anchors(rows)), "anchor-contexts")
     # From here on a context's own hash stands for it; its bytes are shuffled once for each distinct one and task.
     contexts = found.groupBy("key").agg(F.first("anchor").alias("anchor"), F.min("id").alias("id"), F.max("id").alias("last"), F.first("context").alias("context"))
-    firsts = stored(first_documents(stored(contexts, "distinct-contexts")), "first-documents")
+    firsts = stored(first_documents(contexts, 1 + found.count() // CONTEXTS_PER_GROUP), "first-documents")
     # A context has at most PLACES stretches: one bit each.
     earlier = F.expr("aggregate(transform(firsts, (x, i) -> if(x < id, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
     repeats = found.join(firsts, "key").select("doc_row", "start", earlier.alias("bits")).where("bits != 0")
