@@ -15,15 +15,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpair.config import DEFAULT_RULES, HIGH, SCORED_COLUMNS, RiskRules
-from riskpair.operators import profiling, quality, raw_reports, reports
+from riskpair.config import DEFAULT_RULES, HIGH, LOW, MEDIUM, SCORED_COLUMNS, RiskRules
+from riskpair.operators import investigations, profiling, quality, raw_reports, reports
 from riskpair.operators.cleaning import clean_transactions as _clean
 from riskpair.operators.cleaning import flag_messages as _flag_messages
 from riskpair.operators.cleaning import flag_transactions as _flag_transactions
 from riskpair.operators.joins import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset as _score
 from riskpair.operators.scoring import join_user_signals as _join_user_signals
-from riskpair.operators.scoring import score_pairs, watchlist_scored_pairs
+from riskpair.operators.scoring import column_signal_pairs, score_pairs, watchlist_scored_pairs
 from riskpair.plans import merge, refresh, windows
 from riskpair.session import fresh_dir
 from riskpair.sources.readers import load_messages, load_transactions, read_table, stream_path
@@ -124,6 +124,14 @@ def custom_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist_scored_pairs(t, m, read_table(spark, data_dir, "watchlist"))
 
 
+def combined_signal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored pairs, one level worse where the transaction was loaded between midnight and 6:00 UTC."""
+    t, m = _inputs(spark, data_dir, loaded_at=True)
+    night = F.pmod(F.unix_seconds("loaded_at"), F.lit(24 * 3600)) < 6 * 3600
+    worse = lambda score, flag: F.when(flag != HIGH, score).when(score == LOW, F.lit(MEDIUM)).otherwise(F.lit(HIGH))
+    return column_signal_pairs(t, m, "night_load", night, "loaded at night", worse)
+
+
 def deduplicated_risk_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     t, m = _inputs(spark, data_dir, loaded_at=True)
     return merge.deduplicated_risk_dataset(t, m)
@@ -177,8 +185,8 @@ def amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary stamped with the inputs' latest load time, stored as fraud_monitoring_summary."""
-    return refresh.store_monitoring_summary(_scored(spark, data_dir), latest_load_time(spark, data_dir),
-                                            SUMMARY_TABLE)
+    return refresh.store_monitoring_summary(raw_reports.pair_metrics_from_raw(*_inputs(spark, data_dir)),
+                                            latest_load_time(spark, data_dir), SUMMARY_TABLE)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,14 +261,40 @@ def approx_high_risk_user_count(spark: SparkSession, data_dir: str) -> DataFrame
     return raw_reports.approx_high_risk_user_count(*_inputs(spark, data_dir))
 
 
+# --- investigations ----------------------------------------------------------
+
+def payments_after_suspicious_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigations.payments_after_suspicious_messages(*_inputs(spark, data_dir, loaded_at=True))
+
+
+def suspicious_message_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigations.suspicious_message_campaigns(*_inputs(spark, data_dir, loaded_at=True))
+
+
+def user_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigations.user_risk_history(*_inputs(spark, data_dir, loaded_at=True))
+
+
+def split_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigations.split_payment_bursts(load_transactions(spark, data_dir, keep_loaded_at=True))
+
+
+def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigations.keyword_candidates(*_inputs(spark, data_dir))
+
+
+def watchlist_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return investigations.watchlist_rule_backtest(*_inputs(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+
+
 # --- checks and input profiles -----------------------------------------------
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null(_scored(spark, data_dir))
+    return raw_reports.checks_from_raw(*_inputs(spark, data_dir)).where("check_name = 'not_null'")
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_row_count(_scored(spark, data_dir), 0)
+    return raw_reports.checks_from_raw(*_inputs(spark, data_dir)).where("check_name = 'count_greater_than'")
 
 
 def hourly_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,3 +436,13 @@ def live_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_live(
         spark, data_dir, "live_threshold_alerts",
         lambda s, name, root, ck: live.live_threshold_alerts(s, thresholds, name, root, ck))
+
+
+def live_first_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both inputs as streams and return the alerts sent: one per high-risk user."""
+    work = fresh_dir(spark, "live", "first_high_risk_alerts")
+    live.start_first_high_risk_alerts(
+        stream_transactions(spark, stream_path(data_dir, "transactions")),
+        stream_messages(spark, stream_path(data_dir, "messages")), f"{work}/alerts", f"{work}/checkpoint",
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/alerts")

@@ -66,6 +66,11 @@ def run_checks(df: DataFrame, columns: Sequence[str] = REQUIRED_NOT_NULL, n: int
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)],
         F.count(F.lit(1)).alias("_rows"),
     )
+    return checks_of_counts(wide, columns, n)
+
+
+def checks_of_counts(wide: DataFrame, columns: Sequence[str] = REQUIRED_NOT_NULL, n: int = 0) -> DataFrame:
+    """The same checks of one row of counts: nulls of each column (_null_0, _null_1, ...) and _rows."""
     checks = [("not_null", c, f"_null_{i}", F.col(f"_null_{i}") == 0) for i, c in enumerate(columns)]
     checks.append(("count_greater_than", None, "_rows", F.col("_rows") > F.lit(n)))
     return _check_rows(wide, checks)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpair.config import DEFAULT_RULES, HIGH, LOW, MEDIUM, REASON_BOTH_HIGH, RiskRules
@@ -27,7 +27,7 @@ from riskpair.functions.rules import (
 )
 from riskpair.operators.cleaning import clean_transactions, flag_messages, flag_transactions
 from riskpair.operators.joins import key_counts
-from riskpair.operators.quality import user_key
+from riskpair.operators.quality import REQUIRED_NOT_NULL, checks_of_counts, user_key
 from riskpair.operators.reports import (
     kpis_from_metrics,
     order_by_severity,
@@ -45,9 +45,9 @@ def transaction_flag_counts(flagged_t: DataFrame, dims: Sequence = ()) -> DataFr
     )
 
 
-def message_flag_counts(flagged_m: DataFrame, dims: Sequence = ()) -> DataFrame:
-    """Per (user, dims, message flag): rows."""
-    return flagged_m.groupBy(F.col("user_id").alias("_m_user"), *dims, F.col("message_risk_flag")).agg(
+def message_flag_counts(flagged_m: DataFrame) -> DataFrame:
+    """Per (user, message flag): rows."""
+    return flagged_m.groupBy(F.col("user_id").alias("_m_user"), F.col("message_risk_flag")).agg(
         F.count(F.lit(1)).alias("n_m")
     )
 
@@ -69,11 +69,9 @@ def flag_combinations(t_counts: DataFrame, m_counts: DataFrame) -> DataFrame:
 
 
 def _combos(transactions: DataFrame, messages: DataFrame, rules: RiskRules,
-            t_dims: Sequence = (), m_dims: Sequence = (), keep_t: Sequence[str] = (),
-            keep_m: Sequence[str] = ()) -> DataFrame:
+            t_dims: Sequence = (), keep_t: Sequence[str] = ()) -> DataFrame:
     ft = flag_transactions(transactions, rules, keep=keep_t)
-    fm = flag_messages(messages, rules, keep=keep_m)
-    return flag_combinations(transaction_flag_counts(ft, t_dims), message_flag_counts(fm, m_dims))
+    return flag_combinations(transaction_flag_counts(ft, t_dims), message_flag_counts(flag_messages(messages, rules)))
 
 
 def pair_metrics_from_raw(transactions: DataFrame, messages: DataFrame,
@@ -90,6 +88,25 @@ def pair_metrics_from_raw(transactions: DataFrame, messages: DataFrame,
     )
 
 
+def checks_from_raw(transactions: DataFrame, messages: DataFrame, n: int = 0) -> DataFrame:
+    """The not-null and row-count checks of the pairs the inputs would make, from counts per user.
+
+    Only ids can be null in a pair; scores and reasons always have a value.
+    """
+    t = transactions.groupBy("user_id").agg(F.count("*").alias("n_t"), F.count_if(F.col("transaction_id").isNull()).alias("transaction_id"))
+    m = messages.groupBy(F.col("user_id").alias("_m_user")).agg(F.count("*").alias("n_m"), F.count_if(F.col("message_id").isNull()).alias("message_id"))
+    pairs = F.col("n_t") * F.col("n_m")
+    nulls = {
+        "user_id": F.when(F.col("user_id").isNull(), pairs),
+        "transaction_id": F.col("transaction_id") * F.col("n_m"),
+        "message_id": F.col("message_id") * F.col("n_t"),
+    }
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("long")
+    wide = t.join(m, F.col("user_id").eqNullSafe(F.col("_m_user"))).agg(
+        *(total(nulls.get(c, F.lit(0))).alias(f"_null_{i}") for i, c in enumerate(REQUIRED_NOT_NULL)), total(pairs).alias("_rows"))
+    return checks_of_counts(wide, n=n)
+
+
 def risk_distribution_from_raw(transactions: DataFrame, messages: DataFrame,
                                rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Pairs per overall level, most severe first, without building the pairs."""
@@ -182,19 +199,43 @@ def daily_risk_trend(transactions: DataFrame, messages: DataFrame,
     )
 
 
+def pairs_by_arrival(flagged_t: DataFrame, flagged_m: DataFrame, period: Column,
+                     levels: Sequence[str] = (LOW, MEDIUM, HIGH)) -> DataFrame:
+    """Pairs per user, flags and the period (of loaded_at) in which the later of their rows was loaded.
+
+    New pairs of a period are its transactions times all messages so far, plus
+    earlier transactions times its messages, so a user has one row per period
+    and flags. Returns user_id, arrival, both flags, pairs and pair_amount.
+    """
+    t = flagged_t.groupBy("user_id", period.alias("arrival")).agg(
+        *(F.count_if(F.col("transaction_risk_flag") == x).alias(f"t_{x}") for x in levels),
+        *(F.sum(F.when(F.col("transaction_risk_flag") == x, F.col("amount"))).alias(f"a_{x}") for x in levels))
+    m = flagged_m.groupBy("user_id", period.alias("arrival")).agg(*(F.count_if(F.col("message_risk_flag") == x).alias(f"m_{x}") for x in levels))
+    sums = [f"{side}_{x}" for side in "tam" for x in levels]
+    own = t.unionByName(m, allowMissingColumns=True).groupBy("user_id", "arrival").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+    before = Window.partitionBy("user_id").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    own = own.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in sums})
+
+    def new(side: str, x: str, y: str) -> Column:
+        so_far = F.col(f"m_{y}") + F.col(f"m_{y}_before")
+        # An infinite amount times no message would not be a number.
+        part = lambda amount, n: F.when(n > 0, amount * n).otherwise(F.lit(0))
+        return part(F.col(f"{side}_{x}"), so_far) + part(F.col(f"{side}_{x}_before"), F.col(f"m_{y}"))
+
+    rows = [F.struct(F.lit(x).alias("transaction_risk_flag"), F.lit(y).alias("message_risk_flag"),
+                     new("t", x, y).alias("pairs"), new("a", x, y).alias("pair_amount")) for x in levels for y in levels]
+    return own.select("user_id", "arrival", F.inline(F.array(*rows))).where("pairs > 0")
+
+
 def hourly_new_pairs(transactions: DataFrame, messages: DataFrame,
                      rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Pairs per (UTC load hour of the later input row, level), and how many need review."""
-    t_hour = utc_hour("loaded_at").alias("_t_hour")
-    m_hour = utc_hour("loaded_at").alias("_m_hour")
-    c = _combos(transactions, messages, rules, t_dims=[t_hour], m_dims=[m_hour],
-                keep_t=["loaded_at"], keep_m=["loaded_at"])
-    arrival = F.greatest("_t_hour", "_m_hour").alias("arrival_hour")
-    return c.groupBy(arrival, F.col("overall_risk_score")).agg(
+    new = pairs_by_arrival(flag_transactions(transactions, rules, keep=["loaded_at"]),
+                           flag_messages(messages, rules, keep=["loaded_at"]), utc_hour("loaded_at"))
+    level = overall_risk_score("transaction_risk_flag", "message_risk_flag")
+    return new.groupBy(F.col("arrival").alias("arrival_hour"), level.alias("overall_risk_score")).agg(
         F.sum("pairs").cast("long").alias("pair_count"),
-        F.coalesce(F.sum(F.when(F.col("overall_risk_score") == HIGH, F.col("pairs"))), F.lit(0))
-        .cast("long").alias("review_count"),
-    )
+    ).withColumn("review_count", F.when(F.col("overall_risk_score") == HIGH, F.col("pair_count")).otherwise(F.lit(0)).cast("long"))
 
 
 def high_risk_pair_review_queue(transactions: DataFrame, messages: DataFrame,
@@ -205,24 +246,19 @@ def high_risk_pair_review_queue(transactions: DataFrame, messages: DataFrame,
     With ``normalize_keys`` users are matched, and cases kept, on the normal
     form of the id (as in ``normalized_key_risk_dataset``), so one person
     whose id arrives in several spellings gets one case a day.
-    Each side is reduced to HIGH rows per (user, load day), so a user's case
-    rows come from at most (transaction days x message days) small rows, and
-    a case's pairs and amount are n_t x n_m and amount_t x n_m.  The running
-    totals per user span only that user's case days.  Cases are ordered by
-    day, then most pairs and amount first, with a distributed sort.
+    Each side is reduced to HIGH rows per (user, load day), and a day's new
+    pairs follow from running totals, so the work grows with a user's days.
+    Cases are ordered by day, then most pairs and amount first, with a
+    distributed sort.
     """
     if normalize_keys:
         transactions = transactions.withColumn("user_id", user_key(F.col("user_id")))
         messages = messages.withColumn("user_id", user_key(F.col("user_id")))
-    t_day = utc_date("loaded_at").alias("_t_day")
-    m_day = utc_date("loaded_at").alias("_m_day")
     ft = flag_transactions(transactions, rules, keep=["loaded_at"]).where(F.col("transaction_risk_flag") == HIGH)
     fm = flag_messages(messages, rules, keep=["loaded_at"]).where(F.col("message_risk_flag") == HIGH)
-    c = flag_combinations(transaction_flag_counts(ft, [t_day]), message_flag_counts(fm, [m_day]))
-    cases = c.groupBy("user_id", F.greatest("_t_day", "_m_day").alias("review_day")).agg(
-        F.sum("pairs").cast("long").alias("high_risk_pairs"),
-        F.sum("pair_amount").cast("double").alias("high_risk_amount"),
-    )
+    cases = pairs_by_arrival(ft, fm, utc_date("loaded_at"), [HIGH]).select(
+        "user_id", F.col("arrival").alias("review_day"), F.col("pairs").cast("long").alias("high_risk_pairs"),
+        F.col("pair_amount").cast("double").alias("high_risk_amount"))
     to_date = Window.partitionBy("user_id").orderBy("review_day")
     return cases.select(
         "user_id", "review_day", "high_risk_pairs", "high_risk_amount",

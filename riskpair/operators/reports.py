@@ -147,14 +147,15 @@ def threshold_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
 def amount_trend(scored: DataFrame) -> DataFrame:
     """Every pair's transaction id, amount (null shown as 0.0) and level, in id order.
 
-    Ids sort by code point (``t10`` before ``t2``), null first; amount and
-    level break ties so the order is repeatable.
+    Ids sort by code point (``t10`` before ``t2``), null first; the message id
+    comes next, so that a transaction with very many messages is spread over
+    the tasks of the sort.
     """
-    return scored.select(
+    return scored.orderBy(F.col("transaction_id").asc_nulls_first(), "message_id").select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("amount"),
         F.col("overall_risk_score"),
-    ).orderBy(F.col("transaction_id").asc_nulls_first(), "amount", "overall_risk_score")
+    )
 
 
 def watchlisted_high_risk_users(ranked_users: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, SCORED_COLUMNS, RiskRules, SkewSettings
+from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, HIGH, LOW, SCORED_COLUMNS, RiskRules, SkewSettings
 from riskpair.functions.rules import (
     FLAGGED_MESSAGES_SQL,
     FLAGGED_TRANSACTIONS_SQL,
@@ -107,8 +107,36 @@ def watchlist_scored_pairs(transactions: DataFrame, messages: DataFrame, watchli
     return score_pairs(flag_transactions(transactions, rules), flagged_m, skew, message_extra=extra)
 
 
+def column_signal_pairs(transactions: DataFrame, messages: DataFrame, name: str, condition: Column, reason: str,
+                        combine: Callable[[Column, Column], Column] | None = None, on_messages: bool = False,
+                        rules: RiskRules = DEFAULT_RULES, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Scored pairs plus a caller's signal, read from any column of one input.
+
+    Adds ``<name>_risk_flag``: HIGH where ``condition`` holds on the transaction
+    (or, with ``on_messages``, the message), else LOW. Without a rule the score
+    and its explanation stay as they are. ``combine`` takes the score and the new
+    flag and returns the score to use; the review flag then follows that, and
+    ``reason`` is added to the explanation where the flag is HIGH.
+    """
+    flag = f"{name}_risk_flag"
+    signal = {flag: F.when(condition, F.lit(HIGH)).otherwise(F.lit(LOW))}
+    t_extra, m_extra = ([], [flag]) if on_messages else ([flag], [])
+    ft = flag_transactions(transactions if on_messages else transactions.withColumns(signal), rules, keep=t_extra)
+    fm = flag_messages(messages.withColumns(signal) if on_messages else messages, rules, keep=m_extra)
+    pairs = score_pairs(ft, fm, skew, transaction_extra=t_extra, message_extra=m_extra)
+    if combine is None:
+        return pairs
+    score = combine(F.col("overall_risk_score"), F.col(flag))
+    return pairs.withColumns({
+        "overall_risk_score": score,
+        "requires_immediate_review": requires_immediate_review(score),
+        "risk_reason": F.when(F.col(flag) == HIGH, F.concat("risk_reason", F.lit(f" + {reason}"))).otherwise(F.col("risk_reason")),
+    })
+
+
 __all__ = [
     "SCORED_COLUMNS",
+    "column_signal_pairs",
     "custom_signal",
     "fraud_risk_dataset",
     "join_user_signals",
@@ -172,3 +200,13 @@ FROM ({FRAUD_RISK_DATASET_SQL}) p
 LEFT JOIN (SELECT user_id, min(listed_at) AS listed_since FROM watchlist WHERE user_id IS NOT NULL
            GROUP BY user_id) w ON p.user_id = w.user_id
 """
+
+_NIGHT = "hour(timezone('UTC', transaction_loaded_at)) < 6"
+NIGHT_LOAD_SCORING_SQL = f"""
+SELECT user_id, transaction_id, message_id, amount, message_text, transaction_risk_flag, message_risk_flag,
+       CASE WHEN NOT {_NIGHT} THEN overall_risk_score WHEN overall_risk_score = 'LOW' THEN 'MEDIUM' ELSE 'HIGH' END AS overall_risk_score,
+       overall_risk_score = 'HIGH' OR ({_NIGHT} AND overall_risk_score = 'MEDIUM') AS requires_immediate_review,
+       risk_reason || CASE WHEN {_NIGHT} THEN ' + loaded at night' ELSE '' END AS risk_reason,
+       CASE WHEN {_NIGHT} THEN 'HIGH' ELSE 'LOW' END AS night_load_risk_flag
+FROM ({SCORED_PAIRS_WITH_LOAD_TIMES_SQL})
+"""

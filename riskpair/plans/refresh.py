@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 
 from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, RiskRules, SkewSettings
 from riskpair.operators.quality import REQUIRED_NOT_NULL, run_checks
-from riskpair.operators.reports import (
-    monitoring_summary,
-    rank_high_risk_users,
-)
+from riskpair.operators.reports import rank_high_risk_users, summary_from_metrics
 from riskpair.operators.scoring import fraud_risk_dataset
 from riskpair.session import fresh_dir
 from riskpair.sources.sinks import materialize_table, point_table, write_version
@@ -108,7 +105,7 @@ def dashboard_refresh(spark: SparkSession, table: str = "fraud_risk_dataset") ->
     return DashboardData(distribution, users, trend, headline)
 
 
-def store_monitoring_summary(scored: DataFrame, run_ts: datetime | Column,
+def store_monitoring_summary(metrics: DataFrame, run_ts: datetime | Column,
                              table: str = "fraud_monitoring_summary", location: str | None = None) -> DataFrame:
-    """Compute the one-row summary and store it as ``table``, replacing the previous row."""
-    return materialize_table(monitoring_summary(scored, run_ts), table, location)
+    """Store the one-row summary of pair metrics as ``table``, replacing the previous row."""
+    return materialize_table(summary_from_metrics(metrics, run_ts), table, location)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskpair.config import HIGH, LOW, MEDIUM
+from riskpair.config import DEFAULT_RULES, HIGH, LOW, MEDIUM, RiskRules
+from riskpair.operators.cleaning import flag_messages, flag_transactions
 from riskpair.operators.reports import summary_from_metrics, threshold_alerts
 from riskpair.session import run_id
 from riskpair.sources.sinks import point_table, write_version
@@ -102,3 +103,27 @@ def read_live(spark: SparkSession, table: str) -> DataFrame:
     """
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def first_high_risk_alerts(transaction_stream: DataFrame, message_stream: DataFrame,
+                           rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """One alert per user, once a HIGH transaction and a HIGH message of theirs have arrived.
+
+    Each side lets only a user's first HIGH row through, ever, so their join
+    can't give a second alert, and state holds two short rows per user.
+    """
+    t = flag_transactions(transaction_stream, rules).where(F.col("transaction_risk_flag") == HIGH)
+    m = flag_messages(message_stream, rules).where(F.col("message_risk_flag") == HIGH)
+    t = t.select("user_id", "transaction_id", "amount").dropDuplicates(["user_id"])
+    m = m.select(F.col("user_id").alias("m_user"), "message_id").dropDuplicates(["m_user"])
+    return t.join(m, F.col("user_id").eqNullSafe(F.col("m_user"))).drop("m_user")
+
+
+def start_first_high_risk_alerts(transaction_stream: DataFrame, message_stream: DataFrame, sink_path: str,
+                                 checkpoint: str, rules: RiskRules = DEFAULT_RULES, available_now: bool = True,
+                                 interval: str = "1 minute") -> StreamingQuery:
+    """Append each user's first alert, exactly once, to a Parquet sink at ``sink_path``."""
+    use_rocksdb_state(transaction_stream.sparkSession)
+    writer = first_high_risk_alerts(transaction_stream, message_stream, rules).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start(sink_path)

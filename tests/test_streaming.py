@@ -60,3 +60,18 @@ def test_incremental_equals_batch_across_restart(spark, sf0001, scratch):
                                     f"{scratch}/live/out", f"{scratch}/live/ck")
     q.awaitTermination()
     assert rows_of(live.read_live(spark, dist_table)) == rows_of(reports.risk_distribution(expected))
+
+
+def test_each_high_risk_user_is_alerted_once_across_restarts(spark, sf0001, scratch):
+    t, m = load_transactions(spark, sf0001, True), load_messages(spark, sf0001, True)
+    for part in range(2):
+        # All messages come again with the second part, so that every user could be alerted twice.
+        t.where(F.pmod(F.xxhash64(*t.columns), F.lit(2)) == part).write.parquet(f"{scratch}/t/a{part}")
+        m.where(F.lit(part == 1) | (F.length("message_id") % 2 == 0)).write.parquet(f"{scratch}/m/a{part}")
+        live.start_first_high_risk_alerts(
+            stream_transactions(spark, f"{scratch}/t/*"), stream_messages(spark, f"{scratch}/m/*"),
+            f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/alerts")
+    high = fraud_risk_dataset(t, m).where("requires_immediate_review")
+    assert rows_of(alerts.select("user_id")) == rows_of(high.select("user_id").distinct())
+    assert alerts.count() == alerts.intersect(high.select(*alerts.columns)).count() > 0
