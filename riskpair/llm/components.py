@@ -16,7 +16,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries run within delete their shuffle files when they end, not when the driver next collects garbage."""
+    """Queries built and run within delete their shuffle files when they end, not when the driver next collects garbage."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:

@@ -74,9 +74,9 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
     found = docs.select("doc_id", "text").mapInArrow(run, "anchor long, low long, high long").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = found.where("low < high").groupBy(F.shiftrightunsigned(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
+    value = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
     with brief_shuffles(docs.sparkSession):
-        words = words.toArrow()
+        words = found.where("low < high").groupBy(F.shiftrightunsigned(bit, 6).alias("word")).agg(F.bit_or(value).alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return out
