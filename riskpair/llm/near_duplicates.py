@@ -123,7 +123,8 @@ def neighbours(rows: DataFrame, percent: int) -> DataFrame:
 
     Rows are looked at in stretches; the last ones of a stretch are carried to
     the next. Sets too different in size to be similar are no candidates. Rows
-    with a = b name sets that have farther rows with the same prefix.
+    with a = b name sets that have farther rows with the same prefix, whatever
+    their size, as a similar set may lie behind others that aren't.
     """
     names = ["a", "b", "tree", "values", "node", "n_shingles"]
 
@@ -144,7 +145,8 @@ def neighbours(rows: DataFrame, percent: int) -> DataFrame:
                 x = np.arange(max(0, before - step), len(table) - step)
                 y = x + step
                 like = (prefix[x] == prefix[y]).all(1) & (node[x] != node[y])
-                like &= 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
+                if step <= NEIGHBOURS:
+                    like &= 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
                 if like.any():
                     a, b = node[x[like]], node[y[like]]
                     if step > NEIGHBOURS:
@@ -197,17 +199,20 @@ def rare_shingle_pairs(full: DataFrame, groups: DataFrame, percent: int) -> Data
     With shingles sorted from rare to frequent, similar sets share one of their
     first few. A shingle that one group alone has needs no look; for the others,
     sets outside the shingle's largest group are paired with those of other groups.
+    At the first shingle that two sets share, what is left of both must suffice.
     """
     hashes = full.select("node", F.explode("hashes").alias("hash"))
     counts = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     ordered = hashes.join(counts, "hash", "left").groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "hash"))).alias("own"))
-    first = ordered.select("node", F.size("own").alias("size"), F.explode(F.expr(f"slice(own, 1, size(own) - cast(ceil(size(own) * {percent} / 100) as int) + 1)")).alias("x"))
-    rare = first.where("x.n > 1").select("node", "size", "x.hash").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    first = ordered.select("node", F.size("own").alias("size"), F.posexplode(F.expr(f"slice(own, 1, size(own) - cast(ceil(size(own) * {percent} / 100) as int) + 1)")).alias("place", "x"))
+    first = first.withColumn("left", F.col("size") - F.col("place"))
+    rare = first.where("x.n > 1").select("node", "size", "left", "x.hash").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rare = stored(rare, "rare-shingles")
     largest = rare.groupBy("hash", "root").agg(F.count("*").alias("n")).groupBy("hash").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("n_groups"))
     outside = rare.join(largest.where("n_groups > 1"), "hash").where("root != largest")
-    outside = outside.select("hash", F.col("node").alias("x"), F.col("root").alias("x_root"), F.col("size").alias("x_size"))
-    near = (F.col("root") != F.col("x_root")) & (100 * F.least("size", "x_size") >= percent * F.greatest("size", "x_size"))
+    outside = outside.select("hash", F.col("node").alias("x"), F.col("root").alias("x_root"), F.col("size").alias("x_size"), F.col("left").alias("x_left"))
+    # The intersection of similar sets is at least percent / (100 + percent) of both sizes together.
+    near = (F.col("root") != F.col("x_root")) & ((100 + percent) * F.least("left", "x_left") >= percent * (F.col("size") + F.col("x_size")))
     return outside.join(rare, "hash").where(near).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
 
 

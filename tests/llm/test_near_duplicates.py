@@ -1,6 +1,8 @@
 import random
 
-from riskpair.llm.near_duplicates import near_duplicates, without_near_duplicates
+from pyspark.sql import functions as F
+
+from riskpair.llm.near_duplicates import DEPTH, TREE_ROW, near_duplicates, neighbours, rare_shingle_pairs, without_near_duplicates
 from tests.llm.helpers import documents, with_clashing_columns
 
 
@@ -53,6 +55,24 @@ def test_documents_linked_only_through_one_of_many_are_found(spark):
     check(documents(spark, texts), texts, 5)
 
 
+def test_sets_behind_many_of_other_sizes_are_marked_as_crowded(spark):
+    rows = [(0, bytes(2 * DEPTH), i, 100 if i in (0, 30) else 60) for i in range(31)]
+    found = neighbours(spark.createDataFrame(rows, TREE_ROW).coalesce(1), 80).where("a = b").collect()
+    assert {0, 30} <= {r.a for r in found}
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    draw = random.Random(5)
+    base = draw.sample(range(10**6), 60)
+    sets = [sorted({*draw.sample(base, draw.randrange(45, 61)), *draw.sample(range(30), draw.randrange(8))}) for _ in range(120)]
+    full = spark.createDataFrame(list(enumerate(sets)), "node long, hashes array<long>")
+    groups = full.where("node < 40").select("node", (F.col("node") % 3).alias("root"))
+    found = {(r.a, r.b) for r in rare_shingle_pairs(full, groups, 80).collect()}
+    root = [i % 3 if i < 40 else i for i in range(120)]
+    similar = {(a, b) for b in range(120) for a in range(b) if root[a] != root[b] and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})}
+    assert similar and similar <= found
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = ["a b c d e f", "a b c d e f", None, "", "x y z"]
     docs = with_clashing_columns(documents(spark, texts))
