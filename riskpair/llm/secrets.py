@@ -3,9 +3,9 @@
 Three patterns name what is surely a secret. Other long strings are judged by a
 battery of randomness tests: chi-squared uniformity over the inferred
 encoding's alphabet, runs above and below its middle, and serial correlation.
-Their combined result is held against that of ordinary long words in the same
-documents that are no longer, and only strings that stand out at a bounded
-false-discovery rate are reported, so that short strings need better evidence.
+Their combined result is held against that of ordinary words, joined up to the
+string's length, and only strings that stand out at a bounded false-discovery
+rate are reported, so that short strings need better evidence.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpair.llm.textbytes import Texts, runs, text_slices
+from riskpair.llm.textbytes import LOWER, Texts, in_turn, runs, text_slices
 
 ASSIGN = re.compile(
     rb"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])"""
@@ -47,10 +47,20 @@ ENCODINGS = {
 VALUES = {name: np.array([symbols.find(chr(i)) for i in range(256)]) for name, symbols in ENCODINGS.items()}
 
 LEAST_LENGTH = 20
-#: Strings are compared with words of their own class: lengths from 20, 28, 40 and 64 on.
-LENGTH_CLASSES = (20, 28, 40, 64)
+#: Strings are compared with joined words of the greatest of these lengths that they have.
+LENGTH_CLASSES = (20, 24, 28, 32, 40, 48, 64)
 SCORE_STEPS = 100
 FALSE_DISCOVERIES = 0.05
+#: Ordinary words that count besides those of the documents, which may have few.
+ORDINARY = """
+The old harbour lies quiet in the early morning, when the first boats come back with their catch and the gulls
+follow them over the water. People from the village wait on the stones with baskets, talk about the weather and
+ask what the night has brought. Later the market opens, and by noon most of the fish is sold. In summer visitors
+arrive by train, walk along the beach and eat in one of the small houses behind the church. Nobody here can say
+how long this has been so, but a picture in the town hall shows the same boats, the same baskets and a very
+similar crowd. When winter comes the nets are mended, letters are written, and children learn from their
+grandparents which clouds mean wind and which of them only look dangerous.
+"""
 
 
 def table(symbols: str) -> np.ndarray:
@@ -59,34 +69,46 @@ def table(symbols: str) -> np.ndarray:
 
 LONG_STRING = table(string.ascii_letters + string.digits + "+/_-")
 HEX_DIGIT = table(string.digits + "abcdef")
+LETTER = table(string.ascii_letters)
+
+
+erfc = np.vectorize(math.erfc, otypes=[float])
 
 
-def tail(z: float) -> float:
+def tail(z: np.ndarray) -> np.ndarray:
     """Chance that a normal value is as far from 0 as z."""
-    return math.erfc(abs(z) / math.sqrt(2))
+    return erfc(np.abs(z) / math.sqrt(2))
+
+
+def battery(own: np.ndarray, size: int) -> np.ndarray:
+    """Combined p-value of each row, a string of values below `size`."""
+    rows, n = own.shape
+    counts = np.bincount((own + size * np.arange(rows)[:, None]).ravel(), minlength=rows * size).reshape(rows, size)
+    uneven = (counts**2).sum(1) * size / n - n
+    # With few symbols for each letter the statistic's own variance is used.
+    p1 = erfc((uneven - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n) / math.sqrt(2)) / 2
+    high = own >= size / 2
+    a = high.sum(1)
+    expected = 1 + 2 * a * (n - a) / n
+    spread = (expected - 1) * (expected - 2) / (n - 1)
+    changes = (high[:, 1:] != high[:, :-1]).sum(1)
+    p2 = np.where(spread > 0, tail((1 + changes - expected) / np.sqrt(np.where(spread > 0, spread, 1))), 0.0)
+    off = own - own.mean(1, keepdims=True)
+    p3 = tail(((off[:, 1:] * off[:, :-1]).sum(1) / np.maximum((off**2).sum(1), 1e-9) + 1 / n) * math.sqrt(n))
+    half = -sum(np.log(np.maximum(p, 1e-300)) for p in (p1, p2, p3))
+    return np.exp(-half) * (1 + half + half * half / 2)
 
 
 def randomness(value: bytes) -> float:
     """Combined p-value of the battery: near 0 for ordinary text, even between 0 and 1 for random strings."""
     codes = np.frombuffer(value, np.uint8)
     own, size = next(((x, len(ENCODINGS[k])) for k, v in VALUES.items() if (x := v[codes]).min() >= 0), (None, 0))
-    if own is None:
-        return 0.0
-    n = len(own)
-    counts = np.bincount(own, minlength=size)
-    uneven = float((counts**2).sum() * size / n - n)
-    # With few symbols for each letter the statistic's own variance is used.
-    p1 = math.erfc((uneven - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n) / math.sqrt(2)) / 2
-    high = own >= size / 2
-    a = int(high.sum())
-    b = n - a
-    expected = 1 + 2 * a * b / n
-    spread = (expected - 1) * (expected - 2) / (n - 1)
-    p2 = tail((1 + int((high[1:] != high[:-1]).sum()) - expected) / math.sqrt(spread)) if spread > 0 else 0.0
-    off = own - own.mean()
-    p3 = tail((float((off[1:] * off[:-1]).sum()) / max(float((off**2).sum()), 1e-9) + 1 / n) * math.sqrt(n))
-    half = -sum(math.log(max(p, 1e-300)) for p in (p1, p2, p3))
-    return math.exp(-half) * (1 + half + half * half / 2)
+    return 0.0 if own is None else float(battery(own[None], size)[0])
+
+
+def steps(p: np.ndarray) -> np.ndarray:
+    """Scores of p-values."""
+    return np.minimum(SCORE_STEPS - 1, (p * SCORE_STEPS).astype(int))
 
 
 def certain_spans(texts: Texts) -> dict[int, list[tuple[int, int, str]]]:
@@ -110,11 +132,8 @@ def certain_spans(texts: Texts) -> dict[int, list[tuple[int, int, str]]]:
     return {row: sorted(spans, key=lambda x: (x[0], KINDS.index(x[2]))) for row, spans in found.items()}
 
 
-def long_strings(texts: Texts, certain: dict[int, list[tuple[int, int, str]]]) -> Iterator[tuple[int, int, int, bool, int, int]]:
-    """Row, start, end, whether it has a digit, length class and score of long strings outside the certain spans.
-
-    Those without a digit are ordinary words, with which the others are compared.
-    """
+def long_strings(texts: Texts, certain: dict[int, list[tuple[int, int, str]]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Row, start, end, length class and score of long strings with a digit outside the certain spans."""
     found = runs(texts, LONG_STRING)
     for i in np.flatnonzero(found.end - found.start >= LEAST_LENGTH).tolist():
         start, end = int(found.start[i]), int(found.end[i])
@@ -122,36 +141,62 @@ def long_strings(texts: Texts, certain: dict[int, list[tuple[int, int, str]]]) -
         if any(a < end and start < b for a, b, _ in certain.get(row, ())):
             continue
         value = texts.data[start:end].tobytes()
-        has_digit = any(48 <= x < 58 for x in value)
-        if not has_digit and not value.isalpha():
-            continue
-        group = sum(end - start >= x for x in LENGTH_CLASSES) - 1
-        yield row, start, end, has_digit, group, min(SCORE_STEPS - 1, int(randomness(value) * SCORE_STEPS))
+        if any(48 <= x < 58 for x in value):
+            yield row, start, end, sum(end - start >= x for x in LENGTH_CLASSES) - 1, int(steps(randomness(value) * np.ones(1))[0])
+
+
+def joined_words(texts: Texts) -> Iterator[np.ndarray]:
+    """For each length class, the scores of strings of that length made of each text's ordinary words.
+
+    The words are joined without regard to case and cut into strings of each
+    length in turn.
+    """
+    found = runs(texts, LONG_STRING)
+    others = np.r_[0, np.cumsum(~LETTER[texts.data])]
+    ordinary = others[found.end] == others[found.start]
+    start, end = found.start[ordinary], found.end[ordinary]
+    letters = LOWER[texts.data[in_turn(start, end - start)]].astype(int) - ord("a")
+    first = np.r_[0, np.cumsum(end - start)][np.searchsorted(start, texts.offsets)]
+    turn, before = sum(LENGTH_CLASSES), 0
+    for length in LENGTH_CLASSES:
+        n = np.maximum(np.diff(first) - before - length + turn, 0) // turn
+        at = np.repeat(first[:-1] + before, n) + turn * in_turn(np.zeros(len(n), int), n)
+        yield steps(battery(letters[at[:, None] + np.arange(length)], 26))
+        before += length
+
+
+def ordinary_scores() -> np.ndarray:
+    """How often the words of ORDINARY, joined from each letter on, have each score: a row for each length class."""
+    letters = np.array([ord(c) - ord("a") for c in ORDINARY.lower() if c.isalpha()])
+    at = np.arange(len(letters))[:, None]
+    return np.stack([np.bincount(steps(battery(letters[(at + np.arange(n)) % len(letters)], 26)), minlength=SCORE_STEPS) for n in LENGTH_CLASSES])
 
 
 def score_limits(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> list[int]:
     """For each length class, the least score at which a string with digits is reported.
 
-    Counts scores over all documents. A score's p-value is the share of
-    ordinary words that reach it, of the class or a shorter one (the shorter a
-    word, the higher it can score by chance); the step-up rule over all strings
-    then bounds the expected share of false reports.
+    Counts scores over all documents. A score's p-value is the share of joined
+    ordinary words of the class that reach it; the step-up rule over all
+    strings then bounds the expected share of false reports.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, len(LENGTH_CLASSES), SCORE_STEPS), np.int64)
         for texts in text_slices(batches):
-            counts = Counter(x[3:] for x in long_strings(texts, certain_spans(texts)))
-            if counts:
-                keys = list(zip(*counts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[0]), *(pa.array(x, pa.int64()) for x in (*keys[1:], counts.values()))], ["has_digit", "length_class", "score", "n"]
-                )
+            for group, found in enumerate(joined_words(texts)):
+                counts[0, group] += np.bincount(found, minlength=SCORE_STEPS)
+            for *_, group, score in long_strings(texts, certain_spans(texts)):
+                counts[1, group, score] += 1
+        has_digit, group, score = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(has_digit == 1), pa.array(group), pa.array(score), pa.array(counts[has_digit, group, score])], ["has_digit", "length_class", "score", "n"]
+        )
 
     scores = docs.select("text").mapInArrow(run, "has_digit boolean, length_class long, score long, n long")
     counts = np.zeros((2, len(LENGTH_CLASSES), SCORE_STEPS))
     for x in scores.groupBy("has_digit", "length_class", "score").agg(F.sum("n").alias("n")).collect():
         counts[int(x.has_digit), x.length_class, x.score] = x.n
-    words = counts[0].cumsum(0)
+    words = counts[0] + ordinary_scores()
     p = (1 + words[:, ::-1].cumsum(1)[:, ::-1]) / (1 + words.sum(1, keepdims=True))
     strings = counts[1].sum()
     best = 0.0
@@ -165,8 +210,8 @@ def secret_spans(texts: Texts, limits: list[int]) -> dict[int, list[tuple[int, i
     """By row: all spans found, by start, then kind."""
     found = certain_spans(texts)
     more: dict[int, list[tuple[int, int, str]]] = {}
-    for row, start, end, has_digit, group, score in long_strings(texts, found):
-        if has_digit and score >= limits[group]:
+    for row, start, end, group, score in long_strings(texts, found):
+        if score >= limits[group]:
             more.setdefault(row, []).append((start, end, "random"))
     return found | {row: sorted(found.get(row, []) + spans, key=lambda x: (x[0], KINDS.index(x[2]))) for row, spans in more.items()}
 

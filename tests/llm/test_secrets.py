@@ -72,6 +72,12 @@ def test_random_strings_stand_out_from_many_words(spark):
     assert not any(rows[i] for i in range(40, 200))
 
 
+def test_a_random_string_is_found_in_a_single_short_text(spark):
+    key = "".join(random.Random(3).choices(string.ascii_letters + string.digits, k=44))
+    docs = documents(spark, [f"the value is {key} for now", "internationalisation2vereinigungundverwaltung stays"])
+    assert sorted(r.text for r in mask_secrets(docs).collect()) == ["internationalisation2vereinigungundverwaltung stays", "the value is [SECRET] for now"]
+
+
 def test_mask_keeps_rows_and_clean_texts(spark):
     docs = with_clashing_columns(documents(spark, ODD))
     out = mask_secrets(docs)
