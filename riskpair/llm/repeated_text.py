@@ -4,7 +4,8 @@ Of every stretch of 50 bytes one 20-byte string is the anchor, chosen by the
 stretch's content alone, so that equal stretches have equal anchors at the same
 place. Anchors that occur in one document only can't belong to a repeat and are
 left out first. The others meet by their hash with the bytes around them, where
-each stretch learns the first document that has it.
+each stretch learns the first document that has it. Where an anchor is too
+frequent for that, its stretches meet by their own hashes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpair.llm.components import brief_shuffles, stored
-from riskpair.llm.textbytes import Texts, prefix_hash, span_hash, text_slices
+from riskpair.llm.textbytes import Texts, in_turn, mix, prefix_hash, span_hash, text_slices
 
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 20
@@ -28,6 +29,8 @@ PLACES = REPEAT_BYTES - ANCHOR_BYTES + 1
 #: Bits of the table of repeated anchors. It has a fixed size; anchors that share a bit with one are looked at in vain.
 FILTER_BITS = 27
 CONTEXTS_PER_GROUP = 100_000
+#: Anchors that occur more often are compared stretch by stretch, as their contexts may not fit into one task.
+FREQUENT_ANCHOR = 10_000
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -94,7 +97,8 @@ def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
             row, at, hashes = row[keep], at[keep], hashes[keep]
             start = np.maximum(at - PLACES + 1, texts.offsets[row])
             end = np.minimum(at + REPEAT_BYTES, texts.offsets[row + 1])
-            keys = span_hash(prefix_hash(texts.data), start, end).view(np.int64)
+            # Two anchors of a short text can have the same bytes around them.
+            keys = mix(span_hash(prefix_hash(texts.data), start, end) ^ hashes).view(np.int64)
             raw = texts.data.tobytes()
             contexts = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
             columns = texts.rows.column("doc_row").to_numpy()[row], document_ids(texts)[row], start - texts.offsets[row], hashes.view(np.int64), keys
@@ -103,16 +107,26 @@ def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
     return docs.select("doc_row", "doc_id", "text").mapInArrow(run, "doc_row long, id long, start long, anchor long, key long, context binary")
 
 
+def stretches(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many stretches each context has, and the hashes of all."""
+    data, lengths = np.frombuffer(b"".join(contexts), np.uint8), np.array([len(x) for x in contexts], np.int64)
+    n = lengths - REPEAT_BYTES + 1
+    at = in_turn(np.cumsum(lengths) - lengths, n)
+    return n, span_hash(prefix_hash(data), at, at + REPEAT_BYTES)
+
+
+def distinct_contexts(found: DataFrame) -> DataFrame:
+    """Each context once, with the first and last document that has it."""
+    return found.groupBy("key").agg(F.first("anchor").alias("anchor"), F.min("id").alias("id"), F.max("id").alias("last"), F.first("context").alias("context"))
+
+
 def first_documents(contexts: DataFrame, groups: int) -> DataFrame:
     """For each distinct context, the first document of each stretch in it, unless no later one has any."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(rows["context"]), np.uint8)
-        lengths = rows["context"].str.len().to_numpy()
-        n = lengths - REPEAT_BYTES + 1
+        n, hashes = stretches(rows["context"].tolist())
         own = np.repeat(np.arange(len(rows)), n)
-        at = np.arange(len(own)) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(n) + n, n)
-        _, same = np.unique(span_hash(prefix_hash(data), at, at + REPEAT_BYTES), return_inverse=True)
+        _, same = np.unique(hashes, return_inverse=True)
         first = np.full(same.max() + 1, LAST_ID)
         np.minimum.at(first, same, rows["id"].to_numpy()[own])
         out = rows[["key"]].assign(firsts=np.split(first[same], np.cumsum(n)[:-1]))
@@ -122,6 +136,30 @@ def first_documents(contexts: DataFrame, groups: int) -> DataFrame:
     return dealt.groupBy("part").applyInPandas(run, "key long, firsts array<long>")
 
 
+def first_documents_by_stretch(contexts: DataFrame, frequent: int) -> DataFrame:
+    """The same for anchors with any number of contexts, which needn't meet in one task.
+
+    Stretches in more than `frequent` contexts are few and go to every task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n, hashes = stretches(batch.column("context").to_pylist())
+                key, first, last = (np.repeat(batch.column(x).to_numpy(), n) for x in ("key", "id", "last"))
+                columns = key, in_turn(np.zeros(len(n), np.int64), n), hashes.view(np.int64), first, last
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "place", "stretch", "id", "last"])
+
+    rows = stored(contexts.mapInArrow(run, "key long, place long, stretch long, id long, last long"), "stretches")
+    firsts = rows.groupBy("stretch").agg(F.min("id").alias("first"), F.max("last").alias("latest"), F.count("*").alias("n")).where("first < latest")
+    firsts = stored(firsts.select("stretch", "first", "n"), "first-by-stretch")
+    often = F.broadcast(firsts.where(F.col("n") > frequent))
+    seldom = rows.join(often, "stretch", "left_anti").join(firsts.where(F.col("n") <= frequent), "stretch")
+    known = rows.join(often, "stretch").unionByName(seldom).where("first < last")
+    known = known.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("place", "first"))).alias("known"))
+    return known.select("key", F.expr(f"transform(sequence(0L, {PLACES - 1}L), i -> coalesce(known[i], {LAST_ID}L))").alias("firsts"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document without the passages that an earlier one has.
 
@@ -135,8 +173,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("doc_row", F.monotonically_increasing_id())
     found = stored(anchor_contexts(rows, repeated_anchors(rows)), "anchor-contexts")
     # From here on a context's own hash stands for it; its bytes are shuffled once for each distinct one and task.
-    contexts = found.groupBy("key").agg(F.first("anchor").alias("anchor"), F.min("id").alias("id"), F.max("id").alias("last"), F.first("context").alias("context"))
-    firsts = stored(first_documents(contexts, 1 + found.count() // CONTEXTS_PER_GROUP), "first-documents")
+    frequent = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT_ANCHOR).select("anchor"), "frequent-anchors")
+    groups = 1 + found.count() // CONTEXTS_PER_GROUP
+    if frequent.isEmpty():
+        firsts = first_documents(distinct_contexts(found), groups)
+    else:
+        seldom, often = (distinct_contexts(found.join(F.broadcast(frequent), "anchor", how)) for how in ("left_anti", "left_semi"))
+        firsts = first_documents(seldom, groups).unionAll(first_documents_by_stretch(often, FREQUENT_ANCHOR))
+    firsts = stored(firsts, "first-documents")
     # A context has at most PLACES stretches: one bit each.
     earlier = F.expr("aggregate(transform(firsts, (x, i) -> if(x < id, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
     repeats = found.join(firsts, "key").select("doc_row", "start", earlier.alias("bits")).where("bits != 0")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+from riskpair.llm import repeated_text
 from riskpair.llm.repeated_text import document_repeats, remove_repeats
 from tests.llm.helpers import documents, with_clashing_columns
 
@@ -36,6 +37,22 @@ def test_odd_and_copied_texts(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_contexts_of_a_frequent_anchor_do_not_meet_in_one_group(spark, monkeypatch):
+    draw = random.Random(8)
+    letters = lambda n: "".join(draw.choices("abcdefgh é", k=n))
+    shared, grouped, first_documents = letters(90), [], repeated_text.first_documents
+    texts = [letters(40) + shared + letters(40) for _ in range(60)] + [shared[i : i + 65] for i in range(20)] + [letters(70) for _ in range(5)] * 2 + [None, ""]
+
+    def watched(contexts, groups):
+        grouped.append(contexts.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0)
+        return first_documents(contexts, groups)
+
+    monkeypatch.setattr(repeated_text, "first_documents", watched)
+    monkeypatch.setattr(repeated_text, "FREQUENT_ANCHOR", 10, raising=False)
+    check(remove_repeats(documents(spark, texts)).collect(), dict(enumerate(texts)))
+    assert max(grouped) <= 10
+
+
 def test_documents_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
     check(document_repeats(spark, folder).collect(), {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()})
