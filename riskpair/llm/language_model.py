@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpair.llm.components import stored
-from riskpair.llm.textbytes import GOLDEN, mix, text_slices, word_hashes, words
+from riskpair.llm.textbytes import GOLDEN, Texts, mix, text_slices, word_hashes, words
 
 #: Share of the probability that a word's predecessor decides; the word's own frequency has the rest.
 CONTEXT_SHARE = 0.1
 TOKENS_PER_PART = 3_000_000
-#: Places of the table of context totals; words that share one count together, which never adds probability.
-CONTEXT_BITS = 22
+#: Words with more than one in so many tokens go to every task that looks up predecessors.
+FREQUENT_CONTEXT = 10_000
 #: Steps of a probability's decimal logarithm that are told apart.
 STEP = 1 / 1024
 
@@ -81,86 +81,122 @@ def quantised(p: np.ndarray) -> np.ndarray:
     return np.round(-np.log10(p) / STEP).astype(np.uint16)
 
 
-def build_trie(word: np.ndarray, before: np.ndarray, context_total: np.ndarray, total: int, hot: tuple[np.ndarray, np.ndarray]) -> tuple[Trie, np.ndarray]:
-    """A trie of training tokens, and each known word's count.
+class Pairs(NamedTuple):
+    """Distinct words with a predecessor in training: how often they occur, and how often the predecessor does."""
+
+    word: np.ndarray
+    before: np.ndarray
+    n: np.ndarray
+    context_total: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Pairs:
+        return cls(*(rows[x].to_numpy(np.int64) for x in cls._fields))._replace(**{x: rows[x].to_numpy(np.int64).view(np.uint64) for x in ("word", "before")})
+
+
+def pair_keys(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(word ^ (before * GOLDEN))
+
+
+def build_trie(pairs: Pairs, total: int, hot: tuple[np.ndarray, np.ndarray]) -> tuple[Trie, np.ndarray]:
+    """A trie of training pairs, and each known word's count.
 
     `total` are all tokens and distinct words plus one. Of the words in `hot`,
-    whose counts are given, only some tokens are here.
+    whose counts are given, only some pairs are here.
     """
-    known = np.union1d(word, hot[0])
-    place = np.searchsorted(known, word)
-    count = np.bincount(place, minlength=len(known))
+    known = np.union1d(pairs.word, hot[0])
+    place = np.searchsorted(known, pairs.word)
+    count = np.bincount(place, pairs.n, len(known)).astype(np.int64)
     count[np.searchsorted(known, hot[0])] = hot[1]
-    pairs, first, often = np.unique(place.astype(np.uint64) << np.uint64(32) | before, return_index=True, return_counts=True)
-    own = (pairs >> np.uint64(32)).astype(np.int64)
+    keys, first, same = np.unique(place.astype(np.uint64) << np.uint64(32) | (pairs.before & np.uint64(0xFFFFFFFF)), return_index=True, return_inverse=True)
+    own = (keys >> np.uint64(32)).astype(np.int64)
     alone = (1 - CONTEXT_SHARE) * (count + 1) / total
-    joint = alone[own] + CONTEXT_SHARE * often / np.maximum(context_total[first], often)
+    joint = alone[own] + CONTEXT_SHARE * np.bincount(same, pairs.n, len(keys)) / np.bincount(same, pairs.context_total, len(keys))
     starts = np.searchsorted(own, np.arange(len(known) + 1)).astype(np.uint64)
-    return Trie(EliasFano.encode(known), EliasFano.encode(starts), (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), quantised(alone), quantised(joint)), count
+    return Trie(EliasFano.encode(known), EliasFano.encode(starts), (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), quantised(alone), quantised(joint)), count
 
 
-def text_tokens(docs: DataFrame, parts: int, contexts: np.ndarray, often: np.ndarray) -> DataFrame:
+def tokens_in_turn(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word and predecessor of each token, ends of texts included."""
+    found = words(texts)
+    word = np.insert(word_hashes(texts, found), found.first[1:], END)
+    n = np.diff(found.first) + 1
+    before = np.r_[END, word[:-1]]
+    before[np.cumsum(n) - n] = END
+    return np.repeat(np.arange(len(n), dtype=np.uint32), n), word, before
+
+
+def text_tokens(docs: DataFrame, parts: int, often: np.ndarray, often_pairs: np.ndarray) -> DataFrame:
     """Tokens by part, a row for each slice of texts: part, doc_ids and the tokens' arrays.
 
-    Words in `often` are split further by their predecessors.
+    Words in `often` are split further by their predecessors, and pairs whose
+    keys are in `often_pairs` are dealt to all parts.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((contexts, often))
+    shared = spark.sparkContext.broadcast((often, often_pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, often = shared.value
+        often, often_pairs = shared.value
         for texts in text_slices(batches, size=16 << 20):
-            found = words(texts)
-            word = np.insert(word_hashes(texts, found), found.first[1:], END)
-            n = np.diff(found.first) + 1
-            ends = np.cumsum(n)
-            before = np.r_[END, word[:-1]]
-            before[ends - n] = END
-            row = np.repeat(np.arange(len(n), dtype=np.uint32), n)
-            part = word % np.uint64(parts)
-            part = np.where(np.isin(word, often), mix(word ^ (before * GOLDEN)) % np.uint64(parts), part)
+            row, word, before = tokens_in_turn(texts)
+            part = word.view(np.int64) % parts
+            split = np.flatnonzero(np.isin(word, often))
+            part[split] = (word[split] ^ before[split]).view(np.int64) % parts
+            split = split[np.isin(pair_keys(word[split], before[split]), often_pairs)]
+            part[split] = split % parts
             order = np.lexsort((row, word, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            ids, out = texts.rows.column("doc_row").to_numpy(), texts.rows.column("held_out").to_numpy(zero_copy_only=False)
-            columns = [[], [], [], [], [], []]
+            ids = texts.rows.column("doc_row").to_numpy()
+            columns = [[], [], [], [], []]
             for p in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[p] : cuts[p + 1]]
                 distinct, count = np.unique(word[own], return_counts=True)
                 rows, local = np.unique(row[own], return_inverse=True)
-                scale = contexts[before[own] >> np.uint64(64 - CONTEXT_BITS)]
-                packed = np.r_[ids[rows].view(np.uint8), out[rows].astype(np.uint8)], local.astype(np.uint16 if len(rows) < 65536 else np.uint32), np.r_[distinct.view(np.uint8), count.astype(np.uint32).view(np.uint8)], before[own].astype(np.uint32), scale
+                packed = ids[rows], local.astype(np.uint16 if len(rows) < 65536 else np.uint32), np.r_[distinct.view(np.uint8), count.astype(np.uint32).view(np.uint8)], before[own].astype(np.uint32)
                 for column, x in zip(columns, (p, *(x.tobytes() for x in packed))):
                     column.append(x)
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "docs", "doc", "words", "before", "scale"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "docs", "doc", "words", "before"])
 
-    return docs.mapInArrow(run, "part int, docs binary, doc binary, words binary, before binary, scale binary")
+    return docs.mapInArrow(run, "part int, docs binary, doc binary, words binary, before binary")
 
 
 def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """Of a part's rows: document rows, held out, and of all tokens their document, word, predecessor and its scale."""
-    ids, out, doc, word, before, scale, n = [], [], [], [], [], [], 0
+    """Of a part's rows: document rows, and of all tokens their document, word and predecessor."""
+    ids, doc, word, before, n = [], [], [], [], 0
     for r in rows.itertuples():
-        size, distinct = len(r.docs) // 9, len(r.words) // 12
+        size, distinct = len(r.docs) // 8, len(r.words) // 12
         ids.append(np.frombuffer(r.docs, np.int64, size))
-        out.append(np.frombuffer(r.docs, np.uint8, size, 8 * size))
         doc.append(np.frombuffer(r.doc, np.uint16 if size < 65536 else np.uint32).astype(np.int64) + n)
         word.append(np.repeat(np.frombuffer(r.words, np.uint64, distinct), np.frombuffer(r.words, np.uint32, distinct, 8 * distinct)))
         before.append(np.frombuffer(r.before, np.uint32).astype(np.uint64))
-        scale.append(np.frombuffer(r.scale, np.uint8))
         n += size
-    return *map(np.concatenate, (ids, out, doc, word, before, scale)),
+    return *map(np.concatenate, (ids, doc, word, before)),
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word hash occurs in documents that aren't held out: word, n."""
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word follows another: word, before, n (in documents that aren't held out) and tokens (in all)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches, size=16 << 20):
-            found = words(texts)
-            distinct = np.unique(np.r_[word_hashes(texts, found), np.full(len(texts.rows), END)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct[0].view(np.int64)), pa.array(distinct[1])], ["word", "n"])
+            row, word, before = tokens_in_turn(texts)
+            _, first, same = np.unique(pair_keys(word, before), return_index=True, return_inverse=True)
+            train = ~texts.rows.column("held_out").to_numpy(zero_copy_only=False)[row]
+            columns = word[first].view(np.int64), before[first].view(np.int64), np.bincount(same, train).astype(np.int64), np.bincount(same)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "before", "n", "tokens"])
 
-    return docs.where("NOT held_out").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = docs.select("held_out", "text").mapInArrow(run, "word long, before long, n long, tokens long")
+    return found.groupBy("word", "before").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
+
+
+def with_context_totals(pairs: DataFrame, counts: DataFrame, least: float) -> DataFrame:
+    """The pairs with how often each one's predecessor occurs in training (context_total).
+
+    Words with more than `least` tokens precede many others and go to every task.
+    """
+    totals = counts.select(F.col("word").alias("before"), F.col("n").alias("context_total"), "tokens")
+    often = F.broadcast(totals.where(F.col("tokens") > least).drop("tokens"))
+    seldom = pairs.join(often, "before", "left_anti").join(totals.where(F.col("tokens") <= least).drop("tokens"), "before")
+    return pairs.join(often, "before").unionByName(seldom)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -174,26 +210,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     that repeat a doc_id are scored each; other columns are ignored; an empty
     table gives an empty result. Without training documents every word is unknown.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     rows = rows.withColumn("doc_row", F.monotonically_increasing_id())
-    counts = stored(word_counts(rows), "word-counts")
-    n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    every = stored(word_pairs(rows), "word-pairs")
+    counts = stored(every.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")), "word-counts")
+    n, v, tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     total = n + v + 1
-    parts = 1 + n // TOKENS_PER_PART
-    frequent = counts.where(F.col("n") > n / (8 * parts)).toArrow()  # fewer than 8 * parts
-    hot = frequent.column("word").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-
-    # Totals of contexts in half-octave steps, rounded up.
-    place = F.shiftrightunsigned("word", 64 - CONTEXT_BITS)
-    scales = counts.groupBy(place.cast("int").alias("place")).agg(F.ceil(2 * F.log2(F.sum("n"))).cast("int").alias("scale")).toArrow()
-    contexts = np.zeros(1 << CONTEXT_BITS, np.uint8)
-    contexts[scales.column("place").to_numpy()] = scales.column("scale").to_numpy()
-
-    def score(part: pd.DataFrame) -> pd.DataFrame:
-        ids, out, doc, word, before, scale = unpacked(part)
-        train = out[doc] == 0
-        trie, count = build_trie(word[train], before[train], 2.0 ** (scale[train] / 2), total, hot)
+    parts = 1 + tokens // TOKENS_PER_PART
+    many = F.col("tokens") > tokens / (8 * parts)  # fewer than 8 * parts
+    often = counts.where(many).select("word", "n")
+    frequent = often.toPandas()
+    frequent_pairs = every.where(many).select("word", "before").toPandas()
+    known = frequent[frequent.n > 0]
+    hot = known.word.to_numpy(np.int64).view(np.uint64), known.n.to_numpy(np.int64)
+    often_pairs = pair_keys(*(frequent_pairs[x].to_numpy(np.int64).view(np.uint64) for x in ("word", "before")))
+
+    pairs = with_context_totals(every.where("n > 0").drop("tokens"), counts, tokens / FREQUENT_CONTEXT)
+    hot_pairs = Pairs.of(with_context_totals(every.where(many & (F.col("n") > 0)).drop("tokens"), counts, tokens / FREQUENT_CONTEXT).toPandas())
+    pairs = pairs.join(F.broadcast(every.where(many).select("word", "before")), ["word", "before"], "left_anti")
+    pairs = pairs.join(F.broadcast(often.select("word", F.lit(True).alias("often"))), "word", "left")
+    pairs = pairs.select(F.pmod(F.when(F.col("often"), F.col("word").bitwiseXOR(F.col("before"))).otherwise(F.col("word")), F.lit(parts)).cast("int").alias("part"), *Pairs._fields)
+
+    def score(part: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        if part.empty:
+            return pd.DataFrame({"doc_row": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})
+        ids, doc, word, before = unpacked(part)
+        trie, count = build_trie(Pairs(*map(np.concatenate, zip(Pairs.of(own), hot_pairs))), total, hot)
         at, pair = trie.search(word, before)
         times, value = np.zeros(len(word)), np.full(len(word), np.log10((1 - CONTEXT_SHARE) / total))
         known, paired = at >= 0, pair >= 0
@@ -202,8 +244,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         sums = [np.bincount(doc, x, len(ids)) for x in (np.ones(len(doc)), known, np.log10((times + 1) / total), value)]
         return pd.DataFrame({"doc_row": ids, "n_tokens": sums[0].astype(int), "n_known": sums[1].astype(int), "base_score": sums[2], "score": sums[3]})
 
-    tokens = text_tokens(rows, parts, contexts, hot[0])
-    partial = tokens.groupBy("part").applyInPandas(score, "doc_row long, n_tokens long, n_known long, base_score double, score double")
+    dealt = text_tokens(rows, parts, frequent.word.to_numpy(np.int64).view(np.uint64), often_pairs)
+    partial = dealt.groupBy("part").cogroup(pairs.groupBy("part")).applyInPandas(score, "doc_row long, n_tokens long, n_known long, base_score double, score double")
     summed = partial.groupBy("doc_row").agg(*(F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")))
     return rows.drop("text").join(summed, "doc_row").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -45,6 +45,36 @@ def test_scores_of_odd_texts_in_one_or_many_parts(spark, monkeypatch):
     assert score_texts(docs.limit(0), rule).count() == 0
 
 
+def test_scores_use_the_exact_counts_of_pairs_and_predecessors(spark, monkeypatch):
+    texts = ["a b a c", "a b", "b c a b d", "a a", None, "d a b"] * 3 + ["a b c d e"]
+    trained = [tokens(x) for x in texts[:-1]]
+    alone = Counter(t for own in trained for t in own)
+    pairs = Counter(p for own in trained for p in zip([None, *own], own))
+    total = alone.total() + len(alone) + 1
+
+    def score(own):
+        return sum(math.log10(0.9 * (alone[t] + 1) / total + (0.1 * pairs[b, t] / alone[b] if pairs[b, t] else 0)) for b, t in zip([None, *own], own))
+
+    docs = documents(spark, texts)
+    for tokens_per_part in (language_model.TOKENS_PER_PART, 9):
+        monkeypatch.setattr(language_model, "TOKENS_PER_PART", tokens_per_part)
+        for r in score_texts(docs, docs.doc_id == len(texts) - 1).collect():
+            own = tokens(texts[r.doc_id])
+            assert abs(r.score - score(own)) <= language_model.STEP * len(own) / 2 + 1e-9
+
+
+def test_tokens_of_one_frequent_pair_are_dealt_to_many_parts(spark, monkeypatch):
+    dealt, text_tokens = [], language_model.text_tokens
+    monkeypatch.setattr(language_model, "TOKENS_PER_PART", 300)
+    monkeypatch.setattr(language_model, "text_tokens", lambda *args: dealt.append(text_tokens(*args)) or dealt[-1])
+    docs = documents(spark, ["a b " * 750] * 2)
+    score_texts(docs, docs.doc_id < 0).collect()
+    sizes = Counter()
+    for r in dealt[0].collect():
+        sizes[r.part] += len(r.before) // 4
+    assert sizes.total() == 3002 and max(sizes.values()) < 600
+
+
 def test_frequent_successors_are_likelier_than_rare_and_unknown_ones(spark):
     docs = documents(spark, ["a b", "a b", "a c", "b a", "a b", "a c", "a z"])
     scores = [r.score for r in sorted(score_texts(docs, docs.doc_id >= 4).collect())]
