@@ -1,13 +1,15 @@
 """Find the licence of each document, its own or its directory's.
 
 Sentences that speak of a licence are compared with templates by the cosine of
-their TF-IDF vectors. A document that is little else than such a sentence is a
-licence file: it covers every document in its directory and below that names
+their TF-IDF vectors, and whole documents with whole licences. A document that is
+little else than such a sentence, or a whole licence, is a licence file: it covers every document in its directory and below that names
 no licence itself and has no nearer licence file.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ TEMPLATES = {
     "cc-by-sa-4.0": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
+#: Whole licences, by the file's name. Those of Creative Commons differ in little but their title, which names them.
+TEXTS = Path(__file__).with_name("license_texts")
+TITLED = "creative-commons"
 CUES = "licen[sc]e|permission is hereby|redistribut|creative commons"
 SIMILAR = 0.7
 #: Characters of a hundred in licence sentences that make a document a licence file.
@@ -35,7 +40,7 @@ TERMS = r"filter(split(lower(sentence), r'[^a-z0-9.-]+|[.-]+(?![a-z0-9])'), x ->
 def term_weights(sentences: DataFrame, frequency: DataFrame, total: int, key: str) -> DataFrame:
     """Unit TF-IDF vectors of sentences (key, sentence): key, term, weight."""
     terms = sentences.select(key, F.explode(F.expr(TERMS)).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
-    weighted = terms.join(frequency, "term").select(key, "term", (F.col("n") * F.log((1 + F.lit(total)) / F.col("in_sentences"))).alias("weight"))
+    weighted = terms.join(frequency, "term", "left").select(key, "term", (F.col("n") * F.log((1 + F.lit(total)) / F.coalesce("in_sentences", F.lit(1)))).alias("weight"))
     norms = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     return weighted.join(norms, key).select(key, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
@@ -55,11 +60,25 @@ def recognised(sentences: DataFrame) -> DataFrame:
     return named.groupBy("sentence").agg(F.max_by("license", F.struct("similarity", "license")).alias("license"), F.max("similarity").alias("similarity"))
 
 
+def whole_licenses(texts: DataFrame) -> DataFrame:
+    """The most similar whole licence of each text (text_key, text): text_key, whole, whole_similarity.
+
+    Terms weigh by how few licences have them, however many copies of one there are.
+    """
+    licenses = {x.stem: x.read_text() for x in sorted(TEXTS.glob("*.txt"))}
+    templates = texts.sparkSession.createDataFrame(list(licenses.items()), "whole string, sentence string")
+    frequency = F.broadcast(templates.select(F.explode(F.array_distinct(F.expr(TERMS))).alias("term")).groupBy("term").agg(F.count("*").alias("in_sentences")))
+    own = term_weights(texts.dropDuplicates(["text_key"]).withColumnRenamed("text", "sentence"), frequency, len(licenses), "text_key")
+    known = term_weights(templates, frequency, len(licenses), "whole").withColumnRenamed("weight", "known")
+    cosine = own.join(F.broadcast(known), "term").groupBy("text_key", "whole").agg(F.sum(F.col("weight") * F.col("known")).alias("similarity"))
+    return cosine.where(F.col("similarity") >= SIMILAR).groupBy("text_key").agg(F.max_by("whole", F.struct("similarity", "whole")).alias("whole"), F.max("similarity").alias("whole_similarity"))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """The licence of each document (doc_id, path, text).
 
     Returns a row per input row: doc_id, path, license (null: none found),
-    similarity of the notice to its template, and license_dir (the directory
+    similarity of the notice or the whole text to its template, and license_dir (the directory
     whose licence file applies; null if the document has its own notice). A
     path is written with `/`; null paths inherit nothing. Null and empty texts
     have no notice; repeated rows are judged each; of several licence files in
@@ -68,16 +87,23 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     notices = F.when(text.rlike(f"(?i){CUES}"), F.filter(F.split(text, r"\n|(?<=[.!?])\s+"), lambda x: x.rlike(f"(?i){CUES}"))).otherwise(F.array().cast("array<string>"))
-    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "path", F.length(text).alias("chars"), notices.alias("notices")), "notices")
-    found = found.withColumn("row", F.struct("doc_id", "path", "chars", "notices"))
+    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "path", F.length(text).alias("chars"), F.xxhash64(text).alias("text_key"), notices.alias("notices")), "notices")
+    found = found.withColumn("row", F.struct("doc_id", "path", "chars", "text_key", "notices"))
     sentences = found.where("size(notices) > 0").select("row", F.explode(F.array_distinct("notices")).alias("sentence"))
     licensed = sentences.join(recognised(sentences), "sentence").groupBy("row").agg(
         F.max_by("license", F.struct("similarity", "license")).alias("license"), F.max("similarity").alias("similarity"), F.sum(F.length("sentence")).alias("notice_chars")
     )
-    licensed = stored(licensed, "licensed")
+    whole = whole_licenses(docs.where(text.rlike(f"(?i){CUES}")).select(F.xxhash64(text).alias("text_key"), "text"))
+    whole = found.join(whole, "text_key").select("row", "whole", "whole_similarity").distinct()
+    named = F.when(F.col("whole") != TITLED, F.col("whole"))
+    licensed = licensed.join(whole, "row", "full").select(
+        "row", F.coalesce(named, "license").alias("license"), F.when(named.isNotNull(), F.col("whole_similarity")).otherwise(F.col("similarity")).alias("similarity"),
+        (F.col("whole").isNotNull() | (100 * F.col("notice_chars") >= FILE_PERCENT * F.col("row.chars"))).alias("is_file"),
+    )
+    licensed = stored(licensed.where("license IS NOT NULL"), "licensed")
 
     directory = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
-    files = licensed.where(100 * F.col("notice_chars") >= FILE_PERCENT * F.col("row.chars")).where("row.path IS NOT NULL")
+    files = licensed.where("is_file AND row.path IS NOT NULL")
     files = files.groupBy(directory(F.col("row.path")).alias("license_dir")).agg(
         F.max_by("license", F.struct("similarity", "license")).alias("dir_license"), F.max("similarity").alias("dir_similarity")
     )

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from riskpair.llm.licenses import document_licenses, find_licenses
+from riskpair.llm.licenses import TEXTS, document_licenses, find_licenses
 from tests.llm.helpers import documents, with_clashing_columns
 
 FILES = {
@@ -21,6 +21,19 @@ def test_own_notice_or_nearest_ancestor(spark):
     assert find_licenses(docs.limit(0)).count() == 0
 
 
+def test_whole_licences_cover_their_directories(spark):
+    texts = {x.stem: x.read_text() for x in TEXTS.glob("*.txt")}
+    texts["mit"] = texts["mit"].replace("<year> <copyright holders>", "2031 Some Person and Others")
+    texts["cc-by-sa-4.0"] = texts.pop("creative-commons")
+    texts["cc-by-nc-4.0"] = texts["cc-by-sa-4.0"].replace("ShareAlike", "NonCommercial")
+    files = {f"{name}/{file}": text for name, own in texts.items() for file, text in (("LICENSE", own), ("src/code", "many words here"))}
+    files["notes/about"] = "Released under the MIT License. " + "other words of a long text " * 40
+    files["notes/more"] = "many words here"
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(files.items())], "doc_id long, path string, text string")
+    rows = {r.path: r.license for r in find_licenses(docs).collect()}
+    assert rows == {path: None if path == "notes/more" else "mit" if path == "notes/about" else path.split("/")[0] for path in files}
+
+
 def test_notices_of_the_documents_table(spark, data_root):
     folder = f"{data_root}/sf0.1"
     notices = {"gpl-3.0": "GNU General Public License, version 3.", "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.", "mit": "Released under the MIT License.", "apache-2.0": "Apache License, Version 2.0."}
