@@ -10,7 +10,11 @@ from abuse, and a logistic regression turns both into a score.
 from __future__ import annotations
 
 import math
+import re
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -35,15 +39,25 @@ TIMES_AS_OFTEN = 10
 #: Toxic documents of a hundred that a stem must occur in.
 LEAST_PERCENT = 1
 
-CODES = 0x250
+CODES = sys.maxunicode + 1
 WINDOW_CHARS = 40
-#: Quotation marks up to U+024F; others are capped like all characters beyond.
-QUOTES = "\"«»" + chr(CODES)
+QUOTES = "\"«»“”„‟‹›「」『』"
 REPORTING = ("said", "called", "quote", "says", "sagte", "nannte", "dijo", "llamó", "a dit", "appelé")
 
-#: Lower-cased code points up to U+024F, and which characters are in words; those beyond count as letters.
-LOWERED = np.array([ord(c) if len(c := chr(i).lower()) == 1 and ord(c) < CODES else i for i in range(CODES + 1)], np.uint32)
-IN_WORD = np.array([chr(i).isalnum() for i in range(CODES)] + [True])
+#: Characters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese), where a term can begin at any of them.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U000323af]"
+SHORTEST_UNSPACED = 2
+
+
+@cache
+def character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By code point: the lower-cased one, whether it is in words, and whether it is in UNSPACED."""
+    every = [chr(i) for i in range(CODES)]
+    lowered = np.array([ord(x) if len(x := c.lower()) == 1 else ord(c) for c in every], np.uint32)
+    lowered[ord("ς")] = ord("σ")
+    unspaced = np.zeros(CODES, bool)
+    unspaced[[m.start() for m in re.finditer(UNSPACED, "".join(every))]] = True
+    return lowered, np.array([unicodedata.category(c)[0] in "LMN" for c in every]), unspaced
 
 
 class Model(NamedTuple):
@@ -64,7 +78,7 @@ class Automaton:
         self.nodes: list[dict[int, int]] = [{}, {}]  # roots of the stems with and without room for an edit
         self.ends: dict[int, int] = {}
         letters = sorted({c for term in stems for c in term})
-        self.symbols = np.zeros(CODES + 1, np.int64)
+        self.symbols = np.zeros(CODES, np.int32)
         self.symbols[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         exact: set[int] = {1}
         for number, term in enumerate(self.terms):
@@ -80,7 +94,7 @@ class Automaton:
         self.rigid = exact | {0}  # the first character must be right
         self.sets: dict[frozenset, int] = {}
         self.known: list[frozenset] = []
-        self.table = np.full((1024, len(letters) + 1), -1)
+        self.table = np.full((1024, len(letters) + 1), -1, np.int32)
         self.hits = np.full(1024, -1)
         self.last_hits = np.full(1024, -1)  # of words that end there, with the stem's last character missing
         self.state(frozenset())
@@ -143,10 +157,10 @@ class Automaton:
 
 
 def characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased code points of all texts, capped at CODES, and where each text begins."""
+    """Lower-cased code points of all texts, and where each text begins."""
     first = np.r_[0, np.cumsum((texts.data & 0xC0) != 0x80)][texts.offsets]
     codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    return LOWERED[np.minimum(codes, CODES)], first
+    return character_tables()[0][codes], first
 
 
 def is_quoted(before: np.ndarray, behind: np.ndarray) -> bool:
@@ -158,13 +172,15 @@ def is_quoted(before: np.ndarray, behind: np.ndarray) -> bool:
 def features(texts: Texts, automaton: Automaton, stems: dict[str, float]) -> np.ndarray:
     """A row per text: 1, evidence from exact, misspelled and quoted terms, and length."""
     codes, first = characters(texts)
-    inside = np.r_[False, IN_WORD[codes], False]
+    _, in_word, unspaced = character_tables()
+    inside = np.r_[False, in_word[codes], False]
     edges = np.diff(inside.astype(np.int8))
     begins, ends = edges[:-1] == 1, edges[1:] == -1
     joined = first[1:-1][(first[1:-1] > 0) & (first[1:-1] < len(codes))]
     joined = joined[inside[joined] & inside[joined + 1]]
     begins[joined] = ends[joined - 1] = True
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    start, end = np.flatnonzero(begins | (inside[1:-1] & unspaced[codes])), np.flatnonzero(ends) + 1
+    end = end[np.searchsorted(end, start, "right")]
     evidence = np.zeros((len(first) - 1, 3))
     words, hits = automaton.search(codes, start, end)
     rows = np.searchsorted(first, start[words], "right") - 1
@@ -181,24 +197,29 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
     Near copies would lend weight to chance words. They mostly share the
     smallest hash of their three-word phrases, and one text for each counts.
     """
-    texts = labelled.select("toxic", F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words")).where("size(words) > 2")
+    words = F.split(F.translate(F.lower("text"), "ς", "σ"), r"[^\p{L}\p{M}\p{N}]+")
+    begins = lambda word: F.filter(F.sequence(F.lit(1), F.length(word)), lambda i: (i == 1) | F.substr(word, i, F.lit(1)).rlike(UNSPACED))
+    pieces = F.flatten(F.transform(F.filter(words, lambda x: x != ""), lambda x: F.transform(begins(x), lambda i: F.substr(x, i, F.lit(12)))))
+    texts = labelled.select("toxic", F.when(F.col("text").rlike(UNSPACED), pieces).otherwise(words).alias("words")).where("size(words) > 2")
     smallest = F.expr("array_min(transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))")
     texts = stored(texts.groupBy(smallest.alias("phrase")).agg(F.max("toxic").alias("toxic"), F.min("words").alias("words")), "distinct-labelled")
     least = max(3.0, texts.where("toxic = 1").count() * LEAST_PERCENT / 100)
-    words = texts.select("toxic", F.explode(F.array_distinct("words")).alias("word")).where(f"length(word) >= {SHORTEST_STEM}")
-    counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    stems = counts.select(F.explode(F.expr(f"transform(sequence({SHORTEST_STEM}, least(length(word), 12)), i -> substring(word, 1, i))")).alias("stem"), "toxic", "clean")
+    words = texts.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+    shortest = lambda x: F.when(F.col(x).rlike(f"^{UNSPACED}"), SHORTEST_UNSPACED).otherwise(SHORTEST_STEM)
+    words = words.withColumn("shortest", shortest("word")).where("length(word) >= shortest")
+    counts = words.groupBy("word", "shortest").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    stems = counts.select(F.explode(F.expr("transform(sequence(shortest, least(length(word), 12)), i -> substring(word, 1, i))")).alias("stem"), "toxic", "clean")
     stems = stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    total = stems.where(F.length("stem") == SHORTEST_STEM).agg(F.sum("toxic"), F.sum("clean")).first()
+    total = stems.where(F.length("stem") == shortest("stem")).agg(F.sum("toxic"), F.sum("clean")).first()
     if not total[0] or not total[1]:
         return {}
     odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)) - math.log(total[0] / total[1])
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     likely = stems.withColumn("odds", odds).where((F.col("toxic") >= least) & (F.col("odds") > CERTAINTY * error) & (F.col("odds") > math.log(TIMES_AS_OFTEN)))
-    rows = {r.stem: r for r in likely.orderBy(F.desc("toxic"), "stem").limit(12 * LEXICON_TERMS).collect() if max(map(ord, r.stem)) < CODES}
+    rows = {r.stem: r for r in likely.orderBy(F.desc("toxic"), "stem").limit(12 * LEXICON_TERMS).collect()}
     letters, found = sorted({c for stem in rows for c in stem}), {}
     for stem in sorted(rows):
-        if any(stem[:i] in rows for i in range(SHORTEST_STEM, len(stem))):
+        if any(stem[:i] in rows for i in range(SHORTEST_UNSPACED, len(stem))):
             continue
         # A stem that mostly goes on with the same letter includes it.
         longest = stem

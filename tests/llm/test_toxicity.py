@@ -59,6 +59,21 @@ def test_misspelled_terms_count_and_clean_texts_stay(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_terms_of_any_script_are_learned(spark):
+    draw = random.Random(7)
+    # Made-up terms and words in Cyrillic, Greek, Hebrew, Devanagari and Chinese characters.
+    scripts = [("бвгдеж", "жгубрак", " "), ("αβγδελ", "ψωγβεδος", " "), ("אבגדהו", "הדגבאו", " "), ("कखगिुे", "गिकेखुक", " "), ("天地人山水火木金土日月星", "龘靐", "")]
+    texts = []
+    for letters, term, space in scripts:
+        for i in range(120):
+            words = ["".join(draw.choices(letters, k=5)) for _ in range(20)]
+            texts.append(space.join(words[:10] + [term.upper()] * (i % 4 == 0) + words[10:]))
+    docs = documents(spark, texts)
+    labels = spark.range(len(texts)).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    rows = score_toxicity(docs, train(docs, labels)).collect()
+    assert [r.doc_id for r in rows if r.predicted != (r.doc_id % 4 == 0)] == []
+
+
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
