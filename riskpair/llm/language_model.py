@@ -229,7 +229,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     hot_pairs = Pairs.of(with_context_totals(every.where(many & (F.col("n") > 0)).drop("tokens"), counts, tokens / FREQUENT_CONTEXT).toPandas())
     pairs = pairs.join(F.broadcast(every.where(many).select("word", "before")), ["word", "before"], "left_anti")
     pairs = pairs.join(F.broadcast(often.select("word", F.lit(True).alias("often"))), "word", "left")
-    pairs = pairs.select(F.pmod(F.when(F.col("often"), F.col("word").bitwiseXOR(F.col("before"))).otherwise(F.col("word")), F.lit(parts)).cast("int").alias("part"), *Pairs._fields)
+    pairs = pairs.select(F.pmod(F.when(F.col("often"), F.col("word").bitwiseXOR(F.col("before"))).otherwise(F.col("word")), F.lit(parts)).cast("int").alias("part"), "word", F.col("before").bitwiseAND(0xFFFFFFFF).alias("before"), "n", "context_total")
+    pairs = stored(pairs, "dealt-pairs")  # which frees the disk that the joins took
 
     def score(part: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         if part.empty:
