@@ -81,10 +81,12 @@ class SkewSettings:
     Shares add up to 1, so there are never more than 12 hot keys for each task
     and no key has more than 4 buckets for each task, whatever the input's size.
     ``tasks`` is the number of tasks that an even input would be dealt over; by
-    default the session's shuffle partitions.
+    default the session's shuffle partitions. ``tracked`` is the number of keys
+    that the sketch of a side follows, by default enough to find every hot one.
     """
 
     tasks: int | None = None
+    tracked: int | None = None
     enabled: bool = True
 
 

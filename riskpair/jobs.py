@@ -20,7 +20,7 @@ from riskpair.operators import investigations, profiling, quality, raw_reports,
 from riskpair.operators.cleaning import clean_transactions as _clean
 from riskpair.operators.cleaning import flag_messages as _flag_messages
 from riskpair.operators.cleaning import flag_transactions as _flag_transactions
-from riskpair.operators.joins import hot_keys
+from riskpair.operators.hot_keys import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset as _score
 from riskpair.operators.scoring import join_user_signals as _join_user_signals
 from riskpair.operators.scoring import column_signal_pairs, score_pairs, watchlist_scored_pairs

@@ -2,8 +2,7 @@
 
 Keys match exactly, null with null.  The join is many-to-many, so a user with
 t transactions and m messages yields t x m rows, and one user may hold a large
-share of a side.  Such hot keys are detected with one cheap aggregation of the
-keys, and their rows are spread over salt buckets: the heavier side's rows are
+share of a side.  Such hot keys are found by a sketch of the keys, and their rows are spread over salt buckets: the heavier side's rows are
 split across the buckets, the lighter side's rows are copied to each bucket.
 A key is hot by its share of all rows or pairs, so their number is bounded
 whatever the data size; the table of them is computed once, held as a local
@@ -18,51 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpair.config import DEFAULT_SKEW, SkewSettings
+from riskpair.operators.hot_keys import BUCKETS, HOT_KEY, SALT_LEFT, hot_keys
 
-_HOT_KEY = "_hot_key"
-_BUCKETS = "_buckets"
-_SALT_LEFT = "_salt_left"
 _SALT = "_salt"
-HOT_KEY_SCHEMA = f"{_HOT_KEY} string, {_BUCKETS} int, {_SALT_LEFT} boolean"
-
-
-def key_counts(left: DataFrame, right: DataFrame, key: str = "user_id") -> DataFrame:
-    """Rows per key on each side (null is a key of its own); 0 where absent."""
-    sides = left.select(F.col(key).alias(key), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(F.col(key).alias(key), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    )
-    return sides.groupBy(key).agg(
-        F.sum("_l").cast("long").alias("left_rows"), F.sum("_r").cast("long").alias("right_rows")
-    )
-
-
-def hot_keys(left: DataFrame, right: DataFrame, key: str = "user_id",
-             settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    """Keys heavy enough to salt, with their bucket count and which side to split.
-
-    At most 12 rows for each task that an even input would be dealt over.
-    """
-    tasks = settings.tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = key_counts(left, right, key).withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
-    totals = counts.agg(*(F.sum(c).cast("double").alias(c) for c in ("left_rows", "right_rows", "pairs")))
-    shares = [F.coalesce(F.col(c) / F.nullif(totals.select(c).scalar(), F.lit(0.0)), F.lit(0.0))
-              for c in ("left_rows", "right_rows", "pairs")]
-    quarters = F.greatest(*shares) * F.lit(4 * tasks)
-    heavy = F.greatest("left_rows", "right_rows")
-    return counts.withColumn("quarters", quarters).where(F.col("quarters") > 1).select(
-        F.col(key).alias(_HOT_KEY),
-        F.least(heavy, F.ceil("quarters")).cast("int").alias(_BUCKETS),
-        (F.col("left_rows") >= F.col("right_rows")).alias(_SALT_LEFT),
-    )
-
-
-def materialize_hot_keys(hot: DataFrame) -> DataFrame:
-    """The hot-key table computed once and held as a small local relation.
-
-    Both sides of the join then salt with the very same rows, and the
-    key-count pass over the inputs runs once instead of once per side.
-    """
-    return hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def add_salt(df: DataFrame, hot: DataFrame, key: str, is_left: bool, spread_cols: Sequence[str]) -> DataFrame:
@@ -73,9 +30,9 @@ def add_salt(df: DataFrame, hot: DataFrame, key: str, is_left: bool, spread_cols
     when a task is retried, and also spreads exact copies that sit in
     different input partitions.
     """
-    joined = df.join(F.broadcast(hot), df[key].eqNullSafe(hot[_HOT_KEY]), "left")
-    buckets = F.col(_BUCKETS)
-    split_here = F.col(_SALT_LEFT) if is_left else ~F.col(_SALT_LEFT)
+    joined = df.join(F.broadcast(hot), df[key].eqNullSafe(hot[HOT_KEY]), "left")
+    buckets = F.col(BUCKETS)
+    split_here = F.col(SALT_LEFT) if is_left else ~F.col(SALT_LEFT)
     one = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in spread_cols]), buckets).cast("int")
     salts = (
         F.when(buckets.isNull(), F.array(F.lit(0)))
@@ -107,8 +64,9 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
     if not settings.enabled or (hot is None and streaming):
         return lsel.join(rsel, lsel[lk].eqNullSafe(rsel[rk]), "inner").select(*out_cols)
     if hot is None:
-        hot = hot_keys(lsel.withColumnRenamed(lk, key), rsel.withColumnRenamed(rk, key), key, settings)
-    hot = materialize_hot_keys(hot)
+        hot = hot_keys(left, right, key, settings)
+    else:  # computed once, so that both sides are salted by the very same rows
+        hot = hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
     ls = add_salt(lsel, hot, lk, True, list(l_names.values()))
     rs = add_salt(rsel, hot, rk, False, list(r_names.values()))
     cond = ls[lk].eqNullSafe(rs[rk]) & (ls[_SALT] == rs[_SALT])

@@ -26,7 +26,7 @@ from riskpair.functions.rules import (
     utc_hour,
 )
 from riskpair.operators.cleaning import clean_transactions, flag_messages, flag_transactions
-from riskpair.operators.joins import key_counts
+from riskpair.operators.hot_keys import key_counts
 from riskpair.operators.quality import REQUIRED_NOT_NULL, checks_of_counts, user_key
 from riskpair.operators.reports import (
     kpis_from_metrics,

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, SCORED_COLUMNS, SCORED_SCHEMA_DDL, RiskRules
 from riskpair.operators.cleaning import flag_messages, flag_transactions
-from riskpair.operators.joins import HOT_KEY_SCHEMA
+from riskpair.operators.hot_keys import HOT_KEY_SCHEMA
 from riskpair.operators.scoring import score_pairs
 from riskpair.sources.sinks import write_version
 

@@ -2,13 +2,15 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskpair.config import SkewSettings
+from riskpair.operators import hot_keys as hot_keys_module
 from riskpair.operators import profiling, quality, raw_reports, reports
 from riskpair.operators.cleaning import clean_transactions
-from riskpair.operators.joins import hot_keys
+from riskpair.operators.hot_keys import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset, join_user_signals
 from riskpair.sources.readers import load_messages, load_transactions
 from tests.helpers import rows_of
@@ -70,6 +72,26 @@ def test_keys_are_hot_by_their_share_of_rows_or_pairs(spark, odd):
     assert rows_of(fraud_risk_dataset(t, m, skew=cfg)) == rows_of(plain)
 
 
+def test_a_small_sketch_finds_the_same_hot_keys(spark):
+    # Made-up keys: 20,000 users of one or two rows each among a null key and three busy users.
+    few = lambda name: spark.range(20_000).select(F.concat(F.lit(name), F.col("id")).alias("user_id"))
+    busy = lambda sizes: spark.createDataFrame([(k, n) for k, n in sizes.items()], "user_id string, n int").selectExpr("user_id", "explode(sequence(1, n))").select("user_id")
+    t = few("u").unionAll(few("u")).unionAll(busy({None: 4000, "a": 9000, "b": 3000})).repartition(9)
+    m = few("u").unionAll(busy({None: 10, "b": 6000, "c": 5000})).repartition(5)
+    as_set = lambda tracked: {tuple(r) for r in hot_keys(t, m, "user_id", SkewSettings(tasks=10, tracked=tracked)).collect()}
+    whole, small = as_set(None), as_set(1000)
+    assert {k for k, _, _ in whole} == {None, "a", "b", "c"} and small == whole
+
+
+def test_only_candidates_and_a_sample_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys_module, "SAMPLED_ROWS", 2_000)
+    keys = spark.range(200_000).select((F.col("id") % 20_000).cast("string").alias("user_id"))
+    sides = hot_keys_module.both_sides(keys, keys, "user_id")
+    counts, others = hot_keys_module.counted_candidates(sides, "user_id", pd.DataFrame({"item": ["7", "8", None]}), 400_000)
+    assert sorted(zip(counts["key"], counts["left_rows"], counts["right_rows"])) == [("7", 10, 10), ("8", 10, 10)]
+    assert others == pytest.approx(19_998 * 100, rel=0.5)
+
+
 def test_input_order_changes_nothing(odd):
     t, m = odd
     a = fraud_risk_dataset(t, m)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from riskpair.config import SkewSettings
 from riskpair.operators import reports
-from riskpair.operators.joins import hot_keys
+from riskpair.operators.hot_keys import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset
 from riskpair.sources.readers import load_messages, load_transactions, stream_messages, stream_transactions
 from riskpair.streaming import incremental as inc
