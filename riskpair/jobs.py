@@ -180,7 +180,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_trend(_scored(spark, data_dir))
+    return raw_reports.amount_trend_from_raw(*_inputs(spark, data_dir))
 
 
 def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:

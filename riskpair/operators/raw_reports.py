@@ -36,6 +36,9 @@ from riskpair.operators.reports import (
 from riskpair.operators.scoring import FRAUD_RISK_DATASET_SQL, SCORED_PAIRS_WITH_LOAD_TIMES_SQL
 from riskpair.session import fresh_dir
 
+#: Pairs of one transaction that one row stands for while the trend is sorted.
+TREND_COPIES = 10_000
+
 
 def transaction_flag_counts(flagged_t: DataFrame, dims: Sequence = ()) -> DataFrame:
     """Per (user, dims, transaction flag): rows, amount sum and non-null amount rows."""
@@ -88,6 +91,32 @@ def pair_metrics_from_raw(transactions: DataFrame, messages: DataFrame,
     )
 
 
+def amount_trend_from_raw(transactions: DataFrame, messages: DataFrame, rules: RiskRules = DEFAULT_RULES,
+                          copies_per_row: int = TREND_COPIES) -> DataFrame:
+    """Same rows and order as ``reports.amount_trend`` over the pairs the inputs would make.
+
+    A pair's line depends on its message only by the flag, so each transaction
+    meets its user's three message counts, transactions are sorted, and each is
+    then repeated as often as it has pairs. A transaction with very many pairs
+    is first cut into pieces, which the sort can deal to several tasks.
+    """
+    per_user = flag_messages(messages, rules).groupBy(F.col("user_id").alias("_m_user")).agg(
+        *(F.count_if(F.col("message_risk_flag") == level).alias(level) for level in (HIGH, MEDIUM, LOW)))
+    flagged = flag_transactions(transactions, rules).select("user_id", "transaction_id", "amount", "transaction_risk_flag")
+    counts = F.array(*(
+        F.struct(overall_risk_score(F.col("transaction_risk_flag"), F.lit(level)).alias("level"), F.col(level).alias("n"))
+        for level in (HIGH, MEDIUM, LOW)))
+    with_counts = flagged.join(per_user, flagged["user_id"].eqNullSafe(per_user["_m_user"])).select(
+        "transaction_id", "amount", F.explode(F.filter(counts, lambda x: x["n"] > 0)).alias("_c"))
+    pieces = with_counts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_c.n") - 1, F.lit(copies_per_row).cast("long"))).alias("_from"))
+    ordered = pieces.orderBy(F.col("transaction_id").asc_nulls_first(), "_c.level", "_from")
+    copies = F.least(F.col("_c.n") - F.col("_from"), F.lit(copies_per_row)).cast("int")
+    return ordered.select(
+        F.col("transaction_id").cast("string").alias("transaction_id"), F.coalesce("amount", F.lit(0.0)).alias("amount"),
+        F.col("_c.level").alias("overall_risk_score"), F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy"),
+    ).drop("_copy")
+
+
 def checks_from_raw(transactions: DataFrame, messages: DataFrame, n: int = 0) -> DataFrame:
     """The not-null and row-count checks of the pairs the inputs would make, from counts per user.
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpair.config import DEFAULT_RULES, DEFAULT_SKEW, RiskRules, SkewSettings
+from riskpair.operators import reports
 from riskpair.operators.quality import REQUIRED_NOT_NULL, run_checks
-from riskpair.operators.reports import rank_high_risk_users, summary_from_metrics
+from riskpair.operators.reports import summary_from_metrics
 from riskpair.operators.scoring import fraud_risk_dataset
 from riskpair.session import fresh_dir
 from riskpair.sources.sinks import materialize_table, point_table, write_version
@@ -74,26 +75,14 @@ class DashboardData:
 
 
 def dashboard_refresh(spark: SparkSession, table: str = "fraud_risk_dataset") -> DashboardData:
-    """The dashboard's three report queries on the stored table, and its headline figures.
+    """The dashboard's three reports on the stored table, and its headline figures.
 
     The headline is derived from the first two results the way the dashboard
     does it: total and HIGH pairs from the distribution, the HIGH amount from
     the per-user totals.  All results are DataFrames; nothing is collected.
     """
-    t = table
-    distribution = spark.sql(f"""
-        SELECT overall_risk_score, COUNT(*) AS record_count FROM {t}
-        GROUP BY overall_risk_score
-        ORDER BY CASE overall_risk_score WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2 ELSE 3 END,
-                 overall_risk_score""")
-    users = rank_high_risk_users(spark.sql(f"""
-        SELECT user_id, COUNT(*) AS high_risk_records,
-               SUM(CAST(amount AS DOUBLE)) AS total_high_risk_amount
-        FROM {t} WHERE overall_risk_score = 'HIGH' GROUP BY user_id"""))
-    trend = spark.sql(f"""
-        SELECT CAST(transaction_id AS STRING) AS transaction_id,
-               COALESCE(CAST(amount AS DOUBLE), 0.0) AS amount, overall_risk_score
-        FROM {t} ORDER BY transaction_id NULLS FIRST, amount, overall_risk_score""")
+    scored = spark.table(table)
+    distribution, users, trend = reports.risk_distribution(scored), reports.high_risk_users(scored), reports.amount_trend(scored)
     dist_totals = distribution.agg(
         F.coalesce(F.sum("record_count"), F.lit(0)).cast("long").alias("total_records"),
         F.coalesce(F.sum(F.when(F.col("overall_risk_score") == "HIGH", F.col("record_count"))), F.lit(0))

@@ -7,7 +7,11 @@ them exactly as delivered.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,10 @@ TRANSACTION_STREAM_SCHEMA = (
 MESSAGE_STREAM_SCHEMA = "user_id STRING, message_id STRING, message_text STRING, loaded_at TIMESTAMP"
 
 
+#: Files whose headers are read at the same time.
+HEADER_READERS = 16
+
+
 class MissingColumnError(ValueError):
     """An input lacks a column the job binds by name."""
 
@@ -39,8 +47,8 @@ def as_text(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> Da
 def _read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     # Every field stays text (no inference); quoted fields may hold the
     # delimiter, doubled quotes and line breaks; each file's header must name
-    # the same columns as the first, so a reordered file fails instead of
-    # silently swapping columns.  Multi-line records make files unsplittable:
+    # the same columns as the first, which header_groups() sees to.
+    # Multi-line records make files unsplittable:
     # many moderate files, or Parquet, parallelise better at scale.  An
     # unquoted empty field is null and a quoted empty field ("") is empty
     # text; Spark's default null marker is the empty string, which would turn
@@ -58,18 +66,62 @@ def _read_header_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     )
 
 
+def header_groups(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path``, grouped by the columns that their headers name, in order.
+
+    Only the first record of each file is read, which may be compressed and may
+    have line breaks within quotes. Files without any record are left out.
+    """
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(name: str) -> tuple[str, ...]:
+        file = jvm.org.apache.hadoop.fs.Path(name)
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        try:
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            record = line = lines.readLine()
+            while line is not None and record.count('"') % 2:
+                line = lines.readLine()
+                record += "\n" + (line or "")
+        finally:
+            stream.close()
+        return tuple(next(csv.reader(io.StringIO((record or "").lstrip("\ufeff"), newline="")), ()))
+
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for name, columns in zip(files, pool.map(header, files)):
+            if columns:
+                groups.setdefault(columns, []).append(name)
+    return groups
+
+
+def read_by_header(spark: SparkSession, path: str | Sequence[str], names: Sequence[str], source: str) -> DataFrame:
+    """Columns ``names`` of header CSV files as text, whatever order each file has them in.
+
+    Files with the same header are scanned together; a file that lacks a column
+    fails the read.
+    """
+    groups = header_groups(spark, path)
+    if not groups:
+        raise MissingColumnError(f"{source}: no file with a header")
+    parts = []
+    for columns, files in groups.items():
+        part = _read_header_csv(spark, files)
+        require_columns(part, names, f"{source} ({files[0]} with columns {', '.join(columns)})")
+        parts.append(as_text(part, names))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def read_transactions(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Raw transaction CSV files -> user_id, transaction_id, amount, is_new_recipient as text."""
-    df = _read_header_csv(spark, path)
-    require_columns(df, TRANSACTION_COLUMNS, f"transactions at {path}")
-    return as_text(df, TRANSACTION_COLUMNS)
+    return read_by_header(spark, path, TRANSACTION_COLUMNS, f"transactions at {path}")
 
 
 def read_messages(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Raw message CSV files -> user_id, message_id, message_text as text."""
-    df = _read_header_csv(spark, path)
-    require_columns(df, MESSAGE_COLUMNS, f"messages at {path}")
-    return as_text(df, MESSAGE_COLUMNS)
+    return read_by_header(spark, path, MESSAGE_COLUMNS, f"messages at {path}")
 
 
 def read_lake(

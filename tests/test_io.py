@@ -1,12 +1,13 @@
 """Readers and sinks: CSV binding by name, lake reads, catalog tables and publish targets."""
 
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskpair.sources.readers import MissingColumnError, read_lake, read_messages, read_transactions
-from riskpair.sources.sinks import materialize_table, publish_table, query_table, read_published
+from riskpair.sources.readers import MissingColumnError, header_groups, read_lake, read_messages, read_transactions
+from riskpair.sources.sinks import materialize_table, publish_table, query_table
 from tests.helpers import rows_of
 
 # Made-up messages for the test: quotes, commas, line breaks, padding, Unicode.
@@ -54,6 +55,28 @@ def test_missing_column_fails(spark, scratch):
         read_transactions(spark, f"{scratch}/bad")
 
 
+def test_each_file_has_its_own_column_order(spark, scratch):
+    os.makedirs(f"{scratch}/mixed")
+    files = {
+        "a.csv": 'user_id,transaction_id,amount,is_new_recipient\nu1,t1,5,true\n',
+        "b.csv": 'amount,"a ""note"",\nof two lines",is_new_recipient,transaction_id,user_id\n6,"x\ny",false,t2,u2\n,,,t3,""\n',
+        "c.csv": 'user_id,transaction_id,amount,is_new_recipient\r\nu4,t4,7,\r\n',
+        "d.csv": "",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/mixed/{name}", "w", newline="") as fh:
+            fh.write(text)
+    with gzip.open(f"{scratch}/mixed/e.csv.gz", "wt") as fh:
+        fh.write("is_new_recipient,amount,transaction_id,user_id\nyes,8,t5,ü5\n")
+    assert sorted(map(len, header_groups(spark, f"{scratch}/mixed").values())) == [1, 1, 2]
+    rows = [("u1", "t1", "5", "true"), ("u2", "t2", "6", "false"), ("", "t3", None, None), ("u4", "t4", "7", None), ("ü5", "t5", "8", "yes")]
+    assert sorted(tuple(r) for r in read_transactions(spark, f"{scratch}/mixed").collect()) == sorted(rows)
+    with open(f"{scratch}/mixed/f.csv", "w") as fh:
+        fh.write("user_id,transaction_id,amount\nu6,t6,5\n")
+    with pytest.raises(MissingColumnError, match="f.csv"):
+        read_transactions(spark, f"{scratch}/mixed")
+
+
 def test_read_lake_selects_and_casts(spark, scratch):
     df = spark.createDataFrame([("u1", "t1", 12.5, True, "x")],
                                "user_id string, transaction_id string, amount double, is_new_recipient boolean, z string")
@@ -79,11 +102,33 @@ def test_publish_files(spark, scratch, fmt):
     df = spark.createDataFrame([r + (1.5, True) for r in ODD_MESSAGES],
                                "user_id string, message_id string, message_text string, amount double, flag boolean")
     target = f"{scratch}/pub-{fmt}"
-    publish_table(df, fmt, {"path": target})
-    out = publish_table(df, fmt, {"path": target})
-    assert rows_of(out) == rows_of(df)
-    latest = read_published(spark, fmt, {"path": target}, schema=df.schema)
-    assert rows_of(latest) == rows_of(df)
+    publish_table(df.where("user_id = 'u1'"), fmt, {"path": target})
+    for _ in range(2):
+        assert rows_of(publish_table(df, fmt, {"path": target})) == rows_of(df)
+    if fmt != "csv":
+        assert spark.read.format(fmt).load(target).count() == df.count()  # any reader sees the rows once
+    assert rows_of(publish_table(df.limit(0), fmt, {"path": target})) == []
+    assert len([x for x in os.listdir(target) if x.startswith("_earlier-")]) == 3
+
+
+def test_publish_leaves_the_target_alone_when_writing_fails(spark, scratch):
+    good = spark.createDataFrame([("u1", "1")], "user_id string, amount string")
+    publish_table(good, "parquet", {"path": f"{scratch}/pub"})
+    with pytest.raises(Exception, match="not a number"):
+        publish_table(good.select("user_id", F.raise_error(F.lit("not a number")).cast("string").alias("amount")), "parquet", {"path": f"{scratch}/pub"})
+    assert rows_of(spark.read.parquet(f"{scratch}/pub")) == rows_of(good)
+
+
+def test_publish_computes_the_rows_once(spark, scratch):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    publish_table(spark.range(100).mapInArrow(counted, "id long"), "parquet", {"path": f"{scratch}/pub"})
+    assert runs.value == 100
 
 
 def test_publish_jdbc(spark, scratch):

@@ -45,3 +45,11 @@ def test_scoring_reads_each_input_once(spark, sf0001):
     plan = _plan(fraud_risk_dataset(t, m), "simple")
     assert plan.count("FileScan parquet") == 2
     assert plan.count("transactions.parquet") == 1 and plan.count("messages.parquet") == 1
+
+
+def test_trend_joins_counts_and_repeats_rows_after_the_sort(spark, sf0001):
+    t, m = load_transactions(spark, sf0001), load_messages(spark, sf0001)
+    lines = _plan(raw_reports.amount_trend_from_raw(t, m), "simple").splitlines()
+    at = lambda text: next(i for i, line in enumerate(lines) if text in line)
+    # The plan lists the last step first: repeat, sort, join, count messages.
+    assert at("Generate explode(array_repeat") < at("Sort [transaction_id") < at("Join") and any("HashAggregate" in x for x in lines[at("Join"):])

@@ -92,6 +92,15 @@ def test_only_candidates_and_a_sample_are_counted(spark, monkeypatch):
     assert others == pytest.approx(19_998 * 100, rel=0.5)
 
 
+def test_trend_from_counts_equals_the_trend_of_all_pairs(odd):
+    t, m = odd
+    want = [tuple(r) for r in reports.amount_trend(fraud_risk_dataset(t, m)).collect()]
+    for copies in (3, 10_000):
+        got = [tuple(r) for r in raw_reports.amount_trend_from_raw(t, m, copies_per_row=copies).collect()]
+        assert [r[0] for r in got] == [r[0] for r in want]
+        assert sorted(map(str, got)) == sorted(map(str, want))
+
+
 def test_input_order_changes_nothing(odd):
     t, m = odd
     a = fraud_risk_dataset(t, m)
