@@ -19,6 +19,9 @@ from riskpair.llm.components import stored
 
 SAMPLE_ROWS = 2_000
 
+#: Shorter times on the sample count as this long.
+LEAST_SECONDS = 0.002
+
 WHITE = r"[\x20\x09-\x0D]+"
 
 #: What is measured, as SQL over `text` and the array `words` of its words.
@@ -32,13 +35,17 @@ STATISTICS = {
         x -> cast(size(x) - size(array_distinct(x)) as long))[0]""",
     # Windows of three words are hashed; equal ones lie side by side once sorted.
     # Then the places of repeated windows, in order, tell how many words they cover.
-    "n_repeat_words": """transform(array(if(size(words) < 3, array(), transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))),
+    # The array of words is bound first, so that it is made once for a text even where Spark moves this into a filter.
+    "n_repeat_words": """transform(array(words), w -> transform(array(if(size(w) < 3, array(), transform(sequence(0, size(w) - 3), i -> xxhash64(w[i], w[i + 1], w[i + 2])))),
         windows -> if(size(array_distinct(windows)) = size(windows), 0L,
             transform(array(sort_array(transform(windows, (x, i) -> struct(x, i)))), s ->
                 transform(array(sort_array(transform(filter(s, (y, k) -> (k > 0 and s[greatest(k - 1, 0)].x = y.x) or (k < size(s) - 1 and s[least(k + 1, size(s) - 1)].x = y.x)), y -> y.i))), p ->
-                    aggregate(transform(p, (i, k) -> if(k = size(p) - 1, 3, least(3, p[least(k + 1, size(p) - 1)] - i))), 0L, (a, b) -> a + b))[0])[0]))[0]""",
+                    aggregate(transform(p, (i, k) -> if(k = size(p) - 1, 3, least(3, p[least(k + 1, size(p) - 1)] - i))), 0L, (a, b) -> a + b))[0])[0]))[0])[0]""",
 }
 
+#: Statistics that measure_quality() returns.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 Statistics = Mapping[str, Column]
 
 #: Rules by name; true rejects.
@@ -67,13 +74,16 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Callable[[Statistics], Colum
     """
     sample = stored(docs.select("doc_id", "text").sample(min(1.0, sample_rows / max(1, docs.count())), seed=1), "sample")
     statistics = {name: F.expr(sql) for name, sql in STATISTICS.items()}
-    gain = {}
-    for name, rule in rules.items():
-        rejected = with_words(sample).agg(F.count_if(rule(statistics)).alias("n"))
+
+    def run(rejects: Column) -> tuple[int, float]:
+        rejected = with_words(sample).agg(F.count_if(rejects).alias("n"))
         rejected.first()  # compiles the rule
         began = time.perf_counter()
-        gain[name] = rejected.first().n / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -gain[name])
+        return rejected.first().n, time.perf_counter() - began
+
+    _, idle = run(F.size("words") < 0)  # what any rule's job takes besides the rule
+    found = {name: run(rule(statistics)) for name, rule in rules.items()}
+    return sorted(rules, key=lambda name: -found[name][0] / max(found[name][1] - idle, LEAST_SECONDS))
 
 
 def passes(statistics: Statistics, order: list[str], rules: Mapping[str, Callable[[Statistics], Column]] = RULES) -> Column:
@@ -101,14 +111,13 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     ignored; an empty table gives an empty result.
     """
     order = rule_order(docs)
-    measured = with_words(docs, F.col("doc_id").cast("long").alias("doc_id")).select("doc_id", *(F.expr(sql).alias(name) for name, sql in STATISTICS.items()))
-    statistics = {name: F.col(name) for name in STATISTICS}
+    measured = with_words(docs, F.col("doc_id").cast("long").alias("doc_id")).withColumns({name: F.expr(STATISTICS[name]) for name in REPORTED})
+    # Statistics that aren't reported are only evaluated for documents that the rules before them pass.
+    statistics = {name: F.col(name) if name in REPORTED else F.expr(sql) for name, sql in STATISTICS.items()}
     base_failed = F.lit(False)
     for name in BASE_RULES:
         base_failed = base_failed | RULES[name](statistics)
-    return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"), passes(statistics, order).alias("kept")
-    )
+    return measured.select("doc_id", *REPORTED, base_failed.alias("base_failed"), passes(statistics, order).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+import time
 from collections import Counter
 
 from riskpair.llm.quality import RULES, good_documents, measure_quality, rule_order
@@ -41,6 +42,18 @@ def test_filter_agrees_and_keeps_columns(spark):
     assert good_documents(docs.limit(0)).count() == 0 == measure_quality(docs.limit(0)).count()
 
 
+def test_filtering_takes_time_in_proportion_to_the_text(spark):
+    def seconds(n):
+        docs = documents(spark, [" ".join(f"w{i}" for i in range(n))] * 8).coalesce(1)
+        out = measure_quality(docs).where("NOT base_failed")
+        out.collect()
+        began = time.perf_counter()
+        assert len(out.collect()) == 8
+        return time.perf_counter() - began
+
+    assert seconds(40_000) < 1 + 12 * seconds(10_000)
+
+
 def test_rules_that_reject_nothing_come_last(spark):
     docs = documents(spark, [GOOD.replace(" ", "### ")] * 300)
     order = rule_order(docs)
