@@ -35,6 +35,9 @@ DEPTH = 8
 #: Following documents in a tree's order that are looked at.
 NEIGHBOURS = 8
 
+#: Bits of the table (16 MB) that tells which texts have candidates, so that the others aren't read again; a full table only saves less.
+ID_BITS = 27
+
 VALUES = TREES * LEAST_PREFIX
 #: Each tree begins with values of its own and goes on with those of others.
 ORDERS = np.array([[(t * LEAST_PREFIX + i + (i >= LEAST_PREFIX) * i * (t + 1) * LEAST_PREFIX) % VALUES for i in range(DEPTH)] for t in range(TREES)])
@@ -216,6 +219,32 @@ def rare_shingle_pairs(full: DataFrame, groups: DataFrame, percent: int) -> Data
     return outside.join(rare, "hash").where(near).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
 
 
+def id_places(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word and bit of each id in a table of 2^ID_BITS bits."""
+    place = mix(ids.view(np.uint64)) >> np.uint64(64 - ID_BITS)
+    return (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
+
+
+def id_bits(pairs: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit set for each id in columns a and b."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, bit = id_places(np.concatenate([batch.column(x).to_numpy() for x in ("a", "b")]))
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array((np.uint64(1) << bit).view(np.int64))], ["word", "bits"])
+
+    found = pairs.select("a", "b").mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(1 << (ID_BITS - 6), np.uint64)
+    out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def has_bit(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """False for ids that the table surely hasn't."""
+    word, bit = id_places(ids)
+    return (table[word] >> bit) & np.uint64(1) == 1
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Groups of documents linked by near-equal shingle sets, directly or through others.
 
@@ -226,6 +255,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     nothing and kept. Rows that repeat a doc_id are kept or dropped together.
     Other columns are ignored; an empty table gives an empty result.
     """
+    spark = docs.sparkSession
     every = stored(document_sets(docs, shingle_words), "sets")
     sets = stored(
         every.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
@@ -236,13 +266,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     pairs, crowded = found.where("a != b"), found.where("a = b").select(F.col("a").alias("node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batch.filter(pa.array(has_bit(wanted.value, batch.column("node").to_numpy()))) for batch in batches):
             hashes, first = shingle_sets(texts, shingle_words)
             own = pa.LargeListArray.from_arrays(first, hashes.view(np.int64)).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([texts.rows.column("node"), own], ["node", "hashes"])
 
-    nodes = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    full = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node").mapInArrow(run, "node long, hashes array<long>"), "full-sets")
+    wanted = spark.sparkContext.broadcast(id_bits(found))
+    full = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("node IS NOT NULL").mapInArrow(run, "node long, hashes array<long>"), "full-sets")
 
     # First each document's likeliest link to a smaller id, which joins most groups;
     # then every candidate pair that still lies between two groups.
