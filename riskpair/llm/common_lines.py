@@ -15,11 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpair.llm.components import brief_shuffles
+from riskpair.llm.components import brief_shuffles, shared_storage
 from riskpair.llm.textbytes import BYTE_CODES, LOWER_CODES, WHITE, Texts, mix, prefix_hash, span_hash, text_slices
 from riskpair.session import fresh_dir
 
@@ -143,7 +142,7 @@ def shards(path: str) -> Iterator[Shard]:
         yield from _kept[path]
         return
     kept, size = [], 0
-    system, folder = pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    system, folder = shared_storage(path)
     for batch in pyarrow.dataset.dataset(folder, filesystem=system, format="parquet").to_batches(batch_size=1, batch_readahead=0, fragment_readahead=0):
         for row in batch.to_pylist():
             shard = Shard(row)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def shared_storage(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder in shared storage, as tasks open it, and the path within it."""
+    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: node, root.
 

@@ -1,119 +1,159 @@
 """Score documents by an n-gram language model of the corpus itself.
 
-The model is a trie of words and the words before them, split by the hash of
-the word so that each task builds and searches a part of bounded size. In each
-part the sorted keys of a level are Elias-Fano coded, monotone pointers lead
-from a word to the stretch of its predecessors, and probabilities are smoothed
-and quantised. A token's share of the score needs nothing but its own part, so
-documents are cut into tokens, scored where their words are, and summed up.
+The model is a trie of words and the words before them, in parts of bounded
+size that lie as files in shared storage. In each part the sorted words are
+Elias-Fano coded, monotone pointers (coded likewise) lead from a word to the
+stretch of its predecessors, and each of these has a quantised value. Tasks map
+the files and search them in coded form, so a part takes memory only where it is
+read, and documents are scored where they are: no token is shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpair.llm.components import stored
+from riskpair.llm.components import brief_shuffles, shared_storage, stored
 from riskpair.llm.textbytes import GOLDEN, Texts, mix, text_slices, word_hashes, words
+from riskpair.session import fresh_dir
 
 #: Share of the probability that a word's predecessor decides; the word's own frequency has the rest.
 CONTEXT_SHARE = 0.1
-TOKENS_PER_PART = 3_000_000
-#: Words with more than one in so many tokens go to every task that looks up predecessors.
-FREQUENT_CONTEXT = 10_000
-#: Steps of a probability's decimal logarithm that are told apart.
+PAIRS_PER_PART = 1_500_000
+#: Bytes of text whose tokens are counted or looked up together.
+SLICE_BYTES = 4 << 20
+#: Steps of a decimal logarithm that are told apart.
 STEP = 1 / 1024
+#: Searches in coded bits that are unpacked together.
+UNPACKED = 1 << 15
 
 #: The end of a text, which also stands before its first word.
 END = GOLDEN
 
 
 class EliasFano(NamedTuple):
-    """Sorted 64-bit keys: the high bits in unary, the low ones in whole bytes."""
+    """Sorted numbers: the high bits in unary, the low ones in whole bytes, and the ones before each 64 bits."""
 
-    size: int
-    low_bytes: int
     high: np.ndarray
     low: np.ndarray
+    ones: np.ndarray
 
     @classmethod
-    def encode(cls, keys: np.ndarray) -> EliasFano:
-        low_bytes = 8 - max(1, min(3, (max(len(keys), 1).bit_length() + 4) // 8))
-        bits = np.zeros(len(keys) + (1 << (64 - 8 * low_bytes)), bool)
-        bits[(keys >> np.uint64(8 * low_bytes)).astype(np.int64) + np.arange(len(keys))] = True
-        return cls(len(keys), low_bytes, np.packbits(bits), np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :low_bytes]))
-
-    def decode(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(self.high))[: self.size]
-        out = np.zeros((self.size, 8), np.uint8)
-        out[:, : self.low_bytes] = self.low
-        return out.view("<u8").ravel() | ((ones - np.arange(self.size)).astype(np.uint64) << np.uint64(8 * self.low_bytes))
-
-
-class Trie(NamedTuple):
-    """Words, where each one's predecessors begin, the predecessors, and quantised values of both levels."""
+    def encode(cls, keys: np.ndarray, bits: int) -> EliasFano:
+        """Code sorted numbers of at most `bits` bits."""
+        low_bytes = min(7, max(0, (bits - max(len(keys), 1).bit_length() + 3) // 8))
+        unary = np.zeros(-(-(len(keys) + (1 << (bits - 8 * low_bytes)) + 1) // 64) * 64, bool)
+        unary[(keys >> np.uint64(8 * low_bytes)).astype(np.int64) + np.arange(len(keys))] = True
+        ones = np.cumsum(unary.reshape(-1, 64).sum(1, dtype=np.uint32), dtype=np.uint32)
+        low = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :low_bytes])
+        return cls(np.packbits(unary, bitorder="little").reshape(-1, 8), low, np.r_[np.uint32(0), ones[:-1]])
+
+    def select(self, k: np.ndarray, zeros: bool = False) -> np.ndarray:
+        """Places of the k-th ones (or zeros) of the high bits, counted from 0."""
+        before = 64 * np.arange(len(self.ones)) - self.ones if zeros else self.ones
+        word, out = np.searchsorted(before, k, "right") - 1, np.empty(len(k), np.int64)
+        for a in range(0, len(k), UNPACKED):
+            own = word[a : a + UNPACKED]
+            bits = np.unpackbits(self.high[own], axis=1, bitorder="little") ^ np.uint8(zeros)
+            rank = (k[a : a + UNPACKED] - before[own] + 1).astype(np.uint8)
+            out[a : a + UNPACKED] = 64 * own + (np.cumsum(bits, axis=1, dtype=np.uint8) == rank[:, None]).argmax(1)
+        return out
+
+    def low_values(self, i: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(i), 8), np.uint8)
+        out[:, : self.low.shape[1]] = self.low[i]
+        return out.view("<u8").ravel()
+
+    def get(self, i: np.ndarray) -> np.ndarray:
+        """The i-th numbers."""
+        return (self.select(i) - i).astype(np.uint64) << np.uint64(8 * self.low.shape[1]) | self.low_values(i)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1. Of the few numbers with the same high bits, the low ones are compared."""
+        shift = np.uint64(8 * self.low.shape[1])
+        high = (keys >> shift).astype(np.int64)
+        end = self.select(high, zeros=True) - high
+        at = np.where(high > 0, self.select(np.maximum(high - 1, 0), zeros=True) - high + 1, 0)
+        low, out, open_ = keys & ((np.uint64(1) << shift) - np.uint64(1)), np.full(len(keys), -1), np.flatnonzero(at < end)
+        while len(open_):
+            same = self.low_values(at[open_]) == low[open_]
+            out[open_[same]] = at[open_[same]]
+            at[open_] += 1
+            open_ = open_[~same & (at[open_] < end[open_])]
+        return out
+
+
+class Part(NamedTuple):
+    """A part of the trie: coded words with their counts, coded pointers, predecessors, and quantised logarithms of the pairs' counts."""
 
     words: EliasFano
+    count: np.ndarray
     pointers: EliasFano
     before: np.ndarray
-    alone: np.ndarray
-    joint: np.ndarray
-
-    def search(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in its level and that of its predecessor in the next, or -1."""
-        known, starts = self.words.decode(), self.pointers.decode().astype(np.int64)
-        at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-        at = np.where(known[at] == word, at, -1) if len(known) else np.full(len(word), -1)
-        # Successor search within the stretch: places and keys together are sorted.
-        keys = np.repeat(np.arange(len(known), dtype=np.uint64), np.diff(starts)) << np.uint64(32) | self.before
-        wanted = np.maximum(at, 0).astype(np.uint64) << np.uint64(32) | before
-        below = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        return at, np.where((at >= 0) & (keys[below] == wanted), below, -1) if len(keys) else np.full(len(word), -1)
-
-
-def quantised(p: np.ndarray) -> np.ndarray:
-    return np.round(-np.log10(p) / STEP).astype(np.uint16)
-
-
-class Pairs(NamedTuple):
-    """Distinct words with a predecessor in training: how often they occur, and how often the predecessor does."""
-
-    word: np.ndarray
-    before: np.ndarray
-    n: np.ndarray
-    context_total: np.ndarray
+    value: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame) -> Pairs:
-        return cls(*(rows[x].to_numpy(np.int64) for x in cls._fields))._replace(**{x: rows[x].to_numpy(np.int64).view(np.uint64) for x in ("word", "before")})
-
-
-def pair_keys(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return mix(word ^ (before * GOLDEN))
-
-
-def build_trie(pairs: Pairs, total: int, hot: tuple[np.ndarray, np.ndarray]) -> tuple[Trie, np.ndarray]:
-    """A trie of training pairs, and each known word's count.
-
-    `total` are all tokens and distinct words plus one. Of the words in `hot`,
-    whose counts are given, only some pairs are here.
-    """
-    known = np.union1d(pairs.word, hot[0])
-    place = np.searchsorted(known, pairs.word)
-    count = np.bincount(place, pairs.n, len(known)).astype(np.int64)
-    count[np.searchsorted(known, hot[0])] = hot[1]
-    keys, first, same = np.unique(place.astype(np.uint64) << np.uint64(32) | (pairs.before & np.uint64(0xFFFFFFFF)), return_index=True, return_inverse=True)
-    own = (keys >> np.uint64(32)).astype(np.int64)
-    alone = (1 - CONTEXT_SHARE) * (count + 1) / total
-    joint = alone[own] + CONTEXT_SHARE * np.bincount(same, pairs.n, len(keys)) / np.bincount(same, pairs.context_total, len(keys))
-    starts = np.searchsorted(own, np.arange(len(known) + 1)).astype(np.uint64)
-    return Trie(EliasFano.encode(known), EliasFano.encode(starts), (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), quantised(alone), quantised(joint)), count
+    def build(cls, word: np.ndarray, before: np.ndarray, n: np.ndarray) -> Part:
+        order = np.lexsort((before, word))
+        word, before, n = word[order], before[order], n[order]
+        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])][: len(word)])
+        word, before, n = word[first], before[first], np.add.reduceat(n, first) if len(first) else n
+        start = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][: len(word)])
+        count = np.add.reduceat(n, start) if len(start) else n
+        pointers = np.r_[start, len(word)].astype(np.uint64)
+        return cls(EliasFano.encode(word[start], 64), count, EliasFano.encode(pointers, len(word).bit_length()), before, np.round(np.log10(n) / STEP).astype(np.uint16))
+
+    def pairs(self, at: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """How often the words at these places follow the given ones: a successor search within each word's stretch."""
+        low, end = (self.pointers.get(at + i).astype(np.int64) for i in (0, 1))
+        high = end.copy()
+        left = np.flatnonzero(low < high)
+        while len(left):
+            middle = (low[left] + high[left]) // 2
+            less = self.before[middle] < before[left]
+            low[left[less]], high[left[~less]] = middle[less] + 1, middle[~less]
+            left = left[low[left] < high[left]]
+        hit = low < end
+        hit[hit] = self.before[low[hit]] == before[hit]
+        return np.where(hit, 10.0 ** (STEP * self.value[np.where(hit, low, 0)]), 0.0) if len(self.value) else np.zeros(len(at))
+
+
+#: The arrays of a part in the order of its file, with their types and widths.
+LAYOUT = [("high", np.uint8, 8), ("low", np.uint8, 0), ("ones", np.uint32, 1), ("count", np.int64, 1), ("high", np.uint8, 8), ("low", np.uint8, 0), ("ones", np.uint32, 1), ("before", np.uint32, 1), ("value", np.uint16, 1)]
+
+
+def write_part(part: Part, folder: str) -> tuple[str, list[int]]:
+    """Write a part to a file of its own; its name, and each array's rows and bytes a row."""
+    arrays = [*part.words, part.count, *part.pointers, part.before, part.value]
+    system, inside = shared_storage(folder)
+    system.create_dir(inside, recursive=True)
+    name = uuid.uuid4().hex
+    with system.open_output_stream(f"{inside}/{name}") as file:
+        for x in arrays:
+            file.write(np.ascontiguousarray(x).tobytes() + bytes(-x.nbytes % 8))
+    return name, [n for x in arrays for n in (len(x), x.nbytes // max(len(x), 1))]
+
+
+def open_part(folder: str, name: str, sizes: list[int]) -> Part:
+    """Map a part's file, or read it where the storage can't be mapped."""
+    system, inside = shared_storage(folder)
+    if system.type_name == "local":
+        data = np.memmap(f"{inside}/{name}", np.uint8, "r")
+    else:
+        with system.open_input_file(f"{inside}/{name}") as file:
+            data = np.frombuffer(file.read(), np.uint8)
+    arrays, at = [], 0
+    for (_, kind, width), rows, size in zip(LAYOUT, sizes[::2], sizes[1::2]):
+        own = data[at : at + rows * size].view(kind)
+        arrays.append(own.reshape(rows, size) if width != 1 else own)
+        at += -(-rows * size // 8) * 8
+    return Part(EliasFano(*arrays[:3]), arrays[3], EliasFano(*arrays[4:7]), *arrays[7:])
 
 
 def tokens_in_turn(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,80 +163,90 @@ def tokens_in_turn(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = np.diff(found.first) + 1
     before = np.r_[END, word[:-1]]
     before[np.cumsum(n) - n] = END
-    return np.repeat(np.arange(len(n), dtype=np.uint32), n), word, before
-
+    return np.repeat(np.arange(len(n)), n), word, before
 
-def text_tokens(docs: DataFrame, parts: int, often: np.ndarray, often_pairs: np.ndarray) -> DataFrame:
-    """Tokens by part, a row for each slice of texts: part, doc_ids and the tokens' arrays.
 
-    Words in `often` are split further by their predecessors, and pairs whose
-    keys are in `often_pairs` are dealt to all parts.
-    """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((often, often_pairs))
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word follows another: word, before (32 bits of its hash) and n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, often_pairs = shared.value
-        for texts in text_slices(batches, size=16 << 20):
-            row, word, before = tokens_in_turn(texts)
-            part = word.view(np.int64) % parts
-            split = np.flatnonzero(np.isin(word, often))
-            part[split] = (word[split] ^ before[split]).view(np.int64) % parts
-            split = split[np.isin(pair_keys(word[split], before[split]), often_pairs)]
-            part[split] = split % parts
-            order = np.lexsort((row, word, part))
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            ids = texts.rows.column("doc_row").to_numpy()
-            columns = [[], [], [], [], []]
-            for p in np.flatnonzero(np.diff(cuts)).tolist():
-                own = order[cuts[p] : cuts[p + 1]]
-                distinct, count = np.unique(word[own], return_counts=True)
-                rows, local = np.unique(row[own], return_inverse=True)
-                packed = ids[rows], local.astype(np.uint16 if len(rows) < 65536 else np.uint32), np.r_[distinct.view(np.uint8), count.astype(np.uint32).view(np.uint8)], before[own].astype(np.uint32)
-                for column, x in zip(columns, (p, *(x.tobytes() for x in packed))):
-                    column.append(x)
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["part", "docs", "doc", "words", "before"])
-
-    return docs.mapInArrow(run, "part int, docs binary, doc binary, words binary, before binary")
-
-
-def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """Of a part's rows: document rows, and of all tokens their document, word and predecessor."""
-    ids, doc, word, before, n = [], [], [], [], 0
-    for r in rows.itertuples():
-        size, distinct = len(r.docs) // 8, len(r.words) // 12
-        ids.append(np.frombuffer(r.docs, np.int64, size))
-        doc.append(np.frombuffer(r.doc, np.uint16 if size < 65536 else np.uint32).astype(np.int64) + n)
-        word.append(np.repeat(np.frombuffer(r.words, np.uint64, distinct), np.frombuffer(r.words, np.uint32, distinct, 8 * distinct)))
-        before.append(np.frombuffer(r.before, np.uint32).astype(np.uint64))
-        n += size
-    return *map(np.concatenate, (ids, doc, word, before)),
+        for texts in text_slices(batches, size=SLICE_BYTES):
+            _, word, before = tokens_in_turn(texts)
+            before = before & np.uint64(0xFFFFFFFF)
+            _, first, n = np.unique(mix(word ^ (before * GOLDEN)), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (word[first], before[first], n)], ["word", "before", "n"])
 
+    return docs.select("text").mapInArrow(run, "word long, before long, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """How often each word follows another: word, before, n (in documents that aren't held out) and tokens (in all)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches, size=16 << 20):
-            row, word, before = tokens_in_turn(texts)
-            _, first, same = np.unique(pair_keys(word, before), return_index=True, return_inverse=True)
-            train = ~texts.rows.column("held_out").to_numpy(zero_copy_only=False)[row]
-            columns = word[first].view(np.int64), before[first].view(np.int64), np.bincount(same, train).astype(np.int64), np.bincount(same)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "before", "n", "tokens"])
+def part_of(word: np.ndarray, before: np.ndarray, often: np.ndarray, parts: int) -> np.ndarray:
+    """The part that has a pair: by the word, or for words in `often` by both."""
+    key = np.where(np.isin(word, often), word ^ (before * GOLDEN), word)
+    return (mix(key) % np.uint64(parts)).astype(np.int64)
 
-    found = docs.select("held_out", "text").mapInArrow(run, "word long, before long, n long, tokens long")
-    return found.groupBy("word", "before").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
 
+class Model(NamedTuple):
+    """What tasks need to score texts: tokens and distinct words trained on, words of many predecessors with their counts, and the parts' files."""
 
-def with_context_totals(pairs: DataFrame, counts: DataFrame, least: float) -> DataFrame:
-    """The pairs with how often each one's predecessor occurs in training (context_total).
+    tokens: int
+    distinct: int
+    often: np.ndarray
+    often_counts: np.ndarray
+    folder: str
+    files: dict[int, tuple[str, list[int]]]
+    parts: int
 
-    Words with more than `least` tokens precede many others and go to every task.
-    """
-    totals = counts.select(F.col("word").alias("before"), F.col("n").alias("context_total"), "tokens")
-    often = F.broadcast(totals.where(F.col("tokens") > least).drop("tokens"))
-    seldom = pairs.join(often, "before", "left_anti").join(totals.where(F.col("tokens") <= least).drop("tokens"), "before")
-    return pairs.join(often, "before").unionByName(seldom)
+
+def train(docs: DataFrame) -> Model:
+    """Build the trie of all texts."""
+    spark = docs.sparkSession
+    pairs = stored(word_pairs(docs), "word-pairs")
+    with brief_shuffles(spark):
+        counts = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("pairs"))
+        counts = stored(counts, "word-counts")
+        tokens, distinct, n_pairs = counts.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count("*"), F.sum("pairs")))).first()
+        parts = 1 + n_pairs // PAIRS_PER_PART
+        many = counts.where(F.col("pairs") > n_pairs / (8 * parts)).toPandas()  # fewer than 8 * parts
+        often, folder = np.sort(many["word"].to_numpy(np.int64).view(np.uint64)), fresh_dir(spark, "language-model")
+        often_counts = many["n"].to_numpy(np.int64)[np.argsort(many["word"].to_numpy(np.int64).view(np.uint64))]
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                part = part_of(*(batch.column(x).to_numpy().view(np.uint64) for x in ("word", "before")), often, parts)
+                yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", *batch.schema.names])
+
+        def build(table: pa.Table) -> pa.Table:
+            word, before, n = (table.column(x).to_numpy() for x in ("word", "before", "n"))
+            name, sizes = write_part(Part.build(word.view(np.uint64), before.astype(np.uint32), n), folder)
+            return pa.table({"part": [table.column("part")[0].as_py()], "name": [name], "sizes": [sizes]})
+
+        dealt = pairs.mapInArrow(deal, "part long, word long, before long, n long")
+        files = dealt.groupBy("part").applyInArrow(build, "part long, name string, sizes array<long>").collect()  # a row for each part
+    return Model(tokens, distinct, often, often_counts, folder, {r.part: (r.name, r.sizes) for r in files}, parts)
+
+
+def token_scores(model: Model, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count in training and log10 probability of each token, which follow each other as in their texts."""
+    before = before & np.uint64(0xFFFFFFFF)
+    _, first, same = np.unique(mix(word ^ (before * GOLDEN)), return_index=True, return_inverse=True)
+    word_, before_ = word[first], before[first]
+    count, together = np.zeros(len(first), np.int64), np.zeros(len(first))
+    part = part_of(word_, before_, model.often, model.parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(model.parts + 1))
+    for p, (name, sizes) in model.files.items():
+        own = order[cuts[p] : cuts[p + 1]]
+        if not len(own):
+            continue
+        trie = open_part(model.folder, name, sizes)
+        distinct, place = np.unique(word_[own], return_inverse=True)
+        at = trie.words.find(distinct)[place]
+        own, at = own[at >= 0], at[at >= 0]
+        count[own], together[own] = trie.count[at], trie.pairs(at, before_[own].astype(np.uint32))
+    if len(model.often):
+        at = np.minimum(np.searchsorted(model.often, word_), len(model.often) - 1)
+        count = np.where(model.often[at] == word_, model.often_counts[at], count)
+    return count[same], together[same]
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -211,44 +261,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     table gives an empty result. Without training documents every word is unknown.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    rows = rows.withColumn("doc_row", F.monotonically_increasing_id())
-    every = stored(word_pairs(rows), "word-pairs")
-    counts = stored(every.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")), "word-counts")
-    n, v, tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    total = n + v + 1
-    parts = 1 + tokens // TOKENS_PER_PART
-    many = F.col("tokens") > tokens / (8 * parts)  # fewer than 8 * parts
-    often = counts.where(many).select("word", "n")
-    frequent = often.toPandas()
-    frequent_pairs = every.where(many).select("word", "before").toPandas()
-    known = frequent[frequent.n > 0]
-    hot = known.word.to_numpy(np.int64).view(np.uint64), known.n.to_numpy(np.int64)
-    often_pairs = pair_keys(*(frequent_pairs[x].to_numpy(np.int64).view(np.uint64) for x in ("word", "before")))
-
-    pairs = with_context_totals(every.where("n > 0").drop("tokens"), counts, tokens / FREQUENT_CONTEXT)
-    hot_pairs = Pairs.of(with_context_totals(every.where(many & (F.col("n") > 0)).drop("tokens"), counts, tokens / FREQUENT_CONTEXT).toPandas())
-    pairs = pairs.join(F.broadcast(every.where(many).select("word", "before")), ["word", "before"], "left_anti")
-    pairs = pairs.join(F.broadcast(often.select("word", F.lit(True).alias("often"))), "word", "left")
-    pairs = pairs.select(F.pmod(F.when(F.col("often"), F.col("word").bitwiseXOR(F.col("before"))).otherwise(F.col("word")), F.lit(parts)).cast("int").alias("part"), "word", F.col("before").bitwiseAND(0xFFFFFFFF).alias("before"), "n", "context_total")
-    pairs = stored(pairs, "dealt-pairs")  # which frees the disk that the joins took
-
-    def score(part: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        if part.empty:
-            return pd.DataFrame({"doc_row": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})
-        ids, doc, word, before = unpacked(part)
-        trie, count = build_trie(Pairs(*map(np.concatenate, zip(Pairs.of(own), hot_pairs))), total, hot)
-        at, pair = trie.search(word, before)
-        times, value = np.zeros(len(word)), np.full(len(word), np.log10((1 - CONTEXT_SHARE) / total))
-        known, paired = at >= 0, pair >= 0
-        times[known], value[known] = count[at[known]], -STEP * trie.alone[at[known]].astype(float)
-        value[paired] = -STEP * trie.joint[pair[paired]].astype(float)
-        sums = [np.bincount(doc, x, len(ids)) for x in (np.ones(len(doc)), known, np.log10((times + 1) / total), value)]
-        return pd.DataFrame({"doc_row": ids, "n_tokens": sums[0].astype(int), "n_known": sums[1].astype(int), "base_score": sums[2], "score": sums[3]})
-
-    dealt = text_tokens(rows, parts, frequent.word.to_numpy(np.int64).view(np.uint64), often_pairs)
-    partial = dealt.groupBy("part").cogroup(pairs.groupBy("part")).applyInPandas(score, "doc_row long, n_tokens long, n_known long, base_score double, score double")
-    summed = partial.groupBy("doc_row").agg(*(F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")))
-    return rows.drop("text").join(summed, "doc_row").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
+    model = train(rows.where("NOT held_out"))
+    total = model.tokens + model.distinct + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches, size=SLICE_BYTES):
+            row, word, before = tokens_in_turn(texts)
+            count, together = token_scores(model, word, before)
+            # A token's predecessor is the token before it, or the end of a text.
+            first = np.searchsorted(row, np.arange(texts.rows.num_rows))
+            context = np.r_[0, count[:-1]]
+            context[first] = count[first[1] - 1] if len(first) > 1 else count[-1]
+            alone = (count + 1) / total
+            p = np.where(context > 0, (1 - CONTEXT_SHARE) * alone + CONTEXT_SHARE * together / np.maximum(context, 1), alone)
+            sums = [np.add.reduceat(x, first) for x in (np.ones(len(row), np.int64), (count > 0).astype(np.int64), np.log10(alone), np.log10(p))]
+            train_tokens = np.full(len(first), model.tokens)
+            columns = [texts.rows.column("doc_id"), texts.rows.column("held_out"), *map(pa.array, (*sums[:2], train_tokens, *sums[2:]))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return rows.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

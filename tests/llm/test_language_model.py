@@ -1,5 +1,6 @@
 import math
 import re
+import tempfile
 import zlib
 from collections import Counter
 
@@ -27,9 +28,14 @@ def check(rows, texts, held_out):
 
 def test_elias_fano_round_trip():
     draw = np.random.default_rng(1)
-    for n in (0, 1, 5, 3000, 100_000):
-        keys = np.sort(draw.integers(0, 2**64 - 1, n, np.uint64, endpoint=True))
-        assert (EliasFano.encode(keys).decode() == keys).all()
+    for bits in (1, 13, 64):
+        for n in (0, 1, 5, 3000, 100_000):
+            keys = np.sort(draw.integers(0, 2**bits - 1, n, np.uint64, endpoint=True))
+            coded = EliasFano.encode(keys, bits)
+            assert (coded.get(np.arange(n)) == keys).all()
+            others = np.r_[keys, draw.integers(0, 2**bits - 1, 500, np.uint64, endpoint=True)]
+            found = coded.find(others)
+            assert ((found >= 0) == np.isin(others, keys)).all() and (keys[found[found >= 0]] == others[found >= 0]).all()
 
 
 def test_scores_of_odd_texts_in_one_or_many_parts(spark, monkeypatch):
@@ -38,7 +44,7 @@ def test_scores_of_odd_texts_in_one_or_many_parts(spark, monkeypatch):
     rule = docs.doc_id % 5 == 4
     one = sorted(score_texts(docs, rule).collect())
     check(one, texts, lambda i: i % 5 == 4)
-    monkeypatch.setattr(language_model, "TOKENS_PER_PART", 300)
+    monkeypatch.setattr(language_model, "PAIRS_PER_PART", 5)
     many = sorted(score_texts(docs, rule).collect())
     check(many, texts, lambda i: i % 5 == 4)
     assert all(abs(a.score - b.score) <= 0.002 * a.n_tokens for a, b in zip(one, many))
@@ -53,26 +59,36 @@ def test_scores_use_the_exact_counts_of_pairs_and_predecessors(spark, monkeypatc
     total = alone.total() + len(alone) + 1
 
     def score(own):
-        return sum(math.log10(0.9 * (alone[t] + 1) / total + (0.1 * pairs[b, t] / alone[b] if pairs[b, t] else 0)) for b, t in zip([None, *own], own))
+        return sum(math.log10(0.9 * (alone[t] + 1) / total + 0.1 * pairs[b, t] / alone[b] if alone[b] else (alone[t] + 1) / total) for b, t in zip([None, *own], own))
 
     docs = documents(spark, texts)
-    for tokens_per_part in (language_model.TOKENS_PER_PART, 9):
-        monkeypatch.setattr(language_model, "TOKENS_PER_PART", tokens_per_part)
+    for pairs_per_part in (language_model.PAIRS_PER_PART, 2):
+        monkeypatch.setattr(language_model, "PAIRS_PER_PART", pairs_per_part)
         for r in score_texts(docs, docs.doc_id == len(texts) - 1).collect():
             own = tokens(texts[r.doc_id])
             assert abs(r.score - score(own)) <= language_model.STEP * len(own) / 2 + 1e-9
 
 
-def test_tokens_of_one_frequent_pair_are_dealt_to_many_parts(spark, monkeypatch):
-    dealt, text_tokens = [], language_model.text_tokens
-    monkeypatch.setattr(language_model, "TOKENS_PER_PART", 300)
-    monkeypatch.setattr(language_model, "text_tokens", lambda *args: dealt.append(text_tokens(*args)) or dealt[-1])
-    docs = documents(spark, ["a b " * 750] * 2)
-    score_texts(docs, docs.doc_id < 0).collect()
-    sizes = Counter()
-    for r in dealt[0].collect():
-        sizes[r.part] += len(r.before) // 4
-    assert sizes.total() == 3002 and max(sizes.values()) < 600
+def test_words_with_many_predecessors_are_split_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PAIRS_PER_PART", 100)
+    docs = documents(spark, [" ".join(f"w{i} the" for i in range(1000))])
+    model = language_model.train(docs)
+    assert len(model.often) == 1 and model.often_counts.tolist() == [1000]
+    sizes = [len(language_model.open_part(model.folder, *file).before) for file in model.files.values()]
+    assert sum(sizes) == 2001 and max(sizes) < 1000
+
+
+def test_another_number_of_input_splits_changes_nothing(spark):
+    """Executors that come or go between the passes change how files are split."""
+    folder = f"{tempfile.mkdtemp(prefix='riskpair-test-')}/documents"
+    documents(spark, [f"a b {i % 7} c{i}" for i in range(500)]).repartition(6).write.parquet(folder)
+    docs, found, key = spark.read.parquet(folder), [], "spark.sql.leafNodeDefaultParallelism"
+    for splits in ("1", "11"):
+        scores = score_texts(docs, docs.doc_id % 3 == 0)
+        spark.conf.set(key, splits)
+        found.append(sorted(scores.collect()))
+    spark.conf.unset(key)
+    assert found[0] == found[1] and len(found[0]) == 500
 
 
 def test_frequent_successors_are_likelier_than_rare_and_unknown_ones(spark):
