@@ -25,9 +25,9 @@ from riskpair.session import fresh_dir
 
 #: Share of the probability that a word's predecessor decides; the word's own frequency has the rest.
 CONTEXT_SHARE = 0.1
-PAIRS_PER_PART = 1_500_000
+PAIRS_PER_PART = 1_000_000
 #: Bytes of text whose tokens are counted or looked up together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Steps of a decimal logarithm that are told apart.
 STEP = 1 / 1024
 #: Searches in coded bits that are unpacked together.
