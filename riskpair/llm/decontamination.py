@@ -34,13 +34,14 @@ FILTER_BITS = 20
 
 
 class Seeds(NamedTuple):
-    """Sorted seed hashes of benchmark items, with each one's item and position."""
+    """Sorted seed hashes of benchmark items, with the hash one word before, and each one's item and position."""
 
     items: pa.Array
     words: np.ndarray
     first: np.ndarray
     known: list[np.ndarray]
     hashes: list[np.ndarray]
+    before: list[np.ndarray]
     item: list[np.ndarray]
     at: list[np.ndarray]
 
@@ -71,24 +72,44 @@ def seed_hashes(hashes: np.ndarray, row: np.ndarray, mask: str) -> tuple[np.ndar
     return mix(total[at]), at
 
 
+def seeds_before(seeds: np.ndarray, at: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """For each seed, the one that begins a word earlier in the same text, or 0."""
+    out = np.zeros(len(seeds), np.uint64)
+    follows = (np.diff(at) == 1) & (np.diff(row[at]) == 0)
+    out[1:][follows] = seeds[:-1][follows]
+    return out
+
+
+def narrowed(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, right: bool) -> np.ndarray:
+    """Where each wanted value would go, left or right of equal ones, between low and high of the values, which are sorted there."""
+    low, high = low.copy(), high.copy()
+    while len(left := np.flatnonzero(low < high)):
+        middle = (low[left] + high[left]) // 2
+        after = values[middle] <= wanted[left] if right else values[middle] < wanted[left]
+        low[left[after]], high[left[~after]] = middle[after] + 1, middle[~after]
+    return low
+
+
 def index_items(items: pa.Table) -> Seeds:
     """Seeds of a bounded block of items (item_id, text)."""
     batch = items.combine_chunks().to_batches()
     texts = next(text_slices(iter(batch), size=1 << 62), None)
     if texts is None:
-        return Seeds(items.column("item_id").combine_chunks(), np.zeros(0, np.uint64), np.zeros(1, np.int64), [], [], [], [])
+        return Seeds(items.column("item_id").combine_chunks(), np.zeros(0, np.uint64), np.zeros(1, np.int64), [], [], [], [], [])
     hashes, found = plain_words(texts)
-    row, known, keys, item, at = found.row(), [], [], [], []
+    row, known, keys, before, item, at = found.row(), [], [], [], [], []
     for mask in MASKS:
         seeds, where = seed_hashes(hashes, row, mask)
-        order = np.argsort(seeds, kind="stable")
+        earlier = seeds_before(seeds, where, row)
+        order = np.lexsort((earlier, seeds))
         bits = np.zeros(1 << FILTER_BITS, bool)
         bits[seeds >> np.uint64(64 - FILTER_BITS)] = True
         known.append(bits)
         keys.append(seeds[order])
+        before.append(earlier[order])
         item.append(row[where[order]])
         at.append(where[order])
-    return Seeds(texts.rows.column("item_id"), hashes, found.first, known, keys, item, at)
+    return Seeds(texts.rows.column("item_id"), hashes, found.first, known, keys, before, item, at)
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int, int]:
@@ -104,13 +125,17 @@ def overlaps(texts: Texts, seeds: Seeds) -> list[tuple[int, int, int, int, int,
     """(row, item, matched, aligned, word of the text, word of the item), the best for each row and item."""
     hashes, found = plain_words(texts)
     row, pairs = found.row(), []
-    for mask, known, keys, item, at in zip(MASKS, seeds.known, seeds.hashes, seeds.item, seeds.at):
+    for mask, known, keys, before, item, at in zip(MASKS, seeds.known, seeds.hashes, seeds.before, seeds.item, seeds.at):
         own, where = seed_hashes(hashes, row, mask)
+        earlier = seeds_before(own, where, row)
         hit = np.flatnonzero(known[own >> np.uint64(64 - FILTER_BITS)])
-        own, where = own[hit], where[hit]
+        own, where, earlier = own[hit], where[hit], earlier[hit]
         low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
-        match = in_turn(low, high - low)
-        where = np.repeat(where, high - low)
+        # Where the seeds one word before are equal too, the texts lie side by side in the same way,
+        # so only the first of such hits counts. Repeated words thus don't meet in all pairs.
+        same, end = (np.where(earlier > 0, narrowed(before, low, high, earlier, right), high) for right in (False, True))
+        match = np.concatenate([in_turn(low, same - low), in_turn(end, high - end)])
+        where = np.concatenate([np.repeat(where, same - low), np.repeat(where, high - end)])
         pairs.append(np.stack([row[where], item[match], where - at[match]], 1))
     best: dict[tuple[int, int], tuple] = {}
     for r, i, shift in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else []:

@@ -19,7 +19,11 @@ from riskpair.llm.components import stored
 TEMPLATES = {
     "apache-2.0": ("Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the Apache License Version 2.0"),
     "mit": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "gpl-3.0": ("This work is licensed under the GNU General Public License, version 3", "free software: you can redistribute it under the terms of the GNU General Public License version 3"),
+    "gpl-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "This work is licensed under the GNU General Public License, version 3", "free software: you can redistribute it under the terms of the GNU General Public License version 3"),
+    "gpl-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "This work is licensed under the GNU General Public License, version 2", "free software: you can redistribute it under the terms of the GNU General Public License version 2"),
+    "lgpl-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "Licensed under the GNU Lesser General Public License, version 3", "redistribute it under the terms of the GNU Lesser General Public License version 3"),
+    "lgpl-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "Licensed under the GNU Lesser General Public License, version 2.1", "redistribute it under the terms of the GNU Lesser General Public License version 2.1"),
+    "agpl-3.0": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "Licensed under the GNU Affero General Public License, version 3", "redistribute it under the terms of the GNU Affero General Public License version 3"),
     "bsd": ("Licensed under the BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "cc-by-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
@@ -31,6 +35,10 @@ TEXTS = Path(__file__).with_name("license_texts")
 TITLED = "creative-commons"
 CUES = "licen[sc]e|permission is hereby|redistribut|creative commons"
 SIMILAR = 0.7
+#: A version as notices write it; one that ends in .0 may leave that out.
+VERSION = r"(?i)(?:version|v\.?|by(?:-[a-z]+)*|gpl-?v?|license,?)\s*([0-9]+(?:\.[0-9]+)?)"
+#: Sentences that say which licence does not apply.
+NEGATED = r"(?i)(?:\bnot|\bnever|\bno longer|n't)\s+(?:\w+\s+){0,2}(?:licen[sc]ed|released|distributed|published|provided|available|covered)\b"
 #: Characters of a hundred in licence sentences that make a document a licence file.
 FILE_PERCENT = 50
 
@@ -49,14 +57,18 @@ def recognised(sentences: DataFrame) -> DataFrame:
     """The most similar template of each distinct sentence: sentence, license, similarity."""
     templates = sentences.sparkSession.createDataFrame([(name, x) for name, all_ in TEMPLATES.items() for x in all_], "license string, sentence string")
     templates = templates.withColumn("template", F.col("sentence"))
-    distinct = stored(sentences.select("sentence").distinct(), "license-sentences")
+    distinct = stored(sentences.select("sentence").where(~F.col("sentence").rlike(NEGATED)).distinct(), "license-sentences")
     corpus = distinct.unionAll(templates.select("sentence"))
     frequency = corpus.select(F.explode(F.array_distinct(F.expr(TERMS))).alias("term")).groupBy("term").agg(F.count("*").alias("in_sentences"))
     total = corpus.count()
     own = term_weights(distinct.withColumn("text", F.col("sentence")), frequency, total, "sentence")
     known = term_weights(templates, frequency, total, "template").select("term", "template", F.col("weight").alias("known"))
     cosine = own.join(known, "term").groupBy("sentence", "template").agg(F.sum(F.col("weight") * F.col("known")).alias("similarity"))
-    named = cosine.join(templates.select("template", "license"), "template").where(F.col("similarity") >= SIMILAR)
+    version = lambda x: F.nullif(F.regexp_replace(x, r"\.0$", ""), F.lit(""))
+    named = cosine.join(templates.select("template", "license", version(F.regexp_extract("license", r"-([0-9.]+)$", 1)).alias("version")), "template")
+    # A notice that names a version is only like templates of that version.
+    own_version = version(F.regexp_extract("sentence", VERSION, 1))
+    named = named.where((F.col("similarity") >= SIMILAR) & F.coalesce(own_version == F.col("version"), F.lit(True)))
     return named.groupBy("sentence").agg(F.max_by("license", F.struct("similarity", "license")).alias("license"), F.max("similarity").alias("similarity"))
 
 
@@ -115,7 +127,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     nearest = inherited.groupBy("directory").agg(F.max_by(F.struct("license_dir", "dir_license", "dir_similarity"), F.length("license_dir")).alias("near"))
 
     own = found.join(licensed.select(F.col("row").alias("licensed_row"), "license", "similarity"), F.col("row") == F.col("licensed_row"), "left")
-    own = own.withColumn("directory", F.when(F.col("license").isNull(), directory(F.col("path")))).join(nearest, "directory", "left")
+    # Documents with a licence of their own look for no directory; names that none has keep them from meeting in one task.
+    no_directory = F.concat(F.lit("\0"), F.xxhash64("doc_id", "text_key").cast("string"))
+    own = own.withColumn("directory", F.coalesce(F.when(F.col("license").isNull(), directory(F.col("path"))), no_directory)).join(nearest, "directory", "left")
     return own.select(
         "doc_id", "path", F.coalesce("license", "near.dir_license").alias("license"), F.coalesce("similarity", "near.dir_similarity").alias("similarity"), F.col("near.license_dir").alias("license_dir")
     )

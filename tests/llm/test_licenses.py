@@ -21,6 +21,17 @@ def test_own_notice_or_nearest_ancestor(spark):
     assert find_licenses(docs.limit(0)).count() == 0
 
 
+def test_versions_and_negated_notices(spark):
+    notices = {
+        "GNU General Public License, version 2": "gpl-2.0", "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
+        "GNU General Public License v2.0": "gpl-2.0", "GNU Lesser General Public License, version 2.1": "lgpl-2.1", "GNU General Public License, version 1": None,
+        "This is not released under the MIT License": None, "This isn't licensed under the MIT License": None, "Released under the MIT License": "mit",
+        "Licensed under the Apache License, Version 1.1": None, "you may not use this file except in compliance with the Apache License, Version 2.0": "apache-2.0",
+    }
+    docs = spark.createDataFrame([(i, f"{i}/file", text) for i, text in enumerate(notices)], "doc_id long, path string, text string")
+    assert [r.license for r in sorted(find_licenses(docs).collect())] == list(notices.values())
+
+
 def test_whole_licences_cover_their_directories(spark):
     texts = {x.stem: x.read_text() for x in TEXTS.glob("*.txt")}
     texts["mit"] = texts["mit"].replace("<year> <copyright holders>", "2031 Some Person and Others")
