@@ -171,6 +171,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     other; other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("doc_row", F.monotonically_increasing_id())
+    rows = stored(rows, "numbered-documents")  # another read may deal rows out, and so number them, in another way
     found = stored(anchor_contexts(rows, repeated_anchors(rows)), "anchor-contexts")
     # From here on a context's own hash stands for it; its bytes are shuffled once for each distinct one and task.
     frequent = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT_ANCHOR).select("anchor"), "frequent-anchors")

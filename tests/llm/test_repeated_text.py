@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tempfile
 
 from riskpair.llm import repeated_text
 from riskpair.llm.repeated_text import document_repeats, remove_repeats
@@ -56,3 +57,17 @@ def test_contexts_of_a_frequent_anchor_do_not_meet_in_one_group(spark, monkeypat
 def test_documents_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
     check(document_repeats(spark, folder).collect(), {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()})
+
+
+def test_another_number_of_input_splits_changes_nothing(spark):
+    """Executors that come or go between the passes change how files are split."""
+    folder = f"{tempfile.mkdtemp(prefix='riskpair-test-')}/documents"
+    shared = "a passage of more than fifty bytes that every one of these documents has "
+    documents(spark, [f"{i} {shared}{i * 7919} own" for i in range(200)]).repartition(6).write.parquet(folder)
+    docs, found, key = spark.read.parquet(folder), [], "spark.sql.leafNodeDefaultParallelism"
+    for splits in ("1", "11"):
+        out = remove_repeats(docs)
+        spark.conf.set(key, splits)
+        found.append(sorted((r.doc_id, r.kept) for r in out.collect()))
+    spark.conf.unset(key)
+    assert found[0] == found[1] and len(found[0]) == 200 and shared.encode() in found[0][0][1] and shared.encode() not in found[0][1][1]
