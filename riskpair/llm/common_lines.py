@@ -8,7 +8,6 @@ their lines up there, so neither lines nor texts are joined or shuffled.
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Iterator
 from typing import NamedTuple
 

@@ -1,6 +1,5 @@
 """All stages on a small folder of tables with odd rows. The abusive and secret texts are made up for the test."""
 
-import os
 import random
 import tempfile
 
