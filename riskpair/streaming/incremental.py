@@ -37,7 +37,7 @@ def scored_pair_stream(transaction_stream: DataFrame, message_stream: DataFrame,
     """Streaming scored pairs: flags per arriving row, then an unbounded stream-stream join.
 
     ``hot`` (optional, static, bounded) lists hot keys to salt, for example
-    computed from history with ``operators.joins.hot_keys``.
+    computed from history with ``operators.hot_keys.hot_keys``.
     """
     ft = flag_transactions(transaction_stream, rules)
     fm = flag_messages(message_stream, rules)
@@ -70,7 +70,7 @@ def start_incremental_scoring(transaction_stream: DataFrame, message_stream: Dat
                               interval: str = "1 hour", query_name: str | None = None) -> StreamingQuery:
     """Start appending scored pairs to a Parquet file sink at ``sink_path``.
 
-    ``hot`` optionally lists hot keys to salt (from ``operators.joins.hot_keys``
+    ``hot`` optionally lists hot keys to salt (from ``operators.hot_keys.hot_keys``
     over history); it is frozen with the checkpoint.  ``available_now``
     processes everything present and stops (a scheduled run); otherwise the
     query keeps running with one micro-batch per ``interval``.
