@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow.fs
@@ -28,12 +28,32 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared folder and read it back, which cuts its lineage."""
-    path = fresh_dir(frame.sparkSession, name)
+    return written(frame, fresh_dir(frame.sparkSession, name))
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
     with brief_shuffles(frame.sparkSession):
         frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def brief_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like stored() whose tables are deleted at the end, when what was made from them is stored."""
+    paths = []
+
+    def held(frame: DataFrame, name: str) -> DataFrame:
+        paths.append(fresh_dir(spark, name))
+        return written(frame, paths[-1])
+
+    try:
+        yield held
+    finally:
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def shared_storage(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a folder in shared storage, as tasks open it, and the path within it."""
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

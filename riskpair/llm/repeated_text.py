@@ -3,9 +3,11 @@
 Of every stretch of 50 bytes one 20-byte string is the anchor, chosen by the
 stretch's content alone, so that equal stretches have equal anchors at the same
 place. Anchors that occur in one document only can't belong to a repeat and are
-left out first. The others meet by their hash with the bytes around them, where
-each stretch learns the first document that has it. Where an anchor is too
-frequent for that, its stretches meet by their own hashes.
+left out first. An anchor with the bytes of all stretches around it is a
+context. Most repeats are whole contexts, which meet by their hash. Only where
+an anchor has several contexts, at the edges of repeats, are bytes compared, a
+copy of each: there each stretch learns the first document that has it. Where an
+anchor has too many contexts for one task, its stretches meet by their own hashes.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpair.llm.components import brief_shuffles, stored
+from riskpair.llm.components import brief_shuffles, brief_tables, stored
 from riskpair.llm.textbytes import Texts, in_turn, mix, prefix_hash, span_hash, text_slices
 
 REPEAT_BYTES = 50
@@ -32,6 +34,8 @@ CONTEXTS_PER_GROUP = 100_000
 #: Anchors that occur more often are compared stretch by stretch, as their contexts may not fit into one task.
 FREQUENT_ANCHOR = 10_000
 LAST_ID = np.iinfo(np.int64).max
+#: A context's place is its first byte times this, plus its length.
+LENGTHS = 128
 
 
 def extreme(values: np.ndarray, choose: np.ufunc) -> np.ndarray:
@@ -58,24 +62,20 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.searchsorted(texts.offsets, found, "right") - 1, found, hashes[found]
 
 
-def document_ids(texts: Texts) -> np.ndarray:
-    return texts.rows.column("doc_id").fill_null(LAST_ID).to_numpy()
-
-
 def repeated_anchors(docs: DataFrame) -> np.ndarray:
     """A bit for each anchor hash, set where it occurs in several documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches, size=8 << 20):
             row, _, hashes = anchors(texts)
-            ids = document_ids(texts)[row]
+            ids = texts.rows.column("id").to_numpy()[row]
             order = np.lexsort((ids, hashes))
             hashes, ids = hashes[order], ids[order]
             first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
             last = np.r_[first[1:], len(hashes)][: len(first)] - 1
             yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(ids[first]), pa.array(ids[last])], ["anchor", "low", "high"])
 
-    found = docs.select("doc_id", "text").mapInArrow(run, "anchor long, low long, high long").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    found = docs.select("id", "text").mapInArrow(run, "anchor long, low long, high long").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     value = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
     with brief_shuffles(docs.sparkSession):
@@ -86,7 +86,7 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """Anchors that may repeat, with the bytes of all stretches around them."""
+    """A row for each anchor that may repeat: id, text_hash, place, anchor and key (of its context)."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,12 +99,11 @@ def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
             end = np.minimum(at + REPEAT_BYTES, texts.offsets[row + 1])
             # Two anchors of a short text can have the same bytes around them.
             keys = mix(span_hash(prefix_hash(texts.data), start, end) ^ hashes).view(np.int64)
-            raw = texts.data.tobytes()
-            contexts = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
-            columns = texts.rows.column("doc_row").to_numpy()[row], document_ids(texts)[row], start - texts.offsets[row], hashes.view(np.int64), keys
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(contexts, pa.binary())], ["doc_row", "id", "start", "anchor", "key", "context"])
+            places = (start - texts.offsets[row]) * LENGTHS + end - start
+            columns = *(texts.rows.column(x).to_numpy()[row] for x in ("id", "text_hash")), places, hashes.view(np.int64), keys
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "text_hash", "place", "anchor", "key"])
 
-    return docs.select("doc_row", "doc_id", "text").mapInArrow(run, "doc_row long, id long, start long, anchor long, key long, context binary")
+    return docs.select("id", "text_hash", "text").mapInArrow(run, "id long, text_hash long, place long, anchor long, key long")
 
 
 def stretches(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +115,27 @@ def stretches(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def distinct_contexts(found: DataFrame) -> DataFrame:
-    """Each context once, with the first and last document that has it."""
-    return found.groupBy("key").agg(F.first("anchor").alias("anchor"), F.min("id").alias("id"), F.max("id").alias("last"), F.first("context").alias("context"))
+    """Each context once, with the first and last document that has it, and its place in the first."""
+    first = [F.min_by(x, "id").alias(x) for x in ("text_hash", "place")]
+    return found.groupBy("key").agg(F.first("anchor").alias("anchor"), F.min("id").alias("id"), F.max("id").alias("last"), *first)
+
+
+def with_bytes(contexts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The contexts' bytes, cut from the first document of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches):
+            wanted = texts.rows.column("wanted")
+            row, wanted = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()), wanted.flatten()
+            place = wanted.field("place").to_numpy()
+            start, raw = texts.offsets[row] + place // LENGTHS, texts.data.tobytes()
+            cut = [raw[a:b] for a, b in zip(start.tolist(), (start + place % LENGTHS).tolist())]
+            columns = *(wanted.field(x) for x in ("key", "anchor", "last")), pa.array(texts.rows.column("id").to_numpy()[row]), pa.array(cut, pa.binary())
+            yield pa.RecordBatch.from_arrays(list(columns), ["key", "anchor", "last", "id", "context"])
+
+    wanted = contexts.groupBy("id", "text_hash").agg(F.collect_list(F.struct("key", "anchor", "last", "place")).alias("wanted"))
+    rows = docs.select("id", "text_hash", "text").join(wanted, ["id", "text_hash"]).select("id", "text", "wanted")
+    return rows.mapInArrow(run, "key long, anchor long, last long, id long, context binary")
 
 
 def first_documents(contexts: DataFrame, groups: int) -> DataFrame:
@@ -160,6 +178,32 @@ def first_documents_by_stretch(contexts: DataFrame, frequent: int) -> DataFrame:
     return known.select("key", F.expr(f"transform(sequence(0L, {PLACES - 1}L), i -> coalesce(known[i], {LAST_ID}L))").alias("firsts"))
 
 
+def repeated_places(docs: DataFrame) -> DataFrame:
+    """For each row (id, text_hash) with repeats, where they begin: a context's first byte, then a bit for each stretch."""
+    with brief_tables(docs.sparkSession) as held:
+        found = held(anchor_contexts(docs, repeated_anchors(docs)), "anchor-contexts")
+        contexts = held(distinct_contexts(found), "distinct-contexts")
+        several = contexts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("last").alias("latest"))
+        several = held(several.where("n > 1 AND first < latest").select("anchor", "n"), "anchors-with-several")
+        edges = held(with_bytes(contexts.join(several, "anchor"), docs), "contexts-at-edges")
+        frequent = several.where(F.col("n") > FREQUENT_ANCHOR).select("anchor")
+        groups = 1 + edges.count() // CONTEXTS_PER_GROUP
+        if frequent.isEmpty():
+            firsts = first_documents(edges, groups)
+        else:
+            seldom, often = (edges.join(F.broadcast(frequent), "anchor", how) for how in ("left_anti", "left_semi"))
+            firsts = first_documents(seldom, groups).unionAll(first_documents_by_stretch(often, FREQUENT_ANCHOR))
+        firsts = held(firsts, "first-documents")
+        known = contexts.select("key", F.col("id").alias("first"), "last").join(firsts, "key", "left").where("first < last OR firsts IS NOT NULL")
+        # A context has at most PLACES stretches: one bit each.
+        some = F.expr("aggregate(transform(firsts, (x, i) -> if(x < id, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
+        every = F.expr(f"if(first < id, shiftleft(1L, cast(place % {LENGTHS} as int) - {REPEAT_BYTES - 1}) - 1, 0L)")
+        repeats = found.select("id", "text_hash", "place", "key").join(known, "key")
+        repeats = repeats.select("id", "text_hash", "place", F.when(F.col("firsts").isNull(), every).otherwise(some).alias("bits")).where("bits != 0")
+        packed = F.expr(f"shiftleft(place div {LENGTHS}, {PLACES}) | bits")
+        return stored(repeats.groupBy("id", "text_hash").agg(F.collect_list(packed).alias("repeats")), "repeats")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document without the passages that an earlier one has.
 
@@ -170,32 +214,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     doc_id come last; rows that repeat a doc_id don't count as earlier for each
     other; other columns are ignored; an empty table gives an empty result.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("doc_row", F.monotonically_increasing_id())
-    rows = stored(rows, "numbered-documents")  # another read may deal rows out, and so number them, in another way
-    found = stored(anchor_contexts(rows, repeated_anchors(rows)), "anchor-contexts")
-    # From here on a context's own hash stands for it; its bytes are shuffled once for each distinct one and task.
-    frequent = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT_ANCHOR).select("anchor"), "frequent-anchors")
-    groups = 1 + found.count() // CONTEXTS_PER_GROUP
-    if frequent.isEmpty():
-        firsts = first_documents(distinct_contexts(found), groups)
-    else:
-        seldom, often = (distinct_contexts(found.join(F.broadcast(frequent), "anchor", how)) for how in ("left_anti", "left_semi"))
-        firsts = first_documents(seldom, groups).unionAll(first_documents_by_stretch(often, FREQUENT_ANCHOR))
-    firsts = stored(firsts, "first-documents")
-    # A context has at most PLACES stretches: one bit each.
-    earlier = F.expr("aggregate(transform(firsts, (x, i) -> if(x < id, shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b)")
-    repeats = found.join(firsts, "key").select("doc_row", "start", earlier.alias("bits")).where("bits != 0")
-    repeats = repeats.groupBy("doc_row").agg(F.collect_list("start").alias("starts"), F.collect_list("bits").alias("bits"))
+    # Rows are told apart by id and text, not by numbers, which change when files are split in another way.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = rows.withColumns({"id": F.coalesce("doc_id", F.lit(LAST_ID)), "text_hash": F.xxhash64("text")})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             out = []
-            for i, (starts, bits) in enumerate(zip(texts.rows.column("starts"), texts.rows.column("bits"))):
+            for i, repeats in enumerate(texts.rows.column("repeats")):
                 own = texts.data[texts.offsets[i] : texts.offsets[i + 1]]
                 edges = np.zeros(len(own) + 1, np.int64)
-                if starts.is_valid:
-                    which = (bits.values.to_numpy()[:, None] >> np.arange(PLACES)) & 1 == 1
-                    begins = np.unique((starts.values.to_numpy()[:, None] + np.arange(PLACES))[which])
+                if repeats.is_valid:
+                    packed = repeats.values.to_numpy()[:, None]
+                    begins = np.unique(((packed >> PLACES) + np.arange(PLACES))[packed >> np.arange(PLACES) & 1 == 1])
                     edges[begins] += 1
                     edges[begins + REPEAT_BYTES] -= 1
                 removed = np.cumsum(edges)[:-1] > 0
@@ -205,7 +236,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             kinds = (pa.int64(),) * 3 + (pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), *(pa.array(x, t) for x, t in zip(zip(*out), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    joined = rows.join(repeats, "doc_row", "left").select("doc_id", "text", "starts", "bits")
+    joined = rows.join(repeated_places(rows), ["id", "text_hash"], "left").select("doc_id", "text", "repeats")
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
