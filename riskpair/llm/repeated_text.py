@@ -1,6 +1,6 @@
 """Remove passages that already occur in an earlier document, byte for byte.
 
-Of every stretch of 50 bytes one 20-byte string is the anchor, chosen by the
+Of every stretch of 50 bytes one 27-byte string is the anchor, chosen by the
 stretch's content alone, so that equal stretches have equal anchors at the same
 place. Anchors that occur in one document only can't belong to a repeat and are
 left out first. An anchor with the bytes of all stretches around it is a
@@ -25,11 +25,13 @@ from riskpair.llm.components import brief_shuffles, brief_tables, stored
 from riskpair.llm.textbytes import Texts, in_turn, mix, prefix_hash, span_hash, text_slices
 
 REPEAT_BYTES = 50
-ANCHOR_BYTES = 20
+ANCHOR_BYTES = 27
 #: Places of anchors in a stretch.
 PLACES = REPEAT_BYTES - ANCHOR_BYTES + 1
-#: Bits of the table of repeated anchors. It has a fixed size; anchors that share a bit with one are looked at in vain.
-FILTER_BITS = 27
+#: Bits of the table of repeated anchors for each of them, and the most it has (64 MB), as every task gets it.
+#: Anchors that share a bit with a repeated one are looked at in vain, so a full table costs time, not results.
+BITS_PER_ANCHOR = 16
+MOST_BITS = 1 << 29
 CONTEXTS_PER_GROUP = 100_000
 #: Anchors that occur more often are compared stretch by stretch, as their contexts may not fit into one task.
 FREQUENT_ANCHOR = 10_000
@@ -76,11 +78,13 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(ids[first]), pa.array(ids[last])], ["anchor", "low", "high"])
 
     found = docs.select("id", "text").mapInArrow(run, "anchor long, low long, high long").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    value = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
-    with brief_shuffles(docs.sparkSession):
-        words = found.where("low < high").groupBy(F.shiftrightunsigned(bit, 6).alias("word")).agg(F.bit_or(value).alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    with brief_tables(docs.sparkSession) as held, brief_shuffles(docs.sparkSession):
+        found = held(found.where("low < high").select("anchor"), "repeated-anchors")
+        size = min(MOST_BITS, 1 << max(20, (BITS_PER_ANCHOR * found.count()).bit_length()))
+        # Anchors are small numbers among hashes, so only their last bits are evenly spread.
+        word, value = F.expr(f"shiftright(anchor & {size - 1}L, 6)"), F.expr("shiftleft(1L, cast(anchor & 63 as int))")
+        words = found.groupBy(word.alias("word")).agg(F.bit_or(value).alias("bits")).toArrow()
+    out = np.zeros(size >> 6, np.uint64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return out
 
@@ -92,7 +96,7 @@ def anchor_contexts(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
             row, at, hashes = anchors(texts)
-            bit = hashes >> np.uint64(64 - FILTER_BITS)
+            bit = hashes & np.uint64(64 * len(shared.value) - 1)
             keep = shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
             row, at, hashes = row[keep], at[keep], hashes[keep]
             start = np.maximum(at - PLACES + 1, texts.offsets[row])
