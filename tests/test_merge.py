@@ -1,5 +1,6 @@
 """Deduplication, batch merges, change reports and load-window rescoring."""
 
+from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
@@ -60,6 +61,34 @@ def test_change_report_law(inputs):
         assert r.pairs_after == r.pairs_before + r.added - r.removed
 
 
+def test_change_report_makes_each_pair_once_and_shuffles_none(spark):
+    """Made-up rows: corrections, redelivered copies and rows without ids that show the same amount."""
+    early, late = datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 2, 1, tzinfo=UTC)
+    t = spark.createDataFrame([
+        ("u", "t1", "2000", "true", early), ("u", "t1", "5", "true", late),
+        ("u", "t2", "7", "false", early), ("u", "t2", "7.0", "false", late),
+        ("u", None, "9", "false", early), ("u", None, "9.0", "false", early), ("u", None, "9", "false", late),
+        ("v", "t3", "1", "false", early), (None, "t4", "500", "false", late),
+    ], "user_id string, transaction_id string, amount string, is_new_recipient string, loaded_at timestamp")
+    m = spark.createDataFrame([
+        ("u", "m1", "urgent", early), ("u", None, "hello", early), ("u", None, "hello", late),
+        ("v", "m2", "hello", early), ("u", "m2", "hello", late), (None, "m3", "verify", late),
+    ], "user_id string, message_id string, message_text string, loaded_at timestamp")
+    cut = datetime(2026, 1, 15, tzinfo=UTC)
+    report = merge.scoring_change_report(t, m, cut)
+    versions = [merge.deduplicated_risk_dataset(*(x.where(when) for x in (t, m))) for when in (F.col("loaded_at") < cut, F.lit(True))]
+    before, after = (Counter(x.collect()) for x in versions)
+    expected = Counter()
+    for name, rows in (("before", before), ("after", after), ("added", after - before), ("removed", before - after)):
+        for row, n in rows.items():
+            expected[row.overall_risk_score, name] += n
+    levels = {level for level, _ in expected}
+    assert sorted(map(tuple, report.collect())) == sorted(
+        (x, *(expected[x, name] for name in ("before", "after", "added", "removed"))) for x in levels)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1 and "risk_reason" not in plan
+
+
 def test_windows_tile_and_rerun(spark, inputs):
     t, m = inputs
     table = "test_by_load_date"
