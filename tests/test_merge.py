@@ -41,6 +41,17 @@ def test_upsert_equals_full_dedup(spark, inputs, scratch, cuts):
     assert rows_of(again) == expected
 
 
+@pytest.mark.parametrize("bits", [merge.ID_BITS, 64])
+def test_superseded_pairs_leave_however_full_the_table_of_bits(spark, monkeypatch, bits):
+    monkeypatch.setattr(merge, "ID_BITS", bits)
+    pairs = spark.range(2000).selectExpr("if(id % 50 = 0, null, 't' || id % 100) AS transaction_id", "if(id % 7 = 0, null, 'm' || id) AS message_id")
+    gone_t, gone_m = (spark.range(n).selectExpr(f"'{c[0]}' || id * 3 AS {c}") for n, c in ((20, "transaction_id"), (300, "message_id")))
+    left = merge.without_ids(pairs, {"transaction_id": gone_t, "message_id": gone_m})
+    ids = {f"t{3 * i}" for i in range(20)} | {f"m{3 * i}" for i in range(300)}
+    assert rows_of(left) == rows_of(pairs.where(~F.coalesce(F.col("transaction_id").isin(*ids), F.lit(False)) & ~F.coalesce(F.col("message_id").isin(*ids), F.lit(False))))
+    assert 0 < left.count() < 2000
+
+
 def test_merging_a_batch_twice_changes_nothing(spark, inputs):
     t, m = inputs
     cut = datetime(2026, 3, 1, tzinfo=UTC)
