@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpair.config import DEFAULT_SKEW, SkewSettings
+from riskpair.operators.arrivals import gather_arrivals
 from riskpair.operators.hot_keys import BUCKETS, HOT_KEY, SALT_LEFT, hot_keys
 
 _SALT = "_salt"
+_LEFT_ROWS, _RIGHT_ROWS = "_left_rows", "_right_rows"
 
 
 def add_salt(df: DataFrame, hot: DataFrame, key: str, is_left: bool, spread_cols: Sequence[str]) -> DataFrame:
@@ -51,7 +53,8 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
     other than the key present on both sides gets the suffixes.  ``hot`` is
     an optional precomputed hot-key table (as from ``hot_keys``); for batch
     inputs it is derived from the data when not given, for streams only a
-    given table is used.
+    given table is used.  Of two streams, rows of a key that arrive together
+    are joined as one and taken apart afterwards.
     """
     clash = (set(left.columns) & set(right.columns)) - {key}
     l_names = {c: (c + suffixes[0] if c in clash else c) for c in left.columns if c != key}
@@ -62,12 +65,22 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str = "user_id",
     out_cols = [F.col(lk).alias(key), *[F.col(n) for n in l_names.values()], *[F.col(n) for n in r_names.values()]]
     streaming = left.isStreaming or right.isStreaming
     if not settings.enabled or (hot is None and streaming):
-        return lsel.join(rsel, lsel[lk].eqNullSafe(rsel[rk]), "inner").select(*out_cols)
-    if hot is None:
-        hot = hot_keys(left, right, key, settings)
-    else:  # computed once, so that both sides are salted by the very same rows
-        hot = hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
-    ls = add_salt(lsel, hot, lk, True, list(l_names.values()))
-    rs = add_salt(rsel, hot, rk, False, list(r_names.values()))
-    cond = ls[lk].eqNullSafe(rs[rk]) & (ls[_SALT] == rs[_SALT])
-    return ls.join(rs, cond, "inner").select(*out_cols)
+        ls, rs, salt = lsel, rsel, []
+    else:
+        if hot is None:
+            hot = hot_keys(left, right, key, settings)
+        else:  # computed once, so that both sides are salted by the very same rows
+            hot = hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+        ls = add_salt(lsel, hot, lk, True, list(l_names.values()))
+        rs = add_salt(rsel, hot, rk, False, list(r_names.values()))
+        salt = [_SALT]
+    gather = left.isStreaming and right.isStreaming and l_names and r_names
+    if gather:
+        ls, rs = gather_arrivals(ls, [lk, *salt], _LEFT_ROWS), gather_arrivals(rs, [rk, *salt], _RIGHT_ROWS)
+    cond = ls[lk].eqNullSafe(rs[rk])
+    for c in salt:
+        cond &= ls[c] == rs[c]
+    joined = ls.join(rs, cond, "inner")
+    if gather:
+        joined = joined.select(lk, _RIGHT_ROWS, F.inline(_LEFT_ROWS)).select(lk, *l_names.values(), F.inline(_RIGHT_ROWS))
+    return joined.select(*out_cols)

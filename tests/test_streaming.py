@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskpair.config import SkewSettings
 from riskpair.operators import reports
+from riskpair.operators.arrivals import MOST_GATHERED, gather_arrivals
 from riskpair.operators.hot_keys import hot_keys
 from riskpair.operators.scoring import fraud_risk_dataset
 from riskpair.sources.readers import load_messages, load_transactions, stream_messages, stream_transactions
@@ -75,3 +76,31 @@ def test_each_high_risk_user_is_alerted_once_across_restarts(spark, sf0001, scra
     high = fraud_risk_dataset(t, m).where("requires_immediate_review")
     assert rows_of(alerts.select("user_id")) == rows_of(high.select("user_id").distinct())
     assert alerts.count() == alerts.intersect(high.select(*alerts.columns)).count() > 0
+
+
+def _few_users(spark):
+    """Made up for the test: one user and the missing id, each with many rows."""
+    who, at = "if(id % 3 = 0, NULL, 'u') AS user_id", "timestamp'2026-01-01' AS loaded_at"
+    t = spark.range(60).selectExpr(who, "concat('t', id) AS transaction_id", "if(id % 2 = 0, '1500', '20') AS amount", "'true' AS is_new_recipient", at)
+    return t, spark.range(20).selectExpr(who, "concat('m', id) AS message_id", "if(id < 5, 'wire it', 'hi') AS message_text", at)
+
+
+def test_rows_of_a_user_that_arrive_together_are_one_entry_of_state(spark, scratch):
+    t, m = _few_users(spark)
+    for part in range(2):
+        t.where(f"substr(transaction_id, 2) % 5 < 2 = ({part} = 0)").write.parquet(f"{scratch}/t/a{part}")
+        m.where(f"substr(message_id, 2) % 5 < 2 = ({part} = 0)").write.parquet(f"{scratch}/m/a{part}")
+        q = inc.start_incremental_scoring(stream_transactions(spark, f"{scratch}/t/*"), stream_messages(spark, f"{scratch}/m/*"), f"{scratch}/pairs", f"{scratch}/ck")
+        q.awaitTermination()
+        stored = sum(s["numRowsUpdated"] for p in q.recentProgress for s in p["stateOperators"])
+        assert stored == 4  # two ids on each side
+    assert rows_of(spark.read.parquet(f"{scratch}/pairs")) == rows_of(fraud_risk_dataset(t, m))
+
+
+def test_gathered_rows_are_each_there_once(spark):
+    rows = spark.range(0, 5000, 1, 3).selectExpr("if(id % 4 = 0, NULL, cast(id % 4 AS string)) AS k", "int(id % 2) AS salt", "if(id % 7 = 0, NULL, id) AS x", "id / 3 AS y")
+    rows = rows.unionAll(rows.limit(10))
+    found = gather_arrivals(rows, ["k", "salt"], "all").cache()
+    assert found.selectExpr("max(size(all)) AS n").first()["n"] <= MOST_GATHERED
+    assert found.count() < 40
+    assert rows_of(found.select("k", "salt", F.inline("all"))) == rows_of(rows)
