@@ -14,6 +14,7 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -58,10 +59,12 @@ class WordEncoder:
     """Token ids of words, each distinct word encoded once.
 
     The vocabulary drops white space and starts afresh at it, so a text's ids
-    are those of its words. At most `most` words are kept between slices.
+    are those of its words. At most `most` words are kept between slices, in
+    arrays sorted by the words' hashes: about 40 bytes a word, so that even the
+    many rare words of a large corpus are mostly known when they come again.
     """
 
-    def __init__(self, vocabulary: str, most: int = 400_000):
+    def __init__(self, vocabulary: str, most: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -69,28 +72,37 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.known, self.ids, self.ends = {}, [np.zeros(0, np.uint32)], [0]
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where sorted hashes are or belong among the known ones, and which are new."""
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[inside]
+        return at, new
 
     def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each word has."""
         hashes, where, back = np.unique(span_hash(prefix_hash(data, LOWER_CODES), start, end), return_index=True, return_inverse=True)
-        if len(self.known) > self.most:
+        at, new = self.look_up(hashes)
+        if len(self.known) and len(self.known) + new.sum() > self.most:
             self.clear()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+            at, new = self.look_up(hashes)
+        if new.any():
             raw = data.tobytes()
             spans = zip(start[where[new]].tolist(), end[where[new]].tolist())
             found = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
-            for i, x in zip(new, found):
-                self.known[keys[i]] = len(self.ends) - 1
-                self.ends.append(self.ends[-1] + len(x.ids))
-                self.ids.append(np.array(x.ids, np.uint32))
-            self.ids = [np.concatenate(self.ids)]
-        ends = np.array(self.ends)
-        at = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[back]
-        lengths = ends[at + 1] - ends[at]
-        return self.ids[0][in_turn(ends[at], lengths)], lengths
+            found = [x.ids for x in found]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, at[new], lengths)
+            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())]
+            at += np.cumsum(new) - new
+        at = at[back]
+        return self.ids[in_turn(self.starts[at], self.lengths[at])], self.lengths[at]
 
 
 _encoders: dict[int, WordEncoder] = {}

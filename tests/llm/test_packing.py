@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from riskpair.llm.packing import best_two_fit, pack_documents
+from riskpair.llm.packing import WordEncoder, best_two_fit, pack_documents
 from tests.llm.helpers import documents, with_clashing_columns
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -40,3 +40,33 @@ def test_bins_are_close_to_the_least_number():
 def test_two_smaller_pieces_replace_the_smallest_one():
     bins, _ = best_two_fit(np.array([6, 3, 2, 2]), 10)
     assert bins[0] == bins[2] == bins[3] != bins[1]
+
+
+def test_the_many_rare_words_of_a_corpus_are_tokenised_once():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            given.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    slices = [np.frombuffer(b"".join(b"%06d" % i for i in range(a, a + 105_000)), np.uint8) for a in range(0, 420_000, 105_000)]
+    start = np.arange(0, 630_000, 6)
+    first, again = ([encoder.encode(data, start, start + 6) for data in slices] for _ in range(2))
+    assert sum(given) == 420_000
+    assert all((a == b).all() for one, other in zip(first, again) for a, b in zip(one, other))
+
+
+def test_known_words_are_bounded_and_keep_their_ids():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), most=5)
+    for text in ("one two three", "three unbelievable four", "five one six two", "a b c d e f g", "two"):
+        words = text.split()
+        end = np.cumsum([len(w) for w in words])
+        ids, lengths = encoder.encode(np.frombuffer("".join(words).encode(), np.uint8), np.r_[0, end[:-1]], end)
+        want = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(x) for x in want]
+        assert len(encoder.known) <= max(5, len(words))
