@@ -2,8 +2,12 @@ import hashlib
 import random
 import tempfile
 
+import numpy as np
+import pyarrow as pa
+
 from riskpair.llm import repeated_text
 from riskpair.llm.repeated_text import document_repeats, remove_repeats
+from riskpair.llm.textbytes import text_slices
 from tests.llm.helpers import documents, with_clashing_columns
 
 
@@ -38,6 +42,19 @@ def test_odd_and_copied_texts(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_equal_stretches_have_equal_anchors_and_share_them_with_their_neighbours():
+    draw = random.Random(9)
+    letters = lambda n: "".join(draw.choices("abcdefghij ", k=n))
+    shared = letters(300)
+    texts = pa.RecordBatch.from_pydict({"text": [letters(20_000), letters(31) + shared, letters(7) + shared + letters(40), shared[:49]]})
+    (found,) = text_slices([texts])
+    rows, places, _ = repeated_text.anchors(found)
+    places = [places[rows == i] - found.offsets[i] for i in range(4)]
+    assert np.diff(places[0]).max() <= repeated_text.PLACES and len(places[0]) < 0.075 * 20_000
+    within = lambda at, start: set((at - start)[(at >= start + 50) & (at < start + 200)].tolist())
+    assert within(places[1], 31) == within(places[2], 7) != set() and not len(places[3])
+
+
 def test_contexts_of_a_frequent_anchor_do_not_meet_in_one_group(spark, monkeypatch):
     draw = random.Random(8)
     letters = lambda n: "".join(draw.choices("abcdefgh é", k=n))
