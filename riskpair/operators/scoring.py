rescore_load_window: sort pairs by load date before they are scored

Symptom: storing the scored pairs by load date spilled to disk.
Evidence: the write sorted whole scored rows, with levels and reasons as text, and held up to 463 MB in a task.
Fix: each task sorts its pairs before the columns of the score are added; the write sees that they are in order and doesn't sort again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1657 -> 1664 s, shuffle 3.00 -> 3.00 GB, spill 3.49 -> 0.16 GB, read 5.69 -> 5.67 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 1183 -> 1049 MB; at 6 GB of input CPU 7384 -> 7151 s, shuffle 17.06 -> 17.06 GB, spill 16.21 -> 3.53 GB, read 34.18 -> 33.98 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1283 -> 1149 MB; with hot keys, at 1 GB of input CPU 1528 -> 1477 s, shuffle 2.93 -> 2.93 GB, spill 1.26 -> 0.08 GB, read 5.14 -> 5.13 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 1116 -> 1049 MB.

@@ -47,12 +47,18 @@ def score_flagged_pairs(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFram
 def score_pairs(flagged_transactions: DataFrame, flagged_messages: DataFrame,
                 skew: SkewSettings = DEFAULT_SKEW,
                 transaction_extra: Sequence[str] = (), message_extra: Sequence[str] = (),
-                hot: DataFrame | None = None) -> DataFrame:
-    """Pair flagged transactions with flagged messages of the same user and score them."""
+                hot: DataFrame | None = None, sort_by: Column | None = None) -> DataFrame:
+    """Pair flagged transactions with flagged messages of the same user and score them.
+
+    If ``sort_by`` is given, each task sorts its pairs by it while they don't
+    have the columns of the score yet, so that it holds less.
+    """
     t = flagged_transactions.select("user_id", "transaction_id", "amount", "transaction_risk_flag",
                                     *transaction_extra)
     m = flagged_messages.select("user_id", "message_id", "message_text", "message_risk_flag", *message_extra)
     pairs = pair_by_key(t, m, "user_id", ("_transaction", "_message"), skew, hot)
+    if sort_by is not None:
+        pairs = pairs.sortWithinPartitions(sort_by)
     return score_flagged_pairs(pairs, [*transaction_extra, *message_extra])
 
 

@@ -30,12 +30,18 @@ def _utc(ts: datetime) -> datetime:
 
 
 def scored_with_load_time(transactions: DataFrame, messages: DataFrame,
-                          rules: RiskRules = DEFAULT_RULES, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    """Scored pairs plus the transaction row's loaded_at as transaction_loaded_at."""
+                          rules: RiskRules = DEFAULT_RULES, skew: SkewSettings = DEFAULT_SKEW,
+                          by_date: bool = True) -> DataFrame:
+    """Scored pairs plus the transaction row's loaded_at as transaction_loaded_at.
+
+    With ``by_date`` each task has its pairs in order of their load date, as
+    ``store_by_load_date`` needs them, which else would sort whole scored rows.
+    """
     ft = flag_transactions(transactions, rules, keep=["loaded_at"]).withColumnRenamed(
         "loaded_at", "transaction_loaded_at")
     fm = flag_messages(messages, rules)
-    return score_pairs(ft, fm, skew, transaction_extra=["transaction_loaded_at"])
+    return score_pairs(ft, fm, skew, transaction_extra=["transaction_loaded_at"],
+                       sort_by=utc_date("transaction_loaded_at") if by_date else None)
 
 
 def _with_load_date(df: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def rescore_load_window(spark: SparkSession, transactions: DataFrame, messages:
     days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
 
     t_win = transactions.where((F.col("loaded_at") >= F.lit(a)) & (F.col("loaded_at") < F.lit(b)))
-    fresh = scored_with_load_time(t_win, messages, rules, skew)
+    fresh = scored_with_load_time(t_win, messages, rules, skew, by_date=False)  # sorted with the rows kept
     stored = spark.table(table)
     kept = stored.where(F.col("load_date").isin(days) & ~in_window).select(*WINDOW_COLUMNS)
     new_rows = _with_load_date(fresh.select(*WINDOW_COLUMNS).unionByName(kept))

@@ -5,6 +5,7 @@ import io
 
 from riskpair.operators import raw_reports
 from riskpair.operators.scoring import fraud_risk_dataset
+from riskpair.plans import windows
 from riskpair.sources.readers import load_messages, load_transactions
 
 
@@ -53,3 +54,13 @@ def test_trend_joins_counts_and_repeats_rows_after_the_sort(spark, sf0001):
     at = lambda text: next(i for i, line in enumerate(lines) if text in line)
     # The plan lists the last step first: repeat, sort, join, count messages.
     assert at("Generate explode(array_repeat") < at("Sort [transaction_id") < at("Join") and any("HashAggregate" in x for x in lines[at("Join"):])
+
+
+def test_pairs_are_sorted_by_load_date_before_they_are_scored(spark, sf0001):
+    t, m = load_transactions(spark, sf0001, True), load_messages(spark, sf0001, True)
+    stored = windows._with_load_date(windows.scored_with_load_time(t, m))
+    lines = _plan(stored, "simple").splitlines()
+    sort = next(i for i, line in enumerate(lines) if "Sort [" in line)
+    assert "AS risk_reason" in lines[sort - 1] and "AS risk_reason" not in "".join(lines[sort:])
+    # The order is known to a write partitioned by load_date, which then doesn't sort again.
+    assert "load_date" in stored._jdf.queryExecution().optimizedPlan().outputOrdering().mkString()
