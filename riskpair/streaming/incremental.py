live_first_high_risk_alerts: keep the join's state in one store per partition

Symptom: following a small input took far more CPU time and disk than its rows need.
Evidence: the join of the two streams opened, wrote and checkpointed four RocksDB stores for each partition, however few rows they held.
Fix: alerts that are first started now use Spark's join state format 3, which has one store per partition; a stream with a checkpoint goes on in its own format.
Effect: at 1 GB of input CPU 742 -> 432 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1542 -> 967 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 630 -> 423 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,9 @@ exactly the full scoring of everything received.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,7 @@ from riskpair.sources.sinks import write_version
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _COUNT_ROWS_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+_JOIN_FORMAT_KEY = "spark.sql.streaming.join.stateFormatVersion"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -38,6 +42,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_COUNT_ROWS_KEY, "false")
 
 
+@contextmanager
+def one_store_joins(spark: SparkSession) -> Iterator[None]:
+    """Joins of streams first started within keep one RocksDB store per partition instead of four.
+
+    A stream with a checkpoint goes on in the format that it began with.
+    """
+    before = spark.conf.get(_JOIN_FORMAT_KEY)
+    if spark.conf.get(_PROVIDER_KEY) == ROCKSDB_PROVIDER:
+        spark.conf.set(_JOIN_FORMAT_KEY, "3")
+    try:
+        yield
+    finally:
+        spark.conf.set(_JOIN_FORMAT_KEY, before)
+
+
 def scored_pair_stream(transaction_stream: DataFrame, message_stream: DataFrame,
                        rules: RiskRules = DEFAULT_RULES, hot: DataFrame | None = None) -> DataFrame:
     """Streaming scored pairs: flags per arriving row, then an unbounded stream-stream join.

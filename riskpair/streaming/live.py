@@ -19,7 +19,7 @@ from riskpair.operators.cleaning import flag_messages, flag_transactions
 from riskpair.operators.reports import summary_from_metrics, threshold_alerts
 from riskpair.session import run_id
 from riskpair.sources.sinks import point_table, write_version
-from riskpair.streaming.incremental import use_rocksdb_state
+from riskpair.streaming.incremental import one_store_joins, use_rocksdb_state
 
 
 def running_distribution(scored: DataFrame) -> DataFrame:
@@ -126,4 +126,5 @@ def start_first_high_risk_alerts(transaction_stream: DataFrame, message_stream:
     use_rocksdb_state(transaction_stream.sparkSession)
     writer = first_high_risk_alerts(transaction_stream, message_stream, rules).writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start(sink_path)
+    with one_store_joins(transaction_stream.sparkSession):
+        return writer.start(sink_path)

@@ -1,5 +1,8 @@
 """Incremental scoring equals batch scoring, however inputs arrive and across restarts."""
 
+from contextlib import nullcontext
+
+import pytest
 from pyspark.sql import functions as F
 
 from riskpair.config import SkewSettings
@@ -97,6 +100,24 @@ def test_rows_of_a_user_that_arrive_together_are_one_entry_of_state(spark, scrat
     assert rows_of(spark.read.parquet(f"{scratch}/pairs")) == rows_of(fraud_risk_dataset(t, m))
 
 
+@pytest.mark.parametrize("began_with", ["2", "3"])
+def test_alerts_keep_the_state_format_that_they_began_with(spark, scratch, monkeypatch, began_with):
+    t, m = _few_users(spark)
+    t.write.parquet(f"{scratch}/t/a")
+    for part in range(2):  # the first messages are harmless, so the alerts need the transactions kept in state
+        m.where(f"(message_text = 'hi') = ({part} = 0)").write.parquet(f"{scratch}/m/a{part}")
+        with monkeypatch.context() as earlier:
+            if began_with == "2" and part == 0:
+                earlier.setattr(live, "one_store_joins", lambda spark: nullcontext())
+            live.start_first_high_risk_alerts(
+                stream_transactions(spark, f"{scratch}/t/*"), stream_messages(spark, f"{scratch}/m/*"),
+                f"{scratch}/alerts", f"{scratch}/ck").awaitTermination()
+    key = "spark.sql.streaming.join.stateFormatVersion"
+    assert f'"{key}":"{began_with}"' in "".join(r.value for r in spark.read.text(f"{scratch}/ck/offsets/*").collect())
+    assert spark.conf.get(key) == "2"
+    assert sorted(r.user_id or "" for r in spark.read.parquet(f"{scratch}/alerts").collect()) == ["", "u"]
+
+
 def test_gathered_rows_are_each_there_once(spark):
     rows = spark.range(0, 5000, 1, 3).selectExpr("if(id % 4 = 0, NULL, cast(id % 4 AS string)) AS k", "int(id % 2) AS salt", "if(id % 7 = 0, NULL, id) AS x", "id / 3 AS y")
     rows = rows.unionAll(rows.limit(10))
